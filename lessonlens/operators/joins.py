@@ -1,0 +1,37 @@
+"""Joins against dimension tables whose size is checked before they are broadcast.
+
+A broadcast join ships the small side to every executor and avoids shuffling
+the large side, which also sidesteps skew on hot keys (a free preview chapter
+may hold a tenth of all views).  The small side is broadcast only after a cheap
+bounded count proves it has at most ``max_rows`` rows; otherwise the join is left
+to Spark, which shuffles both sides and lets adaptive execution split skewed
+partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if its size is proven small, else ``df`` unchanged."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a fact table to a dimension, broadcasting the dimension when it is proven small."""
+    return facts.join(small_side(dimension, max_rows), on, how)
