@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import pytest
 
+from lessonlens.plans import catalog as C
 from lessonlens.plans import engagement as E
 from lessonlens.plans import exams as X
 from lessonlens.plans import keywords as K
 from lessonlens.plans import logs as G
+from lessonlens.plans import viewing as V
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -57,3 +59,21 @@ CASES = [
 def test_query_matches_sql(spark, request, tables, job, sql, ordered):
     tables_dir = request.getfixturevalue(tables)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql, ordered=ordered)
+
+MORE_CASES = [
+    (V.daily_views_job, V.DAILY_VIEWS_SQL, False),
+    (V.course_viewer_counts_job, V.COURSE_VIEWER_COUNTS_SQL, False),
+    (V.user_engagement_summary_job, V.USER_ENGAGEMENT_SUMMARY_SQL, False),
+    (V.rewatch_counts_job, V.REWATCH_COUNTS_SQL, False),
+    (V.viewing_sessions_job, V.VIEWING_SESSIONS_SQL, False),
+    (V.course_coview_pairs_job, V.COURSE_COVIEW_PAIRS_SQL, False),
+    (V.hot_key_report_job, V.HOT_KEY_REPORT_SQL, False),
+    (C.catalog_quality_report_job, C.CATALOG_QUALITY_REPORT_SQL, False),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql,ordered", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_activity_query_matches_sql(spark, request, tables, job, sql, ordered):
+    tables_dir = request.getfixturevalue(tables)
+    assert_same(job(spark, tables_dir), duck(tables_dir), sql, ordered=ordered)
