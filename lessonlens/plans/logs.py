@@ -131,6 +131,10 @@ def log_dates_per_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_dates_per_level(_lines(spark, tables_dir))
 
 
+def log_date_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_date_counts(_lines(spark, tables_dir))
+
+
 def log_levels_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_levels_per_day(_lines(spark, tables_dir))
 
@@ -166,6 +170,8 @@ LOG_DATES_PER_LEVEL_SQL = f"""
 SELECT level, list_sort(list(date_text)) AS dates FROM ({PARSED_SQL}) GROUP BY level
 """
 
+LOG_DATE_COUNTS_SQL = f"SELECT level, date_text, count(*) AS n FROM ({PARSED_SQL}) GROUP BY 1, 2"
+
 LINE_TIME_SQL = r"""try_strptime(regexp_extract(value, '^[^:]*:[ \t\n\x0B\f\r]*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})', 1), '%Y-%m-%d %H:%M:%S')"""
 
 LOG_LEVELS_PER_DAY_SQL = f"""

@@ -51,6 +51,7 @@ CASES = [
     (G.log_level_summary_job, G.LOG_LEVEL_SUMMARY_SQL, False),
     (G.log_dates_per_level_job, G.LOG_DATES_PER_LEVEL_SQL, False),
     (G.log_levels_per_day_job, G.LOG_LEVELS_PER_DAY_SQL, False),
+    (G.log_date_counts_job, G.LOG_DATE_COUNTS_SQL, False),
 ]
 
 
