@@ -1,13 +1,16 @@
 """The per-user course progress table, kept current by merging batches of views.
 
 The table holds ``user_course_points`` rows keyed by (user_id, course_id).  It
-is stored as two append-only Parquet tables in one folder:
+is stored as append-only Parquet tables in one folder:
 
 * ``seen``: the distinct (user_id, chapter_id) pairs merged so far, partitioned
   by a hash bucket of the user, so a merge reads only the buckets of the users
   in its batch (dynamic partition pruning on the bucket column);
-* ``log``: progress rows with the version that wrote them; the current row of a
-  key is the one with the highest version.
+* ``log``: progress rows with the version that wrote them, partitioned by
+  version and by the same user bucket; the current row of a key is the one with
+  the highest version;
+* ``versions``: one row per merge, so the next version number is read from a
+  tiny table rather than from the log.
 
 Merging a batch appends its unseen pairs to ``seen``, recomputes the progress of
 every (user, course) the batch touches from ``seen``, and appends only rows that
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lessonlens.plans.engagement import Catalog, _points_from_pairs
-from lessonlens.sources.ingest import append_new
+from lessonlens.sources.ingest import append_new, in_partitions, partition_values
 
 USER_BUCKETS = 64
 
@@ -47,9 +50,12 @@ LOG = T.StructType(
         T.StructField("ratio", T.DoubleType()),
         T.StructField("points", T.LongType()),
         T.StructField("version", T.LongType()),
+        T.StructField("user_bucket", T.IntegerType()),
     ]
 )
 
+VERSIONS = T.StructType([T.StructField("version", T.LongType())])
+
 
 def _bucket(user_id):
     return F.pmod(F.xxhash64(user_id), F.lit(USER_BUCKETS)).cast("int")
@@ -64,7 +70,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | N
 
 def _current(log: DataFrame) -> DataFrame:
     latest = Window.partitionBy("user_id", "course_id").orderBy(F.col("version").desc())
-    return log.withColumn("pick", F.row_number().over(latest)).where("pick = 1").select(*PROGRESS_COLUMNS)
+    return log.withColumn("pick", F.row_number().over(latest)).where("pick = 1").drop("pick", "version")
 
 
 def read_progress(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -72,11 +78,22 @@ def read_progress(spark: SparkSession, table_dir: str) -> DataFrame:
     log = _read(spark, f"{table_dir}/log", LOG)
     if log is None:
         return spark.createDataFrame([], LOG).select(*PROGRESS_COLUMNS)
-    return _current(log)
+    return _current(log).select(*PROGRESS_COLUMNS)
+
+
+def _next_version(spark: SparkSession, table_dir: str) -> int:
+    versions = _read(spark, f"{table_dir}/versions", VERSIONS)
+    last = versions.agg(F.max("version")).first()[0] if versions is not None else None
+    return (last or 0) + 1
 
 
 def merge_views(views: DataFrame, chapters: DataFrame, table_dir: str) -> None:
-    """Upsert the progress of every (user, course) that ``views`` touches."""
+    """Upsert the progress of every (user, course) that ``views`` touches.
+
+    Only the user buckets present in ``views`` are read from ``seen`` and
+    ``log`` (a static partition filter), so a small batch costs little however
+    large the table has grown.
+    """
     spark = views.sparkSession
     catalog = Catalog(chapters)
     pairs = (
@@ -84,30 +101,32 @@ def merge_views(views: DataFrame, chapters: DataFrame, table_dir: str) -> None:
         .select("user_id", "chapter_id")
         .distinct()
         .withColumn("user_bucket", _bucket(F.col("user_id")))
+        .persist()
     )
+    buckets = partition_values(pairs, "user_bucket", USER_BUCKETS)
     seen_dir = f"{table_dir}/seen"
-    append_new(pairs, seen_dir, SEEN, ("user_bucket", "user_id", "chapter_id"), partition_by=("user_bucket",))
+    append_new(pairs, seen_dir, SEEN, ("user_bucket", "user_id", "chapter_id"), ("user_bucket",), buckets)
 
     touched = pairs.join(catalog.chapters_side, "chapter_id").select("user_bucket", "user_id", "course_id").distinct()
-    seen = spark.read.schema(SEEN).parquet(seen_dir)
+    seen = in_partitions(spark.read.schema(SEEN).parquet(seen_dir), "user_bucket", buckets)
     relevant = seen.join(touched.select("user_bucket", "user_id").distinct(), ["user_bucket", "user_id"], "left_semi")
     recomputed = _points_from_pairs(relevant.select("user_id", "chapter_id"), catalog).join(
-        touched.select("user_id", "course_id"), ["user_id", "course_id"], "left_semi"
-    )
+        touched, ["user_id", "course_id"], "left_semi"
+    ).withColumn("user_bucket", _bucket(F.col("user_id")))
 
     log_dir = f"{table_dir}/log"
     log = _read(spark, log_dir, LOG)
-    if log is None:
-        version = 1
-        changed = recomputed
-    else:
-        version = (log.agg(F.max("version")).first()[0] or 0) + 1
-        current = _current(log)
+    version = _next_version(spark, table_dir)
+    changed = recomputed
+    if log is not None:
+        keys = touched.select("user_bucket", "user_id", "course_id")
+        current = _current(in_partitions(log, "user_bucket", buckets).join(keys, ["user_bucket", "user_id", "course_id"], "left_semi"))
         cond = [recomputed[c].eqNullSafe(current[c]) for c in PROGRESS_COLUMNS]
         changed = recomputed.join(current, cond, "left_anti")
-    changed.select(*PROGRESS_COLUMNS, F.lit(version).cast("long").alias("version")).write.mode("append").parquet(
-        log_dir
-    )
+    out = changed.select(*PROGRESS_COLUMNS, F.lit(version).cast("long").alias("version"), "user_bucket")
+    out.write.mode("append").partitionBy("version", "user_bucket").parquet(log_dir)
+    spark.createDataFrame([(version,)], VERSIONS).write.mode("append").parquet(f"{table_dir}/versions")
+    pairs.unpersist()
 
 
 # --------------------------------------------------------------------------- course scores kept in step with the log
@@ -121,33 +140,42 @@ SCORE_DELTAS = T.StructType(
 )
 
 
+def _versions_in(spark: SparkSession, path: str, schema: T.StructType) -> set[int]:
+    df = _read(spark, path, schema)
+    return set() if df is None else {r.version for r in df.select("version").distinct().collect()}
+
+
 def sync_scores(spark: SparkSession, table_dir: str) -> None:
-    """Append the per-course score change of every log version not yet reflected in ``scores``.
+    """Append the per-course score change of every merge not yet reflected in ``scores``.
 
     A version's change is, per course, the sum of (new points - previous points)
-    of the keys it rewrote; only the history of those keys is read.  Versions
-    already synced are skipped, so the step is idempotent and also repairs a
-    crash between a log append and this step.
+    of the keys it rewrote.  Only the log partitions of pending versions, and
+    the user buckets of the keys they rewrote, are read.  A version is synced
+    once: versions found in ``scores`` or in ``synced`` are skipped, so the step
+    is idempotent and also repairs a crash anywhere in a merge.
     """
+    merged = _versions_in(spark, f"{table_dir}/versions", VERSIONS)
+    scores_dir = f"{table_dir}/scores"
+    done = _versions_in(spark, f"{table_dir}/synced", VERSIONS) | _versions_in(spark, scores_dir, SCORE_DELTAS)
+    pending = sorted(merged - done)
     log = _read(spark, f"{table_dir}/log", LOG)
-    if log is None:
+    if not pending or log is None:
         return
-    scores_dir = f"{table_dir}/scores"
-    synced = _read(spark, scores_dir, SCORE_DELTAS)
-    versions = log.select("version").distinct()
-    if synced is not None:
-        versions = versions.join(synced.select("version").distinct(), "version", "left_anti")
-    pending = log.join(F.broadcast(versions), "version", "left_semi")
-    keys = pending.select("user_id", "course_id").distinct()
-    history = log.join(keys, ["user_id", "course_id"], "left_semi")
-    by_key = Window.partitionBy("user_id", "course_id").orderBy("version")
-    steps = history.withColumn("previous", F.lag("points").over(by_key)).join(
-        F.broadcast(versions), "version", "left_semi"
+    rewritten = in_partitions(log, "version", pending)
+    keys = rewritten.select("user_bucket", "user_id", "course_id").distinct()
+    buckets = partition_values(keys, "user_bucket", USER_BUCKETS)
+    history = (
+        in_partitions(log, "user_bucket", buckets)
+        .where(F.col("version") <= max(pending))
+        .join(keys, ["user_bucket", "user_id", "course_id"], "left_semi")
     )
+    by_key = Window.partitionBy("user_id", "course_id").orderBy("version")
+    steps = history.withColumn("previous", F.lag("points").over(by_key)).where(F.col("version").isin(pending))
     deltas = steps.groupBy("course_id", "version").agg(
         F.sum(F.col("points") - F.coalesce(F.col("previous"), F.lit(0))).cast("long").alias("delta")
     )
     deltas.write.mode("append").parquet(scores_dir)
+    spark.createDataFrame([(v,) for v in pending], VERSIONS).write.mode("append").parquet(f"{table_dir}/synced")
 
 
 def read_course_scores(spark: SparkSession, table_dir: str) -> DataFrame:

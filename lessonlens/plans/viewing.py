@@ -22,6 +22,7 @@ from lessonlens.operators.sketches import approx_distinct
 from lessonlens.sources import tables
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+SESSION_SLICE_MICROS = 60 * 60 * 1_000_000
 
 
 def distinct_records(views: DataFrame) -> DataFrame:
@@ -100,46 +101,49 @@ def rewatch_counts(views: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- sessions
 
 
-def viewing_sessions(views: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+def viewing_sessions(
+    views: DataFrame, gap_micros: int = SESSION_GAP_MICROS, slice_micros: int = SESSION_SLICE_MICROS
+) -> DataFrame:
     """Split each viewer's activity into sessions separated by more than ``gap_micros`` idle time.
 
-    Exact and skew-proof: the ordered pass runs per (user, UTC day), so a heavy
-    viewer's history is spread over as many tasks as it has active days.  A
-    small per-(user, day) summary then links each day to the viewer's previous
-    active day (does its first record continue the last session?) and gives the
-    number of sessions started before it, which turns local session counters
-    into per-viewer session numbers.
+    Exact and skew-proof: the ordered pass runs per (user, time slice of
+    ``slice_micros``, one hour by default), so a heavy viewer's history is spread
+    over as many tasks as it has active slices.  A small per-(user, slice)
+    summary then links each slice to the viewer's previous active slice (does its
+    first record continue the last session?) and gives the number of sessions
+    started before it, which turns local session counters into per-viewer
+    session numbers.
     """
+    micros = F.unix_micros(F.col("viewed_at"))
     records = distinct_records(views.where(F.col("viewed_at").isNotNull())).withColumn(
-        "day", utc_date(F.col("viewed_at"))
+        "slice", F.floor(micros / F.lit(slice_micros))
     )
-    micros = F.unix_micros(F.col("viewed_at"))
-    in_day = Window.partitionBy("user_id", "day").orderBy("viewed_at")
-    local_start = F.when(micros - F.unix_micros(F.lag("viewed_at").over(in_day)) > gap_micros, 1).otherwise(0)
+    in_slice = Window.partitionBy("user_id", "slice").orderBy("viewed_at")
+    local_start = F.when(micros - F.unix_micros(F.lag("viewed_at").over(in_slice)) > gap_micros, 1).otherwise(0)
     flagged = records.withColumn("local_start", local_start)
     flagged = flagged.withColumn(
-        "local_no", F.sum("local_start").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+        "local_no", F.sum("local_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
     )
 
-    days = flagged.groupBy("user_id", "day").agg(
+    slices = flagged.groupBy("user_id", "slice").agg(
         F.min("viewed_at").alias("first_t"),
         F.max("viewed_at").alias("last_t"),
         F.sum("local_start").alias("local_starts"),
     )
-    by_day = Window.partitionBy("user_id").orderBy("day")
-    prev_last = F.lag("last_t").over(by_day)
+    by_slice = Window.partitionBy("user_id").orderBy("slice")
+    prev_last = F.lag("last_t").over(by_slice)
     opens = F.when(
         prev_last.isNull() | (F.unix_micros(F.col("first_t")) - F.unix_micros(prev_last) > gap_micros), 1
     ).otherwise(0)
-    days = days.withColumn("opens", opens)
-    days = days.withColumn(
+    slices = slices.withColumn("opens", opens)
+    slices = slices.withColumn(
         "before",
         F.coalesce(
-            F.sum(F.col("opens") + F.col("local_starts")).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum(F.col("opens") + F.col("local_starts")).over(by_slice.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
     )
-    numbered = flagged.join(days.select("user_id", "day", "opens", "before"), ["user_id", "day"])
+    numbered = flagged.join(slices.select("user_id", "slice", "opens", "before"), ["user_id", "slice"])
     session_no = F.col("before") + F.col("opens") + F.col("local_no")
     return (
         numbered.groupBy("user_id", session_no.alias("session_no"))

@@ -5,9 +5,10 @@ records the target table does not hold yet (an anti join against the table),
 so a rerun, or a restart after a failed run, adds no record twice.  Spark's
 file commit protocol makes each append all-or-nothing.
 
-The views table is partitioned by the UTC day of ``viewed_at``; the anti join
-includes the day, so dynamic partition pruning limits it to the days present in
-the incoming batch instead of the whole table.
+The views table is partitioned by the UTC day of ``viewed_at``.  Incremental
+callers that know which partitions a batch can touch (a micro-batch, say) pass
+them as ``only_partitions``, so the anti join reads just those folders of the
+table instead of all of it.
 """
 
 from __future__ import annotations
@@ -32,12 +33,37 @@ def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         return None
 
 
+def partition_values(df: DataFrame, column: str, limit: int = 10_000) -> list | None:
+    """The distinct values of ``column`` in ``df``, or None when there are more than ``limit``."""
+    rows = df.select(column).distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else [r[0] for r in rows]
+
+
+def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows of ``df`` whose partition column is one of ``values`` (a static partition filter)."""
+    cond = F.col(column).isin([v for v in values if v is not None])
+    if any(v is None for v in values):
+        cond = cond | F.col(column).isNull()
+    return df.where(cond)
+
+
 def append_new(
-    incoming: DataFrame, path: str, schema: T.StructType, keys: tuple[str, ...], partition_by: tuple[str, ...] = ()
+    incoming: DataFrame,
+    path: str,
+    schema: T.StructType,
+    keys: tuple[str, ...],
+    partition_by: tuple[str, ...] = (),
+    only_partitions: list | None = None,
 ) -> None:
-    """Append the rows of ``incoming`` whose key (nulls equal) is not yet in the table at ``path``."""
+    """Append the rows of ``incoming`` whose key (nulls equal) is not yet in the table at ``path``.
+
+    ``only_partitions`` lists the values of the first partition column that
+    ``incoming`` can hold; the existing table is then read only there.
+    """
     existing = _existing(incoming.sparkSession, path, schema)
     if existing is not None:
+        if only_partitions is not None:
+            existing = in_partitions(existing, partition_by[0], only_partitions)
         cond = [incoming[k].eqNullSafe(existing[k]) for k in keys]
         incoming = incoming.join(existing.select(*keys), cond, "left_anti")
     writer = incoming.write.mode("append")

@@ -10,7 +10,7 @@ from lessonlens.functions.calendar import utc_date, utc_hour
 from lessonlens.plans import progress
 from lessonlens.plans.engagement import _titles_side, ranking_order
 from lessonlens.sources import tables
-from lessonlens.sources.ingest import append_new
+from lessonlens.sources.ingest import append_new, partition_values
 from lessonlens.sources.workspace import fresh_dir
 from lessonlens.streaming.common import commit_once, read_or_none, run_available, stream_table
 
@@ -70,7 +70,14 @@ def hourly_views_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     counts = dated.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n"))
     commit_once(counts, f"{state_dir}/views", batch_id)
     viewers = dated.distinct().withColumn("day", utc_date(F.col("hour_start")))
-    append_new(viewers, f"{state_dir}/viewers", HOUR_VIEWERS, ("day", "hour_start", "user_id"), partition_by=("day",))
+    append_new(
+        viewers,
+        f"{state_dir}/viewers",
+        HOUR_VIEWERS,
+        ("day", "hour_start", "user_id"),
+        partition_by=("day",),
+        only_partitions=partition_values(viewers, "day"),
+    )
 
 
 def hourly_views(spark: SparkSession, state_dir: str) -> DataFrame:
