@@ -80,14 +80,18 @@ def log_levels_per_day(lines: DataFrame) -> DataFrame:
     return parsed.groupBy("level", "day").agg(F.count(F.lit(1)).alias("n"))
 
 
-def partition_skew_report(lines: DataFrame) -> DataFrame:
+def partition_skew_report(lines: DataFrame, n_partitions: int | None = None) -> DataFrame:
     """Rows per partition after reading, after parsing and after grouping the lines by level.
 
-    (stage, partition_id, n); the grouping stage shows how a hash shuffle on the
-    level piles the commonest level into one partition.
+    (stage, partition_id, n); the grouping stage hash-partitions the lines by
+    level into ``n_partitions`` (default: the session's shuffle partitions) and
+    shows how the commonest level piles into one partition.  The partition count
+    is fixed, so adaptive execution does not merge the partitions being reported.
     """
+    spark = lines.sparkSession
+    n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parsed = parse_log_lines(lines)
-    grouped = parsed.repartition("level")
+    grouped = parsed.repartition(n, "level")
     return (
         partition_profile(lines, "read")
         .unionByName(partition_profile(parsed, "parse"))

@@ -67,6 +67,12 @@ def read_word_set(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("word")).distinct()
 
 
+def format_lines(df: DataFrame, template: str, *cols: str) -> DataFrame:
+    """Each row as one text line (``value``) from a printf-style template, e.g.
+    ``format_lines(counts, "(%d,%s)", "n", "word")`` or ``"key %s has %d elements"``."""
+    return df.select(F.format_string(template, *[F.col(c) for c in cols]).alias("value"))
+
+
 def write_lines(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write a one-column string DataFrame as text lines, keeping its order.
 
