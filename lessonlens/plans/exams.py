@@ -46,10 +46,13 @@ def rows_for_subject_sql(exams: DataFrame, subject: str = SUBJECT, min_year: int
     spark = exams.sparkSession
     view = f"exam_export_{uuid.uuid4().hex}"
     exams.createOrReplaceTempView(view)
-    return spark.sql(
+    selected = spark.sql(
         f"SELECT * FROM {view} WHERE subject = :subject AND {whole_number_sql('year')} >= :min_year",
         args={"subject": subject, "min_year": min_year},
     )
+    # The query is analysed when it is created, so the view name is no longer needed.
+    spark.catalog.dropTempView(view)
+    return selected
 
 
 def rows_for_subject_by_function(
