@@ -61,11 +61,11 @@ class Catalog:
         return self._maybe_broadcast(self.totals)
 
 
-def _catalog(chapters) -> Catalog:
+def as_catalog(chapters) -> Catalog:
     return chapters if isinstance(chapters, Catalog) else Catalog(chapters)
 
 
-def _titles_side(titles: DataFrame) -> DataFrame:
+def titles_side(titles: DataFrame) -> DataFrame:
     titles = titles.select("course_id", "title")
     return F.broadcast(titles) if has_at_most(titles, DEFAULT_MAX_BROADCAST_ROWS) else titles
 
@@ -86,7 +86,7 @@ def chapters_per_course(chapters: DataFrame) -> DataFrame:
     return chapters.groupBy("course_id").agg(F.count(F.lit(1)).alias("n_chapters"))
 
 
-def _points_from_pairs(pairs: DataFrame, catalog: Catalog, keys: tuple[str, ...] = ()) -> DataFrame:
+def points_from_pairs(pairs: DataFrame, catalog: Catalog, keys: tuple[str, ...] = ()) -> DataFrame:
     """Completion points from distinct (keys..., user_id, chapter_id) pairs."""
     joined = pairs.join(catalog.chapters_side, "chapter_id", "inner")
     watched = joined.groupBy(*keys, "user_id", "course_id").agg(F.count(F.lit(1)).alias("watched"))
@@ -115,7 +115,7 @@ def _viewed_pairs(views: DataFrame, keys: dict[str, Column] | None = None) -> Da
 
 def user_course_points(views: DataFrame, chapters) -> DataFrame:
     """Per (user_id, course_id): chapters watched, course size, share watched and points earned."""
-    return _points_from_pairs(_viewed_pairs(views), _catalog(chapters))
+    return points_from_pairs(_viewed_pairs(views), as_catalog(chapters))
 
 
 def course_scores(views: DataFrame, chapters) -> DataFrame:
@@ -130,7 +130,7 @@ def course_ranking(views: DataFrame, chapters, titles: DataFrame) -> DataFrame:
     Ties are broken by course_id, then title; a course with two title rows appears twice.
     """
     scores = course_scores(views, chapters)
-    ranked = scores.join(_titles_side(titles), "course_id", "inner")
+    ranked = scores.join(titles_side(titles), "course_id", "inner")
     return ranked.select("course_id", "title", "score").orderBy(*ranking_order())
 
 
@@ -156,12 +156,12 @@ def monthly_course_ranking(views: DataFrame, chapters, titles: DataFrame) -> Dat
     """
     from pyspark.sql import Window
 
-    catalog = _catalog(chapters)
+    catalog = as_catalog(chapters)
     dated = views.where(F.col("viewed_at").isNotNull())
     pairs = _viewed_pairs(dated, {"month": utc_month(F.col("viewed_at"))})
-    points = _points_from_pairs(pairs, catalog, keys=("month",))
+    points = points_from_pairs(pairs, catalog, keys=("month",))
     scores = points.groupBy("month", "course_id").agg(F.sum("points").cast("long").alias("score"))
-    titled = scores.join(_titles_side(titles), "course_id", "inner")
+    titled = scores.join(titles_side(titles), "course_id", "inner")
     w = Window.partitionBy("month").orderBy(F.col("score").desc())
     return titled.select(
         "month", "course_id", "title", "score", F.rank().over(w).cast("long").alias("rank")
@@ -234,7 +234,7 @@ def chapter_reach(views: DataFrame, chapters: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- jobs over a tables folder
 
 
-def _inputs(spark: SparkSession, tables_dir: str):
+def ranking_inputs(spark: SparkSession, tables_dir: str):
     return (
         tables.chapter_views(spark, tables_dir),
         tables.chapters(spark, tables_dir),
@@ -251,18 +251,18 @@ def chapters_per_course_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_course_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    views, chapters, _ = _inputs(spark, tables_dir)
+    views, chapters, _ = ranking_inputs(spark, tables_dir)
     return user_course_points(views, chapters)
 
 
 def course_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    views, chapters, _ = _inputs(spark, tables_dir)
+    views, chapters, _ = ranking_inputs(spark, tables_dir)
     return course_scores(views, chapters)
 
 
 def course_ranking_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the courses and write the ordered ranking to an output table; returns the table, ordered."""
-    views, chapters, titles = _inputs(spark, tables_dir)
+    views, chapters, titles = ranking_inputs(spark, tables_dir)
     out = output_dir or fresh_dir(spark, "course_ranking")
     write_table(course_ranking(views, chapters, titles), out)
     return read_table_dir(spark, out, course_ranking_schema()).orderBy(*ranking_order())
@@ -285,33 +285,33 @@ WINDOW_END = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def course_ranking_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    views, chapters, titles = _inputs(spark, tables_dir)
+    views, chapters, titles = ranking_inputs(spark, tables_dir)
     return course_ranking_in_window(views, chapters, titles, WINDOW_START, WINDOW_END)
 
 
 def monthly_course_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly_course_ranking(*_inputs(spark, tables_dir))
+    return monthly_course_ranking(*ranking_inputs(spark, tables_dir))
 
 
 def course_ranking_report_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ranking as ``(score,title)`` text lines, in ranking order, and return the lines."""
-    lines = ranking_report_lines(course_ranking(*_inputs(spark, tables_dir)))
+    lines = ranking_report_lines(course_ranking(*ranking_inputs(spark, tables_dir)))
     write_lines(lines, output_dir or fresh_dir(spark, "course_ranking_report"))
     return lines
 
 
 def views_of_unknown_chapters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    views, chapters, _ = _inputs(spark, tables_dir)
+    views, chapters, _ = ranking_inputs(spark, tables_dir)
     return views_of_unknown_chapters(views, chapters)
 
 
 def course_completion_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    views, chapters, _ = _inputs(spark, tables_dir)
+    views, chapters, _ = ranking_inputs(spark, tables_dir)
     return course_completion_bands(views, chapters)
 
 
 def chapter_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    views, chapters, _ = _inputs(spark, tables_dir)
+    views, chapters, _ = ranking_inputs(spark, tables_dir)
     return chapter_reach(views, chapters)
 
 

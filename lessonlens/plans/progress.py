@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lessonlens.plans.engagement import Catalog, _points_from_pairs
+from lessonlens.plans.engagement import Catalog, points_from_pairs
 from lessonlens.sources.ingest import append_new, in_partitions, partition_values
 
 USER_BUCKETS = 64
@@ -110,7 +110,7 @@ def merge_views(views: DataFrame, chapters: DataFrame, table_dir: str) -> None:
     touched = pairs.join(catalog.chapters_side, "chapter_id").select("user_bucket", "user_id", "course_id").distinct()
     seen = in_partitions(spark.read.schema(SEEN).parquet(seen_dir), "user_bucket", buckets)
     relevant = seen.join(touched.select("user_bucket", "user_id").distinct(), ["user_bucket", "user_id"], "left_semi")
-    recomputed = _points_from_pairs(relevant.select("user_id", "chapter_id"), catalog).join(
+    recomputed = points_from_pairs(relevant.select("user_id", "chapter_id"), catalog).join(
         touched, ["user_id", "course_id"], "left_semi"
     ).withColumn("user_bucket", _bucket(F.col("user_id")))
 

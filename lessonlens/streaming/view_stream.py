@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from lessonlens.functions.calendar import utc_date, utc_hour
 from lessonlens.plans import progress
-from lessonlens.plans.engagement import _titles_side, ranking_order
+from lessonlens.plans.engagement import titles_side, ranking_order
 from lessonlens.sources import tables
 from lessonlens.sources.ingest import append_new, partition_values
 from lessonlens.sources.workspace import fresh_dir
@@ -132,7 +132,7 @@ def course_ranking_batch(
     progress.merge_views(batch, chapters, progress_dir)
     progress.sync_scores(batch.sparkSession, progress_dir)
     scores = progress.read_course_scores(batch.sparkSession, progress_dir)
-    ranking = scores.join(_titles_side(titles), "course_id").select("course_id", "title", "score")
+    ranking = scores.join(titles_side(titles), "course_id").select("course_id", "title", "score")
     commit_once(ranking, f"{state_dir}/ranking", batch_id)
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from lessonlens.plans import engagement, exams, keywords, logs, viewing
+from lessonlens.sources import tables
 
 
 def formatted(df) -> str:
@@ -19,10 +20,10 @@ def formatted(df) -> str:
 
 
 CORE = [
-    lambda s, d: engagement.course_ranking(*engagement._inputs(s, d)),
+    lambda s, d: engagement.course_ranking(*engagement.ranking_inputs(s, d)),
     keywords.top_keywords_job,
     exams.exam_years_job,
-    lambda s, d: logs.log_level_summary(logs._lines(s, d)),
+    lambda s, d: logs.log_level_summary(tables.log_lines(s, d)),
 ]
 
 
@@ -33,7 +34,7 @@ def test_core_queries_run_no_python(spark, sf001, job):
 
 
 def test_ranking_broadcasts_dimensions_and_prunes_columns(spark, sf001):
-    text = formatted(engagement.course_ranking(*engagement._inputs(spark, sf001)))
+    text = formatted(engagement.course_ranking(*engagement.ranking_inputs(spark, sf001)))
     tree = text.split("\n\n")[0]
     assert tree.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in text
@@ -57,7 +58,7 @@ def test_top_keywords_uses_top_k_and_broadcast_anti_join(spark, sf001):
 
 
 def test_level_summary_counts_without_arrays(spark, sf001):
-    text = formatted(logs.log_level_summary(logs._lines(spark, sf001)))
+    text = formatted(logs.log_level_summary(tables.log_lines(spark, sf001)))
     assert "collect_list" not in text
     assert "partial_count" in text
 
