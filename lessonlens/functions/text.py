@@ -1,6 +1,6 @@
 """Cleaning and tokenising subtitle text.
 
-The rules keep the original keyword job's behaviour:
+The rules:
 
 * one carriage return that ends a line is dropped;
 * every character that is not an ASCII letter or ASCII white space is deleted

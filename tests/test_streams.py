@@ -25,6 +25,7 @@ T0 = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
 
 
 def make_views(seed=7, n=400):
+    # Made-up view records with copies, late arrivals and null fields.
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
@@ -148,6 +149,7 @@ def test_keyword_counts_stream(spark):
 
 
 def make_log(seed=9, n=300):
+    # Made-up log lines, some deliberately malformed or with impossible times.
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

@@ -1,6 +1,6 @@
 """The main jobs give the same answers from text files as from the Parquet tables.
 
-The tables are written out as the original exports were laid out: headerless
+The tables are written out in the layouts the exports use: headerless
 comma-separated view shards with a third, unused field, comma-separated catalog
 and title files, a CSV exam export with a header, and plain text for subtitles
 and logs.
