@@ -1,8 +1,8 @@
 """Command line: run a named job over a tables folder.
 
-    spark-submit lessonlens/__main__.py list
-    spark-submit lessonlens/__main__.py run course_ranking /data/learning /data/out/ranking
-    spark-submit lessonlens/__main__.py stream course_ranking_stream /data/learning /shared/work/ranking
+    python -m lessonlens list
+    python -m lessonlens run course_ranking /data/learning /data/out/ranking
+    python -m lessonlens stream course_ranking_stream /data/learning /shared/work/ranking
 
 ``run`` writes the job's result as Parquet to the output folder (which must not
 exist yet).  ``stream`` processes what has arrived and stops; run it again with
