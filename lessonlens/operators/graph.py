@@ -13,21 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlens.sources.workspace import fresh_dir
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in shared storage and return a DataFrame reading it back.
-
-    Uses ``checkpoint()`` when the context has a checkpoint folder, else writes a
-    Parquet table under the session's ``spark.checkpoint.dir``.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = fresh_dir(spark, "lineage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+from lessonlens.operators.lineage import cut_lineage
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str | None = None) -> DataFrame:

@@ -86,11 +86,27 @@ def chapters_per_course(chapters: DataFrame) -> DataFrame:
     return chapters.groupBy("course_id").agg(F.count(F.lit(1)).alias("n_chapters"))
 
 
+def views_with_courses(pairs: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each distinct viewed (user, chapter) with the course of every catalog row of the chapter.
+
+    Repeated catalog rows match repeatedly; unknown chapters drop out.
+    """
+    return pairs.join(catalog.chapters_side, "chapter_id", "inner")
+
+
+def chapters_watched(joined: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Matched catalog rows per (user, course): (keys..., user_id, course_id, watched)."""
+    return joined.groupBy(*keys, "user_id", "course_id").agg(F.count(F.lit(1)).alias("watched"))
+
+
+def with_chapter_totals(watched: DataFrame, catalog: Catalog) -> DataFrame:
+    """Puts the course's chapter count beside each user's count."""
+    return watched.join(catalog.totals_side, "course_id", "inner")
+
+
 def points_from_pairs(pairs: DataFrame, catalog: Catalog, keys: tuple[str, ...] = ()) -> DataFrame:
     """Completion points from distinct (keys..., user_id, chapter_id) pairs."""
-    joined = pairs.join(catalog.chapters_side, "chapter_id", "inner")
-    watched = joined.groupBy(*keys, "user_id", "course_id").agg(F.count(F.lit(1)).alias("watched"))
-    with_totals = watched.join(catalog.totals_side, "course_id", "inner")
+    with_totals = with_chapter_totals(chapters_watched(views_with_courses(pairs, catalog), keys), catalog)
     ratio = completion_ratio(F.col("watched"), F.col("n_chapters"))
     return with_totals.select(
         *keys,
@@ -310,6 +326,39 @@ def course_completion_bands_job(spark: SparkSession, tables_dir: str) -> DataFra
     return course_completion_bands(views, chapters)
 
 
+def join_views_chapters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct viewed (user, chapter) pairs with their courses: (user_id, chapter_id, course_id)."""
+    views, chapters, _ = ranking_inputs(spark, tables_dir)
+    joined = views_with_courses(_viewed_pairs(views), Catalog(chapters))
+    return joined.select("user_id", "chapter_id", "course_id")
+
+
+def chapters_watched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, chapters, _ = ranking_inputs(spark, tables_dir)
+    return chapters_watched(views_with_courses(_viewed_pairs(views), Catalog(chapters)))
+
+
+def join_chapter_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user_id, course_id, watched, n_chapters)."""
+    views, chapters, _ = ranking_inputs(spark, tables_dir)
+    catalog = Catalog(chapters)
+    joined = with_chapter_totals(chapters_watched(views_with_courses(_viewed_pairs(views), catalog)), catalog)
+    return joined.select("user_id", "course_id", "watched", "n_chapters")
+
+
+def completion_ratio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_course_points_job(spark, tables_dir).select("user_id", "course_id", "ratio")
+
+
+def completion_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_course_points_job(spark, tables_dir).select("user_id", "course_id", "points")
+
+
+def sorted_course_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course scores, highest first, ties by course_id (a total order)."""
+    return course_scores_job(spark, tables_dir).orderBy(F.col("score").desc(), F.col("course_id").asc())
+
+
 def chapter_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     views, chapters, _ = ranking_inputs(spark, tables_dir)
     return chapter_reach(views, chapters)
@@ -380,6 +429,22 @@ ORDER BY s.month, s.score DESC, s.course_id, t.title
 
 DISTINCT_VIEWS_SQL = "SELECT DISTINCT user_id, chapter_id FROM chapter_views"
 
+JOIN_VIEWS_CHAPTERS_SQL = """
+SELECT p.user_id, p.chapter_id, c.course_id
+FROM (SELECT DISTINCT user_id, chapter_id FROM chapter_views WHERE chapter_id IS NOT NULL) p
+JOIN chapters c ON p.chapter_id = c.chapter_id
+"""
+
+CHAPTERS_WATCHED_SQL = f"SELECT user_id, course_id, watched FROM ({USER_COURSE_POINTS_SQL})"
+
+JOIN_CHAPTER_TOTALS_SQL = f"SELECT user_id, course_id, watched, n_chapters FROM ({USER_COURSE_POINTS_SQL})"
+
+COMPLETION_RATIO_SQL = f"SELECT user_id, course_id, ratio FROM ({USER_COURSE_POINTS_SQL})"
+
+COMPLETION_POINTS_SQL = f"SELECT user_id, course_id, points FROM ({USER_COURSE_POINTS_SQL})"
+
+SORTED_COURSE_SCORES_SQL = f"SELECT * FROM ({COURSE_SCORES_SQL}) ORDER BY score DESC, course_id"
+
 CHAPTERS_PER_COURSE_SQL = "SELECT course_id, count(*) AS n_chapters FROM chapters GROUP BY course_id"
 
 VIEWS_OF_UNKNOWN_CHAPTERS_SQL = """

@@ -208,6 +208,26 @@ def exam_rows_for_subject_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows_for_subject(_exams(spark, tables_dir))
 
 
+def filter_sql_predicate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The qualifying records selected by SQL text over a named view."""
+    return rows_for_subject_sql(_exams(spark, tables_dir))
+
+
+def filter_column_predicate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The qualifying records selected by column expressions."""
+    return rows_for_subject(_exams(spark, tables_dir))
+
+
+def filter_row_predicate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The qualifying records selected by a per-record Python function."""
+    return rows_for_subject_by_function(_exams(spark, tables_dir))
+
+
+def distinct_years_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct year text of the export, as stored."""
+    return _exams(spark, tables_dir).select("year").distinct()
+
+
 def exam_scores_for_subject_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exam_scores_for_subject(_exams(spark, tables_dir))
 
@@ -260,6 +280,8 @@ EXAM_ROWS_FOR_SUBJECT_SQL = f"SELECT * FROM exam_results WHERE subject = 'Modern
 
 EXAM_YEARS_SQL = f"SELECT DISTINCT year FROM ({EXAM_ROWS_FOR_SUBJECT_SQL})"
 
+DISTINCT_YEARS_SQL = "SELECT DISTINCT year FROM exam_results"
+
 EXAM_SCORES_FOR_SUBJECT_SQL = f"SELECT score, year FROM ({EXAM_ROWS_FOR_SUBJECT_SQL})"
 
 EXAM_YEARS_BY_SUBJECT_SQL = f"SELECT DISTINCT subject, year FROM exam_results WHERE {YEAR_INT_SQL} >= 2007"

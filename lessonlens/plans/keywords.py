@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lessonlens.functions.text import tokenize
+from lessonlens.functions.text import fold_ascii_case, is_visible, strip_non_letters, strip_trailing_cr, tokenize
 from lessonlens.operators.joins import has_at_most, DEFAULT_MAX_BROADCAST_ROWS
 from lessonlens.operators.sketches import frequent_items
 from lessonlens.operators.topk import top_k, top_k_per_group
@@ -170,6 +170,38 @@ def approx_top_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_keywords(_lines(spark, tables_dir), _boring(spark, tables_dir))
 
 
+def stripped_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subtitle lines with one trailing CR dropped and everything but ASCII letters and white space deleted."""
+    lines = _lines(spark, tables_dir)
+    return lines.select("line_id", strip_non_letters(strip_trailing_cr(F.col("value"))).alias("value"))
+
+
+def lowercased_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stripped lines with A-Z folded to lower case."""
+    return stripped_lines_job(spark, tables_dir).select("line_id", fold_ascii_case(F.col("value")).alias("value"))
+
+
+def non_blank_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines that keep a character above U+0020."""
+    return lowercased_lines_job(spark, tables_dir).where(is_visible(F.col("value")))
+
+
+def split_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines split at each single space, blank tokens kept: (line_id, word)."""
+    lines = non_blank_lines_job(spark, tables_dir)
+    return lines.select("line_id", F.explode(F.split(F.col("value"), " ")).alias("word"))
+
+
+def remove_boring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens that are not boring words, repeats kept: (line_id, word)."""
+    return remove_boring(subtitle_tokens(_lines(spark, tables_dir)), _boring(spark, tables_dir))
+
+
+def match_boring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens that are boring words, repeats kept: (line_id, word)."""
+    return match_boring(subtitle_tokens(_lines(spark, tables_dir)), _boring(spark, tables_dir))
+
+
 WORD_TABLE = T.StructType([T.StructField("word", T.StringType())])
 
 
@@ -193,6 +225,17 @@ SELECT line_id, course_id, word FROM split_up WHERE regexp_matches(word, '[a-z]'
 
 BORING_SQL = "SELECT DISTINCT word FROM boring_words"
 
+STRIPPED_LINES_SQL = r"""
+SELECT line_id, regexp_replace(regexp_replace(value, '\r$', ''), '[^a-zA-Z \t\n\x0B\f\r]', '', 'g') AS value
+FROM subtitle_lines
+"""
+
+LOWERCASED_LINES_SQL = f"SELECT line_id, lower(value) AS value FROM ({STRIPPED_LINES_SQL})"
+
+NON_BLANK_LINES_SQL = f"SELECT * FROM ({LOWERCASED_LINES_SQL}) WHERE regexp_matches(value, '[a-z]')"
+
+SPLIT_TOKENS_SQL = f"SELECT line_id, unnest(string_split(value, ' ')) AS word FROM ({NON_BLANK_LINES_SQL})"
+
 CLEAN_SUBTITLE_TOKENS_SQL = f"SELECT line_id, word FROM ({SUBTITLE_TOKENS_SQL})"
 
 WORD_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({SUBTITLE_TOKENS_SQL}) GROUP BY word"
@@ -204,6 +247,10 @@ WHERE word IN ({BORING_SQL}) GROUP BY word
 
 KEPT_TOKENS_SQL = f"SELECT * FROM ({SUBTITLE_TOKENS_SQL}) WHERE word NOT IN ({BORING_SQL})"
 
+REMOVE_BORING_SQL = f"SELECT line_id, word FROM ({KEPT_TOKENS_SQL})"
+
+MATCH_BORING_SQL = f"SELECT line_id, word FROM ({SUBTITLE_TOKENS_SQL}) WHERE word IN ({BORING_SQL})"
+
 TOP_KEYWORDS_SQL = f"""
 SELECT word, count(*) AS n FROM ({KEPT_TOKENS_SQL})
 GROUP BY word ORDER BY n DESC, word LIMIT 10

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from lessonlens.functions import logs as L
 from lessonlens.functions.calendar import utc_date
+from lessonlens.operators.lineage import cut_lineage
 from lessonlens.operators.profile import partition_profile
 from lessonlens.sources import tables
 from lessonlens.sources.text import read_table_dir, write_table
@@ -143,6 +144,32 @@ def log_levels_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_levels_per_day(_lines(spark, tables_dir))
 
 
+def group_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed lines per level: (level, n)."""
+    return level_counts(parse_log_lines(_lines(spark, tables_dir)))
+
+
+def group_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of distinct levels (not of lines): (n_levels)."""
+    return group_sizes_job(spark, tables_dir).agg(F.count(F.lit(1)).alias("n_levels"))
+
+
+def cached_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-level counts and the level count from one parse of the log, kept for both consumers.
+
+    The parsed lines are persisted (memory, spilling to disk) and read twice: once
+    for the per-level counts, once for the number of levels.  The result is
+    materialised before the cache is released, so the caller owns no cache.
+    """
+    parsed = parse_log_lines(_lines(spark, tables_dir)).persist()
+    counts = level_counts(parsed)
+    n_levels = parsed.select("level").distinct().count()
+    rows = counts.select("level", "n", F.lit(n_levels).cast("long").alias("n_levels"))
+    out = cut_lineage(rows)
+    parsed.unpersist()
+    return out
+
+
 def partition_skew_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_skew_report(_lines(spark, tables_dir))
 
@@ -170,6 +197,10 @@ WITH counts AS (SELECT level, count(*) AS n FROM ({PARSED_SQL}) GROUP BY level)
 SELECT level, n, (SELECT count(*) FROM counts) AS n_levels FROM counts
 """
 
+GROUP_SIZES_SQL = f"SELECT level, count(*) AS n FROM ({PARSED_SQL}) GROUP BY level"
+
+GROUP_COUNT_SQL = f"SELECT count(DISTINCT level) AS n_levels FROM ({PARSED_SQL})"
+
 LOG_DATES_PER_LEVEL_SQL = f"""
 SELECT level, list_sort(list(date_text)) AS dates FROM ({PARSED_SQL}) GROUP BY level
 """

@@ -70,6 +70,25 @@ MORE_CASES = [
     (V.course_coview_pairs_job, V.COURSE_COVIEW_PAIRS_SQL, False),
     (V.hot_key_report_job, V.HOT_KEY_REPORT_SQL, False),
     (C.catalog_quality_report_job, C.CATALOG_QUALITY_REPORT_SQL, False),
+    (E.join_views_chapters_job, E.JOIN_VIEWS_CHAPTERS_SQL, False),
+    (E.chapters_watched_job, E.CHAPTERS_WATCHED_SQL, False),
+    (E.join_chapter_totals_job, E.JOIN_CHAPTER_TOTALS_SQL, False),
+    (E.completion_ratio_job, E.COMPLETION_RATIO_SQL, False),
+    (E.completion_points_job, E.COMPLETION_POINTS_SQL, False),
+    (E.sorted_course_scores_job, E.SORTED_COURSE_SCORES_SQL, True),
+    (K.stripped_lines_job, K.STRIPPED_LINES_SQL, False),
+    (K.lowercased_lines_job, K.LOWERCASED_LINES_SQL, False),
+    (K.non_blank_lines_job, K.NON_BLANK_LINES_SQL, False),
+    (K.split_tokens_job, K.SPLIT_TOKENS_SQL, False),
+    (K.remove_boring_job, K.REMOVE_BORING_SQL, False),
+    (K.match_boring_job, K.MATCH_BORING_SQL, False),
+    (X.filter_sql_predicate_job, X.EXAM_ROWS_FOR_SUBJECT_SQL, False),
+    (X.filter_column_predicate_job, X.EXAM_ROWS_FOR_SUBJECT_SQL, False),
+    (X.filter_row_predicate_job, X.EXAM_ROWS_FOR_SUBJECT_SQL, False),
+    (X.distinct_years_job, X.DISTINCT_YEARS_SQL, False),
+    (G.group_sizes_job, G.GROUP_SIZES_SQL, False),
+    (G.group_count_job, G.GROUP_COUNT_SQL, False),
+    (G.cached_summary_job, G.LOG_LEVEL_SUMMARY_SQL, False),
 ]
 
 
