@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from lessonlens.functions.text import fold_ascii_case, is_visible, strip_non_letters, strip_trailing_cr, tokenize
 from lessonlens.operators.joins import has_at_most, DEFAULT_MAX_BROADCAST_ROWS
 from lessonlens.operators.sketches import frequent_items
-from lessonlens.operators.topk import top_k, top_k_per_group
+from lessonlens.operators.topk import salted_top_k_per_group, top_k
 from lessonlens.sources import tables
 from lessonlens.sources.text import read_table_dir, write_table
 from lessonlens.sources.workspace import fresh_dir
@@ -76,12 +76,13 @@ def top_keywords(lines: DataFrame, boring_words: DataFrame, k: int = 10) -> Data
 def top_keywords_per_course(lines: DataFrame, boring_words: DataFrame, k: int = 10) -> DataFrame:
     """Per course, the k most frequent non-boring words: (course_id, rank, word, n).
 
-    The ranking window is partitioned by course over (course, word) counts, so a
-    task holds one course's vocabulary, never its raw tokens.
+    Ranking runs over (course, word) counts, never raw tokens, and is salted by
+    the word (``salted_top_k_per_group``), so even a course with a huge
+    vocabulary is ranked by many tasks.
     """
     tokens = remove_boring(subtitle_tokens(lines, keep=("course_id",)), boring_words)
     counts = count_words(tokens, keys=("course_id",))
-    ranked = top_k_per_group(counts, ("course_id",), word_order(), k)
+    ranked = salted_top_k_per_group(counts, ("course_id",), word_order(), k, salt=F.col("word"))
     return ranked.select("course_id", F.col("rank").cast("int").alias("rank"), "word", "n")
 
 
