@@ -124,7 +124,7 @@ def merge_views(views: DataFrame, chapters: DataFrame, table_dir: str) -> None:
         cond = [recomputed[c].eqNullSafe(current[c]) for c in PROGRESS_COLUMNS]
         changed = recomputed.join(current, cond, "left_anti")
     out = changed.select(*PROGRESS_COLUMNS, F.lit(version).cast("long").alias("version"), "user_bucket")
-    out.write.mode("append").partitionBy("version", "user_bucket").parquet(log_dir)
+    out.hint("rebalance", "user_bucket").write.mode("append").partitionBy("version", "user_bucket").parquet(log_dir)
     spark.createDataFrame([(version,)], VERSIONS).write.mode("append").parquet(f"{table_dir}/versions")
     pairs.unpersist()
 

@@ -66,6 +66,10 @@ def append_new(
             existing = in_partitions(existing, partition_by[0], only_partitions)
         cond = [incoming[k].eqNullSafe(existing[k]) for k in keys]
         incoming = incoming.join(existing.select(*keys), cond, "left_anti")
+    if partition_by:
+        # Rebalance on the partition columns: adaptive execution merges small
+        # pieces and splits large ones, so each folder gets a few right-sized files.
+        incoming = incoming.hint("rebalance", *partition_by)
     writer = incoming.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
