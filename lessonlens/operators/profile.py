@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessonlens.operators.lineage import cut_lineage
+
 
 def partition_profile(df: DataFrame, stage: str) -> DataFrame:
     """Rows per partition of ``df``: (stage, partition_id, n).  Empty partitions give no row."""
@@ -26,18 +28,23 @@ def partition_profile(df: DataFrame, stage: str) -> DataFrame:
 def hot_keys(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
     """The k values of each column with most rows: (column_name, rank, key_value, n, share).
 
-    Null is a value of its own; ties go to the smaller value, null first.  Each
-    column is one partial/final aggregation followed by a top-k, and the table
-    total comes from a scalar subquery, so no column's counts leave the executors
-    beyond its k best rows.
+    Null is a value of its own; ties go to the smaller value, null first.  All
+    columns are counted in one pass with grouping sets (one scan, one shuffle
+    with map-side partial counts) and the counts are materialised once in the
+    checkpoint folder; each column then keeps its k best values by a top-k, and
+    the table total is the sum of the first column's counts.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
+    flags = [F.grouping(c).alias(f"rolled_up_{i}") for i, c in enumerate(columns)]
+    counts = cut_lineage(
+        df.groupingSets([[c] for c in columns], *columns).agg(F.count(F.lit(1)).alias("n"), *flags)
+    )
+    total = counts.where(F.col("rolled_up_0") == 0).select(F.sum("n")).scalar()
     # Ranks over the k rows already kept; a window over k rows needs no partitioning.
     rank_order = Window.orderBy(F.col("n").desc(), F.col("key_value").asc_nulls_first())
     parts = []
-    for name in columns:
-        counts = df.groupBy(F.col(name).alias("key_value")).agg(F.count(F.lit(1)).alias("n"))
-        best = counts.orderBy(F.col("n").desc(), F.col("key_value").asc_nulls_first()).limit(k)
+    for i, name in enumerate(columns):
+        mine = counts.where(F.col(f"rolled_up_{i}") == 0).select(F.col(name).alias("key_value"), "n")
+        best = mine.orderBy(F.col("n").desc(), F.col("key_value").asc_nulls_first()).limit(k)
         ranked = best.select(
             F.lit(name).alias("column_name"),
             F.row_number().over(rank_order).cast("int").alias("rank"),
@@ -50,4 +57,3 @@ def hot_keys(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
