@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from lessonlens.functions.calendar import utc_month
 from lessonlens.functions.completion import completion_points, completion_ratio
-from lessonlens.operators.joins import has_at_most, DEFAULT_MAX_BROADCAST_ROWS
+from lessonlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, has_at_most
 from lessonlens.sources import tables
-from lessonlens.sources.text import write_lines, write_table, read_table_dir
+from lessonlens.sources.text import read_table_dir, write_lines, write_table
 from lessonlens.sources.workspace import fresh_dir
 
+
 def ranking_order() -> tuple[Column, ...]:
     """Score descending, then course_id, then title."""
     return (F.col("score").desc(), F.col("course_id").asc(), F.col("title").asc())
