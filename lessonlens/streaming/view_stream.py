@@ -10,9 +10,9 @@ from lessonlens.functions.calendar import utc_date, utc_hour
 from lessonlens.plans import progress
 from lessonlens.plans.engagement import titles_side, ranking_order
 from lessonlens.sources import tables
-from lessonlens.sources.ingest import append_new, partition_values
+from lessonlens.sources.ingest import append_new, in_partitions, partition_values
 from lessonlens.sources.workspace import fresh_dir
-from lessonlens.streaming.common import commit_once, read_or_none, run_available, stream_table
+from lessonlens.streaming.common import commit_once, latest_per_key, read_or_none, run_available, stream_table
 
 VIEW_KEYS = ["user_id", "chapter_id", "viewed_at"]
 LATENESS = "10 days"
@@ -57,38 +57,65 @@ HOUR_VIEWERS = T.StructType(
 )
 
 
+HOURLY = T.StructType(
+    [
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("n_views", T.LongType()),
+        T.StructField("n_viewers", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def hourly_views_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Fold one micro-batch into the hourly tables.
+    """Fold one micro-batch into the hourly tables and rewrite the results of the hours it touched.
 
     * ``views``: per-batch record counts per hour, committed once per batch;
     * ``viewers``: distinct (hour, user) pairs, appended only when new and
-      partitioned by day so the check reads only the days in the batch.
+      partitioned by day so the check reads only the days in the batch;
+    * ``hourly``: the output table; each batch appends the new totals of the
+      hours it touched (late records included), committed once under its batch
+      id, and the newest row of an hour is its current result.
     """
+    spark = batch.sparkSession
     dated = batch.where(F.col("viewed_at").isNotNull()).select(
         utc_hour(F.col("viewed_at")).alias("hour_start"), "user_id"
     )
     counts = dated.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n"))
     commit_once(counts, f"{state_dir}/views", batch_id)
     viewers = dated.distinct().withColumn("day", utc_date(F.col("hour_start")))
+    days = partition_values(viewers, "day")
     append_new(
         viewers,
         f"{state_dir}/viewers",
         HOUR_VIEWERS,
         ("day", "hour_start", "user_id"),
         partition_by=("day",),
-        only_partitions=partition_values(viewers, "day"),
+        only_partitions=days,
     )
+    touched = counts.select("hour_start")
+    all_views = read_or_none(spark, f"{state_dir}/views", HOUR_VIEWS)
+    all_viewers = read_or_none(spark, f"{state_dir}/viewers", HOUR_VIEWERS)
+    if all_views is None or all_viewers is None:
+        return
+    if days is not None:
+        all_viewers = in_partitions(all_viewers, "day", days)
+    totals = _hour_totals(all_views.join(touched, "hour_start", "left_semi"), all_viewers.join(touched, "hour_start", "left_semi"))
+    commit_once(totals, f"{state_dir}/hourly", batch_id)
+
+
+def _hour_totals(views: DataFrame, viewers: DataFrame) -> DataFrame:
+    n_views = views.groupBy("hour_start").agg(F.sum("n").cast("long").alias("n_views"))
+    n_viewers = viewers.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n_viewers"))
+    return n_views.join(n_viewers, "hour_start")
 
 
 def hourly_views(spark: SparkSession, state_dir: str) -> DataFrame:
-    """(hour_start, n_views, n_viewers) from the hourly tables."""
-    views = read_or_none(spark, f"{state_dir}/views", HOUR_VIEWS)
-    viewers = read_or_none(spark, f"{state_dir}/viewers", HOUR_VIEWERS)
-    if views is None or viewers is None:
+    """(hour_start, n_views, n_viewers): the newest result of every hour in the output table."""
+    results = read_or_none(spark, f"{state_dir}/hourly", HOURLY)
+    if results is None:
         return spark.createDataFrame([], "hour_start timestamp, n_views long, n_viewers long")
-    n_views = views.groupBy("hour_start").agg(F.sum("n").cast("long").alias("n_views"))
-    n_viewers = viewers.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n_viewers"))
-    return n_views.join(n_viewers, "hour_start")
+    return latest_per_key(results, ("hour_start",))
 
 
 def hourly_views_stream(stream: DataFrame, state_dir: str, checkpoint_dir: str) -> None:
