@@ -14,7 +14,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -43,7 +43,20 @@ def duck_rows(con, sql, columns):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    def part(x):
+        if isinstance(x, float):
+            x = round(x, 6)
+        return (x is None, str(type(x)), x if x is not None else 0)
+
+    return tuple(part(x) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, con, sql, ordered=False):
@@ -55,4 +68,4 @@ def assert_same(df, con, sql, ordered=False):
         want = sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _same(g, w), f"{g} != {w}"
