@@ -24,14 +24,3 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if its size is proven small, else ``df`` unchanged."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension when it is proven small."""
-    return facts.join(small_side(dimension, max_rows), on, how)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lessonlens.functions.calendar import utc_month
 from lessonlens.functions.completion import completion_points, completion_ratio
-from lessonlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, has_at_most
+from lessonlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, has_at_most, small_side
 from lessonlens.sources import tables
 from lessonlens.sources.text import read_table_dir, write_lines, write_table
 from lessonlens.sources.workspace import fresh_dir
@@ -68,7 +68,7 @@ def as_catalog(chapters) -> Catalog:
 
 def titles_side(titles: DataFrame) -> DataFrame:
     titles = titles.select("course_id", "title")
-    return F.broadcast(titles) if has_at_most(titles, DEFAULT_MAX_BROADCAST_ROWS) else titles
+    return small_side(titles)
 
 
 # --------------------------------------------------------------------------- building blocks
@@ -197,9 +197,7 @@ def views_of_unknown_chapters(views: DataFrame, chapters: DataFrame) -> DataFram
     A broadcast anti join against the catalog's chapter ids runs on the map side;
     only the surviving (rare) rows are shuffled for the counts.
     """
-    known = chapters.select("chapter_id").distinct()
-    if has_at_most(known, DEFAULT_MAX_BROADCAST_ROWS):
-        known = F.broadcast(known)
+    known = small_side(chapters.select("chapter_id").distinct())
     unknown = views.where(F.col("chapter_id").isNotNull()).join(known, "chapter_id", "left_anti")
     return unknown.groupBy("chapter_id").agg(
         F.count(F.lit(1)).alias("n_views"), F.count_distinct("user_id").alias("n_users")
@@ -224,9 +222,7 @@ def chapter_reach(views: DataFrame, chapters: DataFrame) -> DataFrame:
     Viewer counts come from distinct (user, chapter) pairs joined to the distinct
     catalog pairs; both counts are exact distinct counts done by aggregation.
     """
-    catalog = chapters.select("chapter_id", "course_id").distinct()
-    if has_at_most(catalog, DEFAULT_MAX_BROADCAST_ROWS):
-        catalog = F.broadcast(catalog)
+    catalog = small_side(chapters.select("chapter_id", "course_id").distinct())
     pairs = _viewed_pairs(views)
     seen = pairs.join(catalog, "chapter_id", "inner")
     per_chapter = seen.groupBy("course_id", "chapter_id").agg(F.count(F.lit(1)).alias("n_viewers"))

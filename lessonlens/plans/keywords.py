@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lessonlens.functions.text import fold_ascii_case, is_visible, strip_non_letters, strip_trailing_cr, tokenize
-from lessonlens.operators.joins import has_at_most, DEFAULT_MAX_BROADCAST_ROWS
+from lessonlens.operators.joins import small_side
 from lessonlens.operators.sketches import frequent_items
 from lessonlens.operators.topk import salted_top_k_per_group, top_k
 from lessonlens.sources import tables
@@ -31,7 +31,7 @@ def word_order():
 def boring_word_set(boring_words: DataFrame) -> DataFrame:
     """The list as a set of exact strings (not trimmed, not case-folded), broadcast when proven small."""
     words = boring_words.select("word").distinct()
-    return F.broadcast(words) if has_at_most(words, DEFAULT_MAX_BROADCAST_ROWS) else words
+    return small_side(words)
 
 
 def subtitle_tokens(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

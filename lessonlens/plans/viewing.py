@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.functions.calendar import utc_date
-from lessonlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, has_at_most
+from lessonlens.operators.joins import small_side
 from lessonlens.operators.profile import hot_keys
 from lessonlens.operators.sketches import approx_distinct
 from lessonlens.sources import tables
@@ -32,7 +32,7 @@ def distinct_records(views: DataFrame) -> DataFrame:
 def catalog_pairs(chapters: DataFrame) -> DataFrame:
     """Distinct (chapter_id, course_id) pairs, broadcast when proven small."""
     pairs = chapters.select("chapter_id", "course_id").distinct()
-    return F.broadcast(pairs) if has_at_most(pairs, DEFAULT_MAX_BROADCAST_ROWS) else pairs
+    return small_side(pairs)
 
 
 def user_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:

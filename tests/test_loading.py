@@ -90,3 +90,14 @@ def test_csv_export_reads_every_field_as_text(spark):
     assert [tuple(r) for r in df.orderBy("result_id").collect()] == [
         ("1", "Modern Art", " 2009", "absent"), ("2", "Physics", "2009.0", "70")
     ]
+
+
+def test_log_jobs_quarantine_malformed_lines(spark, odd):
+    from lessonlens.plans import logs
+
+    quarantine = fresh("log-quarantine")
+    parsed = logs.parse_log_lines_job(spark, odd, quarantine_dir=quarantine)
+    rejected = logs.read_quarantine(spark, quarantine)
+    lines = tables.log_lines(spark, odd)
+    assert parsed.count() + rejected.count() == lines.count()
+    assert rejected.join(parsed, "line_id").count() == 0
