@@ -3,10 +3,12 @@
     python -m lessonlens list
     python -m lessonlens run course_ranking /data/learning /data/out/ranking
     python -m lessonlens stream course_ranking_stream /data/learning /shared/work/ranking
+    python -m lessonlens compact /shared/work/ranking/state/progress
 
 ``run`` writes the job's result as Parquet to the output folder (which must not
 exist yet).  ``stream`` processes what has arrived and stops; run it again with
-the same work folder to continue from its checkpoint.
+the same work folder to continue from its checkpoint.  ``compact`` folds a
+progress table's append-only log into a snapshot.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from lessonlens.jobs import BATCH_JOBS, STREAM_JOBS
+from lessonlens.plans import progress
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -31,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("job", choices=sorted(STREAM_JOBS))
     stream.add_argument("tables_dir")
     stream.add_argument("work_dir")
+    compact = sub.add_parser("compact", help="fold a progress table's log into a new snapshot")
+    compact.add_argument("table_dir")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -40,8 +45,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"stream  {name}")
         return 0
 
-    spark = SparkSession.builder.appName(f"lessonlens-{args.job}").getOrCreate()
-    if args.command == "run":
+    spark = SparkSession.builder.appName(f"lessonlens-{args.command}").getOrCreate()
+    if args.command == "compact":
+        progress.compact(spark, args.table_dir)
+    elif args.command == "run":
         BATCH_JOBS[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output_dir)
     else:
         STREAM_JOBS[args.job](spark, args.tables_dir, args.work_dir)

@@ -17,10 +17,16 @@ every (user, course) the batch touches from ``seen``, and appends only rows that
 differ from the current ones.  A chapter seen in two batches therefore counts
 once, a crash between the two appends is repaired by re-applying the batch, and
 re-applying a batch changes nothing.  Nothing is rewritten or deleted.
+
+``compact`` folds everything merged so far into a snapshot; merges, score
+syncing and reads then start from the newest snapshot and read only the log
+versions after it, so the cost of a merge does not grow with the table's age.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,6 +62,8 @@ LOG = T.StructType(
 
 VERSIONS = T.StructType([T.StructField("version", T.LongType())])
 
+SNAPSHOT = T.StructType([f for f in LOG.fields if f.name != "version"])
+
 
 def _bucket(user_id):
     return F.pmod(F.xxhash64(user_id), F.lit(USER_BUCKETS)).cast("int")
@@ -73,9 +81,36 @@ def _current(log: DataFrame) -> DataFrame:
     return log.withColumn("pick", F.row_number().over(latest)).where("pick = 1").drop("pick", "version")
 
 
+BASES = T.StructType([T.StructField("version", T.LongType()), T.StructField("path", T.StringType())])
+
+
+def _base(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """The newest committed snapshot: (version it covers, its folder), or None."""
+    bases = _read(spark, f"{table_dir}/bases", BASES)
+    row = bases.orderBy(F.col("version").desc()).first() if bases is not None else None
+    return (row.version, row.path) if row else None
+
+
+def _log_view(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The log as the newest snapshot (its rows carry the snapshot's version) plus every later version.
+
+    The log is partitioned by version, so versions already folded into the
+    snapshot are pruned from the scan.
+    """
+    log = _read(spark, f"{table_dir}/log", LOG)
+    base = _base(spark, table_dir)
+    if base is None:
+        return log
+    version, path = base
+    snapshot = spark.read.schema(SNAPSHOT).parquet(f"{path}/progress").select(
+        *PROGRESS_COLUMNS, F.lit(version).cast("long").alias("version"), "user_bucket"
+    )
+    return snapshot if log is None else snapshot.unionByName(log.where(F.col("version") > version))
+
+
 def read_progress(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current progress table: one row per (user_id, course_id)."""
-    log = _read(spark, f"{table_dir}/log", LOG)
+    log = _log_view(spark, table_dir)
     if log is None:
         return spark.createDataFrame([], LOG).select(*PROGRESS_COLUMNS)
     return _current(log).select(*PROGRESS_COLUMNS)
@@ -115,7 +150,7 @@ def merge_views(views: DataFrame, chapters: DataFrame, table_dir: str) -> None:
     ).withColumn("user_bucket", _bucket(F.col("user_id")))
 
     log_dir = f"{table_dir}/log"
-    log = _read(spark, log_dir, LOG)
+    log = _log_view(spark, table_dir)
     version = _next_version(spark, table_dir)
     changed = recomputed
     if log is not None:
@@ -157,8 +192,10 @@ def sync_scores(spark: SparkSession, table_dir: str) -> None:
     merged = _versions_in(spark, f"{table_dir}/versions", VERSIONS)
     scores_dir = f"{table_dir}/scores"
     done = _versions_in(spark, f"{table_dir}/synced", VERSIONS) | _versions_in(spark, scores_dir, SCORE_DELTAS)
-    pending = sorted(merged - done)
-    log = _read(spark, f"{table_dir}/log", LOG)
+    base = _base(spark, table_dir)
+    folded = base[0] if base else 0
+    pending = sorted(v for v in merged - done if v > folded)
+    log = _log_view(spark, table_dir)
     if not pending or log is None:
         return
     rewritten = in_partitions(log, "version", pending)
@@ -179,8 +216,44 @@ def sync_scores(spark: SparkSession, table_dir: str) -> None:
 
 
 def read_course_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current summed points per course, from the synced score changes."""
+    """Current summed points per course: the snapshot's scores plus every later synced change."""
     synced = _read(spark, f"{table_dir}/scores", SCORE_DELTAS)
-    if synced is None:
-        return spark.createDataFrame([], "course_id long, score long")
-    return synced.groupBy("course_id").agg(F.sum("delta").cast("long").alias("score"))
+    base = _base(spark, table_dir)
+    parts = []
+    if base is not None:
+        version, path = base
+        parts.append(spark.read.schema(COURSE_SCORES).parquet(f"{path}/scores").withColumnRenamed("score", "delta"))
+        if synced is not None:
+            synced = synced.where(F.col("version") > version)
+    if synced is not None:
+        parts.append(synced.select("course_id", "delta"))
+    if not parts:
+        return spark.createDataFrame([], COURSE_SCORES)
+    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return changes.groupBy("course_id").agg(F.sum("delta").cast("long").alias("score"))
+
+
+COURSE_SCORES = T.StructType([T.StructField("course_id", T.LongType()), T.StructField("score", T.LongType())])
+
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Fold the log and the score changes into a new snapshot; later reads start from it.
+
+    Scores are synced first, then the current progress rows and course scores
+    are written to a fresh folder, and only then is the snapshot committed by
+    appending its version and folder to ``bases``.  An interrupted compaction
+    leaves an uncommitted folder that no reader looks at.  Nothing is deleted;
+    old log versions are simply no longer read.
+    """
+    sync_scores(spark, table_dir)
+    merged = _versions_in(spark, f"{table_dir}/versions", VERSIONS)
+    base = _base(spark, table_dir)
+    if not merged or (base is not None and base[0] >= max(merged)):
+        return
+    version = max(merged)
+    path = f"{table_dir}/snapshots/{uuid.uuid4().hex}"
+    log = _log_view(spark, table_dir)
+    current = _current(log.where(F.col("version") <= version)).select(*SNAPSHOT.fieldNames())
+    current.hint("rebalance", "user_bucket").write.partitionBy("user_bucket").parquet(f"{path}/progress")
+    read_course_scores(spark, table_dir).write.parquet(f"{path}/scores")
+    spark.createDataFrame([(version, path)], BASES).write.mode("append").parquet(f"{table_dir}/bases")

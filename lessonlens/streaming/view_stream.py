@@ -146,18 +146,27 @@ RANKING = T.StructType(
 
 
 def course_ranking_batch(
-    batch: DataFrame, batch_id: int, chapters: DataFrame, titles: DataFrame, state_dir: str
+    batch: DataFrame,
+    batch_id: int,
+    chapters: DataFrame,
+    titles: DataFrame,
+    state_dir: str,
+    compact_every: int | None = None,
 ) -> None:
     """Merge one micro-batch into the progress state, update course scores and rewrite the ranking.
 
     Points of a (user, course) are replaced, not added: the progress state
     recomputes them from every distinct chapter the user has seen, and course
     scores move by the difference.  The ranking snapshot of the batch is
-    committed once under its batch id.
+    committed once under its batch id.  Every ``compact_every`` batches the
+    progress state is folded into a snapshot, so later batches read only
+    what changed since.
     """
     progress_dir = f"{state_dir}/progress"
     progress.merge_views(batch, chapters, progress_dir)
     progress.sync_scores(batch.sparkSession, progress_dir)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        progress.compact(batch.sparkSession, progress_dir)
     scores = progress.read_course_scores(batch.sparkSession, progress_dir)
     ranking = scores.join(titles_side(titles), "course_id").select("course_id", "title", "score")
     commit_once(ranking, f"{state_dir}/ranking", batch_id)
@@ -173,11 +182,16 @@ def current_ranking(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def course_ranking_stream(
-    stream: DataFrame, chapters: DataFrame, titles: DataFrame, state_dir: str, checkpoint_dir: str
+    stream: DataFrame,
+    chapters: DataFrame,
+    titles: DataFrame,
+    state_dir: str,
+    checkpoint_dir: str,
+    compact_every: int | None = 100,
 ) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        course_ranking_batch(batch, batch_id, chapters, titles, state_dir)
+        course_ranking_batch(batch, batch_id, chapters, titles, state_dir, compact_every)
         batch.unpersist()
 
     run_available(stream.select("user_id", "chapter_id"), checkpoint_dir, handle)

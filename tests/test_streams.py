@@ -124,7 +124,9 @@ def test_course_ranking_stream(spark):
     titles = spark.createDataFrame(TITLES, tables.COURSE_TITLES)
     work = run_in_arrivals(
         spark, rows, tables.CHAPTER_VIEWS,
-        lambda s, w: view_stream.course_ranking_stream(s, chapters, titles, f"{w}/state", f"{w}/checkpoint"),
+        lambda s, w: view_stream.course_ranking_stream(
+            s, chapters, titles, f"{w}/state", f"{w}/checkpoint", compact_every=2
+        ),
     )
     got = [tuple(r) for r in view_stream.current_ranking(spark, f"{work}/state").collect()]
     views = spark.createDataFrame(rows, tables.CHAPTER_VIEWS)
