@@ -10,12 +10,13 @@ the map-side partial counts keep that from reaching one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lessonlens.functions import logs as L
-from lessonlens.functions.calendar import utc_date
+from lessonlens.functions.calendar import utc_date, utc_minute
+from lessonlens.operators.joins import small_side
 from lessonlens.operators.lineage import cut_lineage
 from lessonlens.operators.profile import partition_profile
 from lessonlens.sources import tables
@@ -81,6 +82,69 @@ def log_levels_per_day(lines: DataFrame) -> DataFrame:
     return parsed.groupBy("level", "day").agg(F.count(F.lit(1)).alias("n"))
 
 
+def log_anomaly_scores(lines: DataFrame) -> DataFrame:
+    """Score every minute of the log for unusual volume or mix of levels.
+
+    What is normal is learned from the log itself:
+
+    * volume: the minute's line count against the median count of all minutes
+      between the first and the last timed line (empty minutes included), as a
+      robust z-score (count - median) / (1.4826 * MAD);
+    * mix: the minute's level counts against the log's overall level shares, as
+      a chi-square statistic sum((observed - expected)^2 / expected), standardised
+      to (chi2 - df) / sqrt(2 df) with df = levels - 1.
+
+    score = sqrt(volume_z^2 + max(mix_z, 0)^2).  Levels are compared upper-cased
+    and trimmed; only well-formed lines with a valid time take part.  The minute
+    grid is a distributed range, the per-minute counts are materialised once in
+    the checkpoint folder, the baselines are scalar subqueries over them, and the
+    level shares are one row per level.
+    """
+    spark = lines.sparkSession
+    value = F.col("value")
+    timed = lines.where(L.is_well_formed(value)).select(
+        F.upper(F.trim(L.level(value))).alias("level"), utc_minute(L.line_time(value)).alias("minute")
+    ).where(F.col("minute").isNotNull())
+    per_level = timed.groupBy("minute", "level").agg(F.count(F.lit(1)).alias("n"))
+    shares = small_side(
+        per_level.groupBy("level").agg(F.sum("n").alias("level_total")).withColumn(
+            "share", F.col("level_total") / F.sum("level_total").over(Window.partitionBy())
+        )
+    )
+    per_minute = cut_lineage(
+        per_level.join(shares, "level").groupBy("minute").agg(
+            F.sum("n").alias("n_lines"),
+            F.sum(F.col("n") * F.col("n") / F.col("share")).alias("weighted_squares"),
+        )
+    )
+
+    span = per_minute.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
+    if span is None or span.lo is None:
+        return spark.createDataFrame([], "minute timestamp, n_lines long, volume_z double, mix_z double, score double")
+    n_minutes = int((span.hi - span.lo).total_seconds() // 60) + 1
+    grid = spark.range(n_minutes).select(
+        (F.lit(span.lo) + F.make_dt_interval(mins=F.col("id").cast("int"))).alias("minute")
+    )
+    counts = cut_lineage(
+        grid.join(per_minute, "minute", "left").select(
+            "minute",
+            F.coalesce(F.col("n_lines"), F.lit(0)).cast("long").alias("n_lines"),
+            F.coalesce(F.col("weighted_squares"), F.lit(0.0)).alias("weighted_squares"),
+        )
+    )
+    median = counts.select(F.percentile_approx("n_lines", 0.5, 10_000)).scalar()
+    mad = counts.select(F.percentile_approx(F.abs(F.col("n_lines") - median), 0.5, 10_000)).scalar()
+    df = shares.select((F.count(F.lit(1)) - 1).cast("double")).scalar()
+    spread = F.greatest(F.lit(1.4826) * mad, F.lit(1.0))
+    volume_z = (F.col("n_lines") - median) / spread
+    # sum((o - e)^2 / e) with e = n * share equals sum(o^2 / share) / n - n.
+    chi2 = F.col("weighted_squares") / F.col("n_lines") - F.col("n_lines")
+    mix_z = F.when((F.col("n_lines") > 0) & (df > 0), (chi2 - df) / F.sqrt(F.lit(2.0) * df)).otherwise(0.0)
+    scored = counts.select("minute", "n_lines", volume_z.alias("volume_z"), mix_z.alias("mix_z"))
+    score = F.sqrt(F.col("volume_z") ** 2 + F.greatest(F.col("mix_z"), F.lit(0.0)) ** 2)
+    return scored.withColumn("score", score)
+
+
 def partition_skew_report(lines: DataFrame, n_partitions: int | None = None) -> DataFrame:
     """Rows per partition after reading, after parsing and after grouping the lines by level.
 
@@ -170,6 +234,10 @@ def cached_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def log_anomaly_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_anomaly_scores(_lines(spark, tables_dir))
+
+
 def partition_skew_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_skew_report(_lines(spark, tables_dir))
 

@@ -197,3 +197,28 @@ def test_salted_top_k_equals_plain_window(spark):
     salted = salted_top_k_per_group(df, ("g",), order, 5, salt=F.col("id"), buckets=7).collect()
     assert sorted(map(tuple, plain)) == sorted(map(tuple, salted))
     assert len(plain) == 15
+
+
+def test_log_anomaly_scores_find_a_burst_a_gap_and_an_odd_mix(spark):
+    # Made-up log: two hours at ten INFO lines and one ERROR line a minute, with a burst,
+    # a silent minute and a minute of only errors.
+    base = dt.datetime(2025, 5, 5, 8, 0)
+    values = []
+    for m in range(120):
+        t = (base + dt.timedelta(minutes=m)).strftime("%Y-%m-%d %H:%M:%S")
+        if m == 30:
+            continue
+        if m == 50:
+            values += [f"ERROR: {t},000 [w] x - failed"] * 11
+            continue
+        n_info = 80 if m == 90 else 10
+        values += [f"INFO: {t},000 [w] x - ok"] * n_info + [f"ERROR: {t},000 [w] x - failed"]
+    scores = logs.log_anomaly_scores(log_df(spark, values))
+    rows = {r.minute.replace(tzinfo=None): r for r in scores.collect()}
+    assert len(rows) == 120
+    top = sorted(rows.values(), key=lambda r: -r.score)[:3]
+    assert {r.minute.replace(tzinfo=None) for r in top} == {base + dt.timedelta(minutes=m) for m in (30, 50, 90)}
+    assert rows[base + dt.timedelta(minutes=30)].n_lines == 0
+    assert rows[base + dt.timedelta(minutes=30)].volume_z < 0
+    assert rows[base + dt.timedelta(minutes=90)].volume_z > 0
+    assert rows[base + dt.timedelta(minutes=50)].mix_z > 0
