@@ -6,7 +6,7 @@ job takes (spark, tables_dir, work_dir) and processes what has arrived.
 
 from __future__ import annotations
 
-from lessonlens.plans import catalog, coview, engagement, exams, keywords, logs, viewing
+from lessonlens.plans import catalog, coview, engagement, exams, keywords, logs, models, viewing
 from lessonlens.sources import ingest
 from lessonlens.streaming import keyword_stream, log_stream, view_stream
 
