@@ -50,6 +50,7 @@ BATCH_JOBS = {
     "course_keyword_tfidf": keywords.course_keyword_tfidf_job,
     "derive_boring_words": keywords.derive_boring_words_job,
     "approx_top_keywords": keywords.approx_top_keywords_job,
+    "subtitle_cue_timing": keywords.subtitle_cue_timing_job,
     "strip_non_letters": keywords.stripped_lines_job,
     "lowercase_text": keywords.lowercased_lines_job,
     "drop_blank_lines": keywords.non_blank_lines_job,
@@ -68,6 +69,7 @@ BATCH_JOBS = {
     "top_exam_scores": exams.top_exam_scores_job,
     "approx_exam_score_quantiles": exams.approx_exam_score_quantiles_job,
     "duplicate_exam_records": exams.duplicate_exam_records_job,
+    "exam_center_pass_rates": exams.exam_center_pass_rates_job,
     "ingest_exam_results": ingest.ingest_exam_results_job,
     "filter_sql_predicate": exams.filter_sql_predicate_job,
     "filter_column_predicate": exams.filter_column_predicate_job,

@@ -184,6 +184,21 @@ def approx_exam_score_quantiles(exams: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
+PASS_MARK = 50
+
+
+def exam_center_pass_rates(exams: DataFrame, pass_mark: int = PASS_MARK) -> DataFrame:
+    """Per (exam_center_id, year_int): counted scores, scores at or above the pass mark, and their share.
+
+    Only records whose year and score both count take part; a missing centre is a group of its own.
+    """
+    counted = scored(exams)
+    return counted.groupBy("exam_center_id", "year_int").agg(
+        F.count(F.lit(1)).alias("n_scores"),
+        F.count(F.when(F.col("score_int") >= pass_mark, True)).alias("n_pass"),
+    ).withColumn("pass_rate", F.col("n_pass") / F.col("n_scores"))
+
+
 def duplicate_exam_records(exams: DataFrame) -> DataFrame:
     """Groups of records equal in every field but result_id (null equals null): (first_result_id, n)."""
     fields = [c for c in EXPORT_COLUMNS if c != "result_id"]
@@ -264,6 +279,10 @@ def approx_exam_score_quantiles_job(spark: SparkSession, tables_dir: str) -> Dat
     return approx_exam_score_quantiles(_exams(spark, tables_dir))
 
 
+def exam_center_pass_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exam_center_pass_rates(_exams(spark, tables_dir))
+
+
 def duplicate_exam_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_exam_records(_exams(spark, tables_dir))
 
@@ -317,3 +336,10 @@ DUPLICATE_EXAM_RECORDS_SQL = """
 SELECT min(result_id) AS first_result_id, count(*) AS n FROM exam_results
 GROUP BY student_id, exam_center_id, subject, year, quarter, score, grade HAVING count(*) >= 2
 """
+
+EXAM_CENTER_PASS_RATES_SQL = f"""
+SELECT exam_center_id, year_int, count(*) AS n_scores, count(*) FILTER (WHERE score_int >= 50) AS n_pass,
+       CAST(count(*) FILTER (WHERE score_int >= 50) AS DOUBLE) / count(*) AS pass_rate
+FROM ({_SCORED_SQL}) WHERE year_int IS NOT NULL AND score_int IS NOT NULL
+GROUP BY 1, 2
+"""

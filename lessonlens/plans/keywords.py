@@ -132,6 +132,30 @@ def approx_top_keywords(lines: DataFrame, boring_words: DataFrame, k: int = 10,
     )
 
 
+# A subtitle time line: start and end of a cue, hours:minutes:seconds,milliseconds.
+CUE_TIME = r"^(\d{2}):(\d{2}):(\d{2}),(\d{3}) --> (\d{2}):(\d{2}):(\d{2}),(\d{3})\r?$"
+
+
+def _cue_millis(first_group: int):
+    parts = [F.regexp_extract("value", CUE_TIME, first_group + i).cast("long") for i in range(4)]
+    return ((parts[0] * 60 + parts[1]) * 60 + parts[2]) * 1000 + parts[3]
+
+
+def subtitle_cue_timing(lines: DataFrame) -> DataFrame:
+    """Per subtitle file: cues (time lines), their summed and longest duration in milliseconds,
+    and where the first cue starts and the last cue ends."""
+    cues = lines.where(F.col("value").rlike(CUE_TIME)).select(
+        "file_id", "course_id", _cue_millis(1).alias("start_ms"), _cue_millis(5).alias("end_ms")
+    )
+    return cues.groupBy("file_id", "course_id").agg(
+        F.count(F.lit(1)).alias("n_cues"),
+        F.sum(F.col("end_ms") - F.col("start_ms")).cast("long").alias("total_ms"),
+        F.max(F.col("end_ms") - F.col("start_ms")).alias("longest_ms"),
+        F.min("start_ms").alias("first_start_ms"),
+        F.max("end_ms").alias("last_end_ms"),
+    )
+
+
 # --------------------------------------------------------------------------- jobs over a tables folder
 
 
@@ -203,6 +227,10 @@ def match_boring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_boring(subtitle_tokens(_lines(spark, tables_dir)), _boring(spark, tables_dir))
 
 
+def subtitle_cue_timing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subtitle_cue_timing(_lines(spark, tables_dir))
+
+
 WORD_TABLE = T.StructType([T.StructField("word", T.StringType())])
 
 
@@ -280,3 +308,18 @@ DERIVE_BORING_WORDS_SQL = f"""
 SELECT word FROM (SELECT DISTINCT course_id, word FROM ({SUBTITLE_TOKENS_SQL}))
 GROUP BY word HAVING count(*) = (SELECT count(DISTINCT course_id) FROM subtitle_lines)
 """
+
+_CUE_SQL = r"^(\d{2}):(\d{2}):(\d{2}),(\d{3}) --> (\d{2}):(\d{2}):(\d{2}),(\d{3})\r?$"
+
+SUBTITLE_CUE_TIMING_SQL = f"""
+WITH cues AS (
+  SELECT file_id, course_id,
+    ((CAST(regexp_extract(value, '{_CUE_SQL}', 1) AS BIGINT) * 60 + CAST(regexp_extract(value, '{_CUE_SQL}', 2) AS BIGINT)) * 60
+      + CAST(regexp_extract(value, '{_CUE_SQL}', 3) AS BIGINT)) * 1000 + CAST(regexp_extract(value, '{_CUE_SQL}', 4) AS BIGINT) AS start_ms,
+    ((CAST(regexp_extract(value, '{_CUE_SQL}', 5) AS BIGINT) * 60 + CAST(regexp_extract(value, '{_CUE_SQL}', 6) AS BIGINT)) * 60
+      + CAST(regexp_extract(value, '{_CUE_SQL}', 7) AS BIGINT)) * 1000 + CAST(regexp_extract(value, '{_CUE_SQL}', 8) AS BIGINT) AS end_ms
+  FROM subtitle_lines WHERE regexp_matches(value, '{_CUE_SQL}'))
+SELECT file_id, course_id, count(*) AS n_cues, CAST(sum(end_ms - start_ms) AS BIGINT) AS total_ms,
+       max(end_ms - start_ms) AS longest_ms, min(start_ms) AS first_start_ms, max(end_ms) AS last_end_ms
+FROM cues GROUP BY 1, 2
+"""
