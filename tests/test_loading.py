@@ -61,7 +61,7 @@ def test_progress_merge_equals_one_batch(spark, odd):
 
 def test_text_readers_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="text-")
-    # Title lines: a trailing space, a comma inside a title, a surplus field.
+    # Made-up title lines: a trailing space, a comma inside a title, a surplus field.
     titles = spark.createDataFrame([("1,Tail ",), ("3,A, B",), ("4,Four,extra",)], "value string")
     write_lines(titles, f"{folder}/titles")
     schema = tables.COURSE_TITLES
@@ -84,6 +84,7 @@ def test_csv_export_reads_every_field_as_text(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = f"{folder}/students.csv"
     with open(path, "w") as f:
+        # A made-up two-record export with a padded year and an absent score.
         f.write("result_id,subject,year,score\n1,Modern Art, 2009,absent\n2,Physics,2009.0,70\n")
     df = read_csv_with_header(spark, path)
     assert [f.dataType.typeName() for f in df.schema.fields] == ["string"] * 4

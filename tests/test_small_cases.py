@@ -78,6 +78,7 @@ def lines_df(spark, values):
 
 
 def test_token_rules(spark):
+    # Made-up subtitle lines with punctuation, digits, tabs and carriage returns.
     lines = lines_df(spark, ["Don't café x-ray 42", "a\tb  c ", "", "\t", "123 !", "00:00:03,005 --> 00:00:08,987",
                              "end\r", "two\r\r"])
     got = [r.word for r in keywords.clean_subtitle_tokens(lines).orderBy("line_id", "word").collect()]
@@ -112,6 +113,7 @@ def log_df(spark, values):
 
 
 def test_log_parsing(spark):
+    # Made-up log lines, several deliberately malformed.
     lines = log_df(spark, ["WARN: 2024-01-01 10:15:00", "WARN::x", "WARN", "WARN:", "", "\t... 7 more",
                            "Caused by: java.lang.X: boom", " INFO: 2024-01-01 10:00:00", "warn: z"])
     parsed = [tuple(r) for r in logs.parse_log_lines(lines).orderBy("line_id").collect()]
@@ -135,6 +137,7 @@ def test_log_dates_sorted_and_sized(spark):
 
 
 def test_log_time_and_day(spark):
+    # Made-up log lines, one with an impossible date.
     lines = log_df(spark, ["ERROR: 2025-02-03 23:59:59,001 [m] x", "ERROR: 2025-02-30 10:00:00 bad date",
                            "\tat a.B(File.java:12)"])
     got = {(r.level, r.day, r.n) for r in logs.log_levels_per_day(lines).collect()}
@@ -147,6 +150,7 @@ def exams_df(spark, rows):
 
 
 def test_year_rules(spark):
+    # Made-up exam records with deliberately dirty years and subjects.
     df = exams_df(spark, [("Modern Art", y, "50") for y in ["2006", "2007", "2007", "999", "abc", None, " 2009",
                                                              "2009.0", "+2010", "99999999999", "\t2011\n"]]
                   + [("modern art", "2020", "1"), ("Modern Art ", "2020", "1")])
@@ -172,6 +176,7 @@ def test_first_row_with_bad_year_fails(spark):
 
 
 def test_scores_and_top_scores(spark):
+    # Made-up exam records with deliberately unusable scores.
     df = exams_df(spark, [("P", "2001", s) for s in ["absent", "", "-1", None, "100", "7", "70", "70", "101"]])
     best = [(r.rank, r.result_id, r.score_int) for r in exams.top_exam_scores(df).orderBy("rank").collect()]
     assert best == [(1, 5, 100), (2, 7, 70), (3, 8, 70)]
