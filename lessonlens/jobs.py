@@ -23,6 +23,7 @@ BATCH_JOBS = {
     "course_completion_bands": engagement.course_completion_bands_job,
     "chapter_reach": engagement.chapter_reach_job,
     "catalog_quality_report": catalog.catalog_quality_report_job,
+    "views_quality_report": catalog.views_quality_report_job,
     "join_views_chapters": engagement.join_views_chapters_job,
     "chapters_watched": engagement.chapters_watched_job,
     "join_chapter_totals": engagement.join_chapter_totals_job,
@@ -70,6 +71,7 @@ BATCH_JOBS = {
     "approx_exam_score_quantiles": exams.approx_exam_score_quantiles_job,
     "duplicate_exam_records": exams.duplicate_exam_records_job,
     "exam_center_pass_rates": exams.exam_center_pass_rates_job,
+    "exam_quality_report": exams.exam_quality_report_job,
     "ingest_exam_results": ingest.ingest_exam_results_job,
     "filter_sql_predicate": exams.filter_sql_predicate_job,
     "filter_column_predicate": exams.filter_column_predicate_job,

@@ -57,3 +57,11 @@ def hot_keys(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def issue_rows(counts: DataFrame, issues: Sequence[tuple[str, str]], total: str = "records") -> DataFrame:
+    """Unpivot one row of named counts into (issue, n, share) rows; share is of the ``total`` column."""
+    rows = F.explode(
+        F.array(*[F.struct(F.lit(issue).alias("issue"), F.col(col).cast("long").alias("n")) for issue, col in issues])
+    )
+    return counts.select(rows.alias("f"), total).select("f.issue", "f.n", (F.col("f.n") / F.col(total)).alias("share"))

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lessonlens.operators.joins import small_side
+from lessonlens.operators.profile import issue_rows
 from lessonlens.sources import tables
 
 def null_id():
@@ -61,6 +63,53 @@ def catalog_quality_report(chapters: DataFrame, titles: DataFrame) -> DataFrame:
     return out
 
 
+def views_quality_report(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Defects of the view records: (issue, n, share of all records).
+
+    * ``null_chapter_id``, ``null_viewed_at``: records missing the field;
+    * ``redelivered_copy``: records beyond the first of identical copies;
+    * ``rewatch``: distinct records of a (user, chapter) beyond its first time;
+    * ``unknown_chapter``: records naming a chapter missing from the catalog.
+
+    Partial aggregates over the records, a broadcast join to the catalog's ids
+    and two distinct counts as scalar subqueries; the counts come back as a
+    single row and are unpivoted.
+    """
+    known = small_side(chapters.select("chapter_id").distinct().withColumn("known", F.lit(True)))
+    records = views.select("user_id", "chapter_id", "viewed_at")
+    flagged = records.join(known, "chapter_id", "left")
+    totals = flagged.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("chapter_id").isNull(), True)).alias("null_chapter"),
+        F.count(F.when(F.col("viewed_at").isNull(), True)).alias("null_time"),
+        F.count(F.when(F.col("chapter_id").isNotNull() & F.col("known").isNull(), True)).alias("unknown"),
+    )
+    distinct_records = records.distinct().select(F.count(F.lit(1))).scalar()
+    pairs = records.select("user_id", "chapter_id").distinct().select(F.count(F.lit(1))).scalar()
+    counts = totals.select(
+        "records",
+        "null_chapter",
+        "null_time",
+        "unknown",
+        (F.col("records") - distinct_records).alias("copies"),
+        (distinct_records - pairs).alias("rewatches"),
+    )
+    return issue_rows(
+        counts,
+        [
+            ("null_chapter_id", "null_chapter"),
+            ("null_viewed_at", "null_time"),
+            ("redelivered_copy", "copies"),
+            ("rewatch", "rewatches"),
+            ("unknown_chapter", "unknown"),
+        ],
+    )
+
+
+def views_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views_quality_report(tables.chapter_views(spark, tables_dir), tables.chapters(spark, tables_dir))
+
+
 def catalog_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_quality_report(tables.chapters(spark, tables_dir), tables.course_titles(spark, tables_dir))
 
@@ -84,3 +133,19 @@ UNION ALL
 SELECT 'repeated_title_row', course_id, NULL, count(*) FROM course_titles
 GROUP BY course_id, title HAVING count(*) > 1
 """
+
+VIEWS_QUALITY_REPORT_SQL = """
+WITH t AS (
+  SELECT count(*) AS records,
+         count(*) FILTER (WHERE chapter_id IS NULL) AS null_chapter,
+         count(*) FILTER (WHERE viewed_at IS NULL) AS null_time,
+         count(*) FILTER (WHERE chapter_id IS NOT NULL AND chapter_id NOT IN (SELECT chapter_id FROM chapters)) AS unknown,
+         (SELECT count(*) FROM (SELECT DISTINCT user_id, chapter_id, viewed_at FROM chapter_views)) AS distinct_records,
+         (SELECT count(*) FROM (SELECT DISTINCT user_id, chapter_id FROM chapter_views)) AS pairs
+  FROM chapter_views)
+SELECT 'null_chapter_id' AS issue, null_chapter AS n, CAST(null_chapter AS DOUBLE) / records AS share FROM t
+UNION ALL SELECT 'null_viewed_at', null_time, CAST(null_time AS DOUBLE) / records FROM t
+UNION ALL SELECT 'redelivered_copy', records - distinct_records, CAST(records - distinct_records AS DOUBLE) / records FROM t
+UNION ALL SELECT 'rewatch', distinct_records - pairs, CAST(distinct_records - pairs AS DOUBLE) / records FROM t
+UNION ALL SELECT 'unknown_chapter', unknown, CAST(unknown AS DOUBLE) / records FROM t
+"""

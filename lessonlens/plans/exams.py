@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.functions.numbers import percentage, whole_number, whole_number_sql
+from lessonlens.operators.profile import issue_rows
 from lessonlens.operators.sketches import approx_quantiles
 from lessonlens.operators.topk import first_rows, salted_top_k_per_group
 from lessonlens.sources import tables
@@ -208,6 +209,38 @@ def duplicate_exam_records(exams: DataFrame) -> DataFrame:
     return groups.where(F.col("n") >= 2).select("first_result_id", "n")
 
 
+def exam_quality_report(exams: DataFrame) -> DataFrame:
+    """Defects of the exam export: (issue, n, share of all records).
+
+    * ``year_not_a_number``: the year is no whole number (null, empty, 'n/a', '2009.0');
+    * ``score_not_counted``: the score is no whole number from 0 to 100 ('absent', '-1', empty, null);
+    * ``grade_missing``: no letter grade;
+    * ``subject_spacing``: the subject has surrounding or doubled spaces;
+    * ``subject_lower_case``: the subject is written all in lower case;
+    * ``duplicate_record``: records beyond the first of a group equal in every field but result_id.
+    """
+    subject = F.col("subject")
+    totals = exams.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(whole_number(F.col("year")).isNull(), True)).alias("bad_year"),
+        F.count(F.when(percentage(F.col("score")).isNull(), True)).alias("bad_score"),
+        F.count(F.when(F.col("grade").isNull(), True)).alias("no_grade"),
+        F.count(F.when(subject != F.trim(F.regexp_replace(subject, " +", " ")), True)).alias("spacing"),
+        F.count(F.when((subject == F.lower(subject)) & (subject != F.upper(subject)), True)).alias("lower"),
+    )
+    groups = duplicate_exam_records(exams).select(F.sum(F.col("n") - 1)).scalar()
+    counts = totals.withColumn("copies", F.coalesce(groups, F.lit(0)))
+    issues = [
+        ("year_not_a_number", "bad_year"),
+        ("score_not_counted", "bad_score"),
+        ("grade_missing", "no_grade"),
+        ("subject_spacing", "spacing"),
+        ("subject_lower_case", "lower"),
+        ("duplicate_record", "copies"),
+    ]
+    return issue_rows(counts, issues)
+
+
 # --------------------------------------------------------------------------- jobs over a tables folder
 
 
@@ -283,6 +316,10 @@ def exam_center_pass_rates_job(spark: SparkSession, tables_dir: str) -> DataFram
     return exam_center_pass_rates(_exams(spark, tables_dir))
 
 
+def exam_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exam_quality_report(_exams(spark, tables_dir))
+
+
 def duplicate_exam_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_exam_records(_exams(spark, tables_dir))
 
@@ -343,3 +380,21 @@ SELECT exam_center_id, year_int, count(*) AS n_scores, count(*) FILTER (WHERE sc
 FROM ({_SCORED_SQL}) WHERE year_int IS NOT NULL AND score_int IS NOT NULL
 GROUP BY 1, 2
 """
+
+EXAM_QUALITY_REPORT_SQL = f"""
+WITH t AS (
+  SELECT count(*) AS records,
+         count(*) FILTER (WHERE {YEAR_INT_SQL} IS NULL) AS bad_year,
+         count(*) FILTER (WHERE ({SCORE_INT_SQL}) IS NULL) AS bad_score,
+         count(*) FILTER (WHERE grade IS NULL) AS no_grade,
+         count(*) FILTER (WHERE subject <> trim(regexp_replace(subject, ' +', ' ', 'g'))) AS spacing,
+         count(*) FILTER (WHERE subject = lower(subject) AND subject <> upper(subject)) AS lower_case,
+         (SELECT coalesce(sum(n - 1), 0) FROM ({DUPLICATE_EXAM_RECORDS_SQL})) AS copies
+  FROM exam_results)
+SELECT 'year_not_a_number' AS issue, bad_year AS n, CAST(bad_year AS DOUBLE) / records AS share FROM t
+UNION ALL SELECT 'score_not_counted', bad_score, CAST(bad_score AS DOUBLE) / records FROM t
+UNION ALL SELECT 'grade_missing', no_grade, CAST(no_grade AS DOUBLE) / records FROM t
+UNION ALL SELECT 'subject_spacing', spacing, CAST(spacing AS DOUBLE) / records FROM t
+UNION ALL SELECT 'subject_lower_case', lower_case, CAST(lower_case AS DOUBLE) / records FROM t
+UNION ALL SELECT 'duplicate_record', copies, CAST(copies AS DOUBLE) / records FROM t
+"""

@@ -299,9 +299,9 @@ per_course AS (SELECT course_id, sum(n) AS course_tokens FROM counts GROUP BY 1)
 doc_freq AS (SELECT word, count(*) AS df FROM counts GROUP BY 1),
 n_courses AS (SELECT count(*) AS c FROM per_course)
 SELECT k.course_id, k.word, k.n,
-       (CAST(k.n AS DOUBLE) / p.course_tokens) * ln(CAST(c.c AS DOUBLE) / d.df) AS tfidf
+       (CAST(k.n AS DOUBLE) / p.course_tokens) * ln(CAST((SELECT c FROM n_courses) AS DOUBLE) / d.df) AS tfidf
 FROM counts k JOIN per_course p ON k.course_id = p.course_id
-JOIN doc_freq d ON k.word = d.word CROSS JOIN n_courses c
+JOIN doc_freq d ON k.word = d.word
 """
 
 DERIVE_BORING_WORDS_SQL = f"""

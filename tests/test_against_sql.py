@@ -47,6 +47,8 @@ CASES = [
     (X.top_exam_scores_job, X.TOP_EXAM_SCORES_SQL, False),
     (X.duplicate_exam_records_job, X.DUPLICATE_EXAM_RECORDS_SQL, False),
     (X.exam_center_pass_rates_job, X.EXAM_CENTER_PASS_RATES_SQL, False),
+    (X.exam_quality_report_job, X.EXAM_QUALITY_REPORT_SQL, False),
+    (C.views_quality_report_job, C.VIEWS_QUALITY_REPORT_SQL, False),
     (K.subtitle_cue_timing_job, K.SUBTITLE_CUE_TIMING_SQL, False),
     (G.parse_log_lines_job, G.PARSE_LOG_LINES_SQL, False),
     (G.log_malformed_lines_job, G.LOG_MALFORMED_LINES_SQL, False),
