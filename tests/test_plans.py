@@ -67,3 +67,16 @@ def test_distinct_counts_are_partially_aggregated(spark, sf001):
     for df in (viewing.daily_views_job(spark, sf001), viewing.course_viewer_counts_job(spark, sf001)):
         text = formatted(df)
         assert "partial_count" in text or "partial_sum" in text
+
+
+def test_ranking_never_shuffles_raw_views_by_user_alone(spark, sf001):
+    """The first shuffle of the views is keyed by (user_id, chapter_id) after a map-side distinct,
+    so neither a heavy viewer nor a hot chapter lands in one task with its raw rows."""
+    text = formatted(engagement.course_ranking(*engagement.ranking_inputs(spark, sf001)))
+    keys = [
+        [k.split("#")[0].strip() for k in line.split("hashpartitioning(")[1].split(")")[0].split(",")[:-1]]
+        for line in text.splitlines()
+        if "Arguments: hashpartitioning(" in line
+    ]
+    assert ["user_id", "chapter_id"] in keys
+    assert ["user_id"] not in keys
