@@ -100,7 +100,7 @@ def log_errors_per_minute_job(spark: SparkSession, tables_dir: str, work_dir: st
 
 
 LOG_ERRORS_PER_MINUTE_SQL = f"""
-SELECT date_trunc('minute', {LINE_TIME_SQL}) AS minute, count(*) AS n
+SELECT date_trunc('minute', {LINE_TIME_SQL}) AT TIME ZONE 'UTC' AS minute, count(*) AS n
 FROM log_lines
 WHERE strpos(regexp_replace(value, ':+$', ''), ':') > 0
   AND split_part(value, ':', 1) IN ('ERROR', 'FATAL')

@@ -214,6 +214,7 @@ def course_ranking_stream_job(spark: SparkSession, tables_dir: str, work_dir: st
 DEDUPE_VIEWS_SQL = "SELECT DISTINCT user_id, chapter_id, viewed_at FROM chapter_views"
 
 HOURLY_VIEWS_SQL = """
-SELECT date_trunc('hour', viewed_at) AS hour_start, count(*) AS n_views, count(DISTINCT user_id) AS n_viewers
+SELECT date_trunc('hour', viewed_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start,
+       count(*) AS n_views, count(DISTINCT user_id) AS n_viewers
 FROM chapter_views WHERE viewed_at IS NOT NULL GROUP BY 1
 """
