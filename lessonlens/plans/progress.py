@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from lessonlens.plans.engagement import Catalog, points_from_pairs
 from lessonlens.sources.ingest import append_new, in_partitions, partition_values
 
-USER_BUCKETS = 64
+USER_BUCKETS = 16
 
 SEEN = T.StructType(
     [
