@@ -110,3 +110,13 @@ def subtitle_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_lines")
+
+
+def register_views(spark: SparkSession, tables_dir: str, names=tuple(SCHEMAS)) -> list[str]:
+    """Name the platform's tables as temporary views, for analysts who query them in SQL.
+
+    Each view reads its table with the fixed schema; returns the view names.
+    """
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return list(names)

@@ -17,3 +17,12 @@ def test_run_writes_the_result(spark, sf001):
     out = f"{tempfile.mkdtemp(prefix='cli-')}/ranking"
     assert main(["run", "top_keywords", sf001, out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_tables_can_be_queried_in_sql(spark, sf001):
+    from lessonlens.sources.tables import register_views
+
+    names = register_views(spark, sf001)
+    assert "chapter_views" in names
+    n = spark.sql("SELECT count(*) AS n FROM exam_results WHERE subject = 'Modern Art'").first().n
+    assert n == spark.read.parquet(f"{sf001}/exam_results.parquet").where("subject = 'Modern Art'").count()
