@@ -175,9 +175,21 @@ SCORE_DELTAS = T.StructType(
 )
 
 
-def _versions_in(spark: SparkSession, path: str, schema: T.StructType) -> set[int]:
-    df = _read(spark, path, schema)
-    return set() if df is None else {r.version for r in df.select("version").distinct().collect()}
+def _pending_versions(spark: SparkSession, table_dir: str, folded: int) -> list[int]:
+    """Merged versions after ``folded`` whose score changes are not yet synced.
+
+    Computed with anti joins on the small version tables; only the pending
+    versions (normally the last merge) come back to the driver.
+    """
+    merged = _read(spark, f"{table_dir}/versions", VERSIONS)
+    if merged is None:
+        return []
+    pending = merged.select("version").distinct().where(F.col("version") > folded)
+    for path, schema in ((f"{table_dir}/synced", VERSIONS), (f"{table_dir}/scores", SCORE_DELTAS)):
+        done = _read(spark, path, schema)
+        if done is not None:
+            pending = pending.join(done.select("version").distinct(), "version", "left_anti")
+    return sorted(r.version for r in pending.collect())
 
 
 def sync_scores(spark: SparkSession, table_dir: str) -> None:
@@ -189,12 +201,9 @@ def sync_scores(spark: SparkSession, table_dir: str) -> None:
     once: versions found in ``scores`` or in ``synced`` are skipped, so the step
     is idempotent and also repairs a crash anywhere in a merge.
     """
-    merged = _versions_in(spark, f"{table_dir}/versions", VERSIONS)
     scores_dir = f"{table_dir}/scores"
-    done = _versions_in(spark, f"{table_dir}/synced", VERSIONS) | _versions_in(spark, scores_dir, SCORE_DELTAS)
     base = _base(spark, table_dir)
-    folded = base[0] if base else 0
-    pending = sorted(v for v in merged - done if v > folded)
+    pending = _pending_versions(spark, table_dir, base[0] if base else 0)
     log = _log_view(spark, table_dir)
     if not pending or log is None:
         return
@@ -246,11 +255,12 @@ def compact(spark: SparkSession, table_dir: str) -> None:
     old log versions are simply no longer read.
     """
     sync_scores(spark, table_dir)
-    merged = _versions_in(spark, f"{table_dir}/versions", VERSIONS)
+    versions = _read(spark, f"{table_dir}/versions", VERSIONS)
+    latest = versions.agg(F.max("version")).first()[0] if versions is not None else None
     base = _base(spark, table_dir)
-    if not merged or (base is not None and base[0] >= max(merged)):
+    if latest is None or (base is not None and base[0] >= latest):
         return
-    version = max(merged)
+    version = latest
     path = f"{table_dir}/snapshots/{uuid.uuid4().hex}"
     log = _log_view(spark, table_dir)
     current = _current(log.where(F.col("version") <= version)).select(*SNAPSHOT.fieldNames())
