@@ -44,16 +44,15 @@ def commit_once(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     """Append ``df`` tagged with ``batch_id`` unless that batch is already in the table.
 
     A micro-batch replayed after a failure therefore writes nothing twice; each
-    append itself is all-or-nothing under Spark's file commit protocol.
+    append itself is all-or-nothing under Spark's file commit protocol.  The
+    table is partitioned by batch id, so the check reads one folder however long
+    the stream has run.
     """
     tagged = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
     existing = read_or_none(df.sparkSession, path, tagged.schema)
     if existing is not None and existing.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return
-    writer = tagged.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    tagged.write.mode("append").partitionBy(*partition_by, "batch_id").parquet(path)
 
 
 def latest_per_key(log: DataFrame, keys: tuple[str, ...], order: str = "batch_id") -> DataFrame:
