@@ -5,10 +5,10 @@ records the target table does not hold yet (an anti join against the table),
 so a rerun, or a restart after a failed run, adds no record twice.  Spark's
 file commit protocol makes each append all-or-nothing.
 
-The views table is partitioned by the UTC day of ``viewed_at``.  Incremental
-callers that know which partitions a batch can touch (a micro-batch, say) pass
-them as ``only_partitions``, so the anti join reads just those folders of the
-table instead of all of it.
+The views table is partitioned by the UTC day of ``viewed_at``.  A load first
+finds the days it holds (at most ``partition_values``' limit, else the whole
+table is checked), so the anti join reads just those folders of the table; a
+daily load of new views touches a handful of day folders, not the history.
 """
 
 from __future__ import annotations
@@ -95,7 +95,10 @@ def ingest_chapter_views(raw: DataFrame, table_dir: str, quarantine_dir: str) ->
     valid = dated.where(F.col("chapter_id").isNotNull()).distinct()
     rejected = dated.where(F.col("chapter_id").isNull()).distinct()
     keys = ("view_day", *VIEW_COLUMNS)
-    append_new(valid, table_dir, VIEWS_TABLE, keys, partition_by=("view_day",))
+    # The days present in the load (one column, a partial aggregate) limit the check
+    # against the existing table to those day folders.
+    days = partition_values(dated.where(F.col("chapter_id").isNotNull()), "view_day")
+    append_new(valid, table_dir, VIEWS_TABLE, keys, partition_by=("view_day",), only_partitions=days)
     append_new(rejected, quarantine_dir, VIEWS_TABLE, keys)
 
 

@@ -22,6 +22,8 @@ def fresh(name):
 def test_ingest_chapter_views_is_idempotent(spark, odd):
     raw = tables.chapter_views(spark, odd)
     table, quarantine = fresh("views"), fresh("quarantine")
+    cut = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+    ingest.ingest_chapter_views(raw.where(F.col("viewed_at") < F.lit(cut)), table, quarantine)
     ingest.ingest_chapter_views(raw, table, quarantine)
     ingest.ingest_chapter_views(raw, table, quarantine)
     got = ingest.read_views_table(spark, table)
