@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lessonlens.functions.calendar import utc_month
 from lessonlens.functions.completion import completion_points, completion_ratio
@@ -171,8 +172,6 @@ def monthly_course_ranking(views: DataFrame, chapters, titles: DataFrame) -> Dat
     all-time ranking; only the final per-month ranking uses a window, over at
     most (months x titled courses) rows.
     """
-    from pyspark.sql import Window
-
     catalog = as_catalog(chapters)
     dated = views.where(F.col("viewed_at").isNotNull())
     pairs = _viewed_pairs(dated, {"month": utc_month(F.col("viewed_at"))})
@@ -278,19 +277,16 @@ def course_ranking_job(spark: SparkSession, tables_dir: str, output_dir: str | N
     views, chapters, titles = ranking_inputs(spark, tables_dir)
     out = output_dir or fresh_dir(spark, "course_ranking")
     write_table(course_ranking(views, chapters, titles), out)
-    return read_table_dir(spark, out, course_ranking_schema()).orderBy(*ranking_order())
-
+    return read_table_dir(spark, out, RANKING_TABLE).orderBy(*ranking_order())
 
-def course_ranking_schema():
-    from pyspark.sql import types as T
 
-    return T.StructType(
-        [
-            T.StructField("course_id", T.LongType()),
-            T.StructField("title", T.StringType()),
-            T.StructField("score", T.LongType()),
-        ]
-    )
+RANKING_TABLE = T.StructType(
+    [
+        T.StructField("course_id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("score", T.LongType()),
+    ]
+)
 
 
 WINDOW_START = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
