@@ -121,8 +121,10 @@ def viewing_sessions(
     in_slice = Window.partitionBy("user_id", "slice").orderBy("viewed_at")
     local_start = F.when(micros - F.unix_micros(F.lag("viewed_at").over(in_slice)) > gap_micros, 1).otherwise(0)
     flagged = records.withColumn("local_start", local_start)
+    # A range frame counts every record with the same time together, so records at
+    # one instant share a session whatever order the sort left them in.
     flagged = flagged.withColumn(
-        "local_no", F.sum("local_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+        "local_no", F.sum("local_start").over(in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
     slices = flagged.groupBy("user_id", "slice").agg(
@@ -324,12 +326,15 @@ GROUP BY 1, 2 HAVING count(DISTINCT viewed_at) >= 2
 
 VIEWING_SESSIONS_SQL = """
 WITH r AS (SELECT DISTINCT user_id, chapter_id, viewed_at FROM chapter_views WHERE viewed_at IS NOT NULL),
-g AS (SELECT *, lag(viewed_at) OVER (PARTITION BY user_id ORDER BY viewed_at) AS prev FROM r),
-s AS (SELECT *, sum(CASE WHEN prev IS NULL OR viewed_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-                OVER (PARTITION BY user_id ORDER BY viewed_at ROWS UNBOUNDED PRECEDING) AS session_no FROM g)
-SELECT user_id, min(viewed_at) AS session_start, max(viewed_at) AS session_end,
-       count(*) AS n_views, count(DISTINCT chapter_id) AS n_chapters
-FROM s GROUP BY user_id, session_no
+t AS (SELECT DISTINCT user_id, viewed_at FROM r),
+g AS (SELECT *, lag(viewed_at) OVER (PARTITION BY user_id ORDER BY viewed_at) AS prev FROM t),
+s AS (SELECT user_id, viewed_at,
+             sum(CASE WHEN prev IS NULL OR viewed_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+               OVER (PARTITION BY user_id ORDER BY viewed_at ROWS UNBOUNDED PRECEDING) AS session_no FROM g)
+SELECT r.user_id, min(r.viewed_at) AS session_start, max(r.viewed_at) AS session_end,
+       count(*) AS n_views, count(DISTINCT r.chapter_id) AS n_chapters
+FROM r JOIN s ON r.user_id = s.user_id AND r.viewed_at = s.viewed_at
+GROUP BY r.user_id, s.session_no
 """
 
 COURSE_COVIEW_PAIRS_SQL = """

@@ -227,3 +227,14 @@ def test_log_anomaly_scores_find_a_burst_a_gap_and_an_odd_mix(spark):
     assert rows[base + dt.timedelta(minutes=30)].volume_z < 0
     assert rows[base + dt.timedelta(minutes=90)].volume_z > 0
     assert rows[base + dt.timedelta(minutes=50)].mix_z > 0
+
+
+def test_records_at_one_instant_share_a_session(spark):
+    from lessonlens.plans import viewing
+
+    t = dt.datetime(2025, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
+    early = t - dt.timedelta(hours=2)
+    rows = [(1, 1, early), (1, 2, early + dt.timedelta(minutes=30))] + [(1, c, t) for c in range(10, 30)]
+    views = spark.createDataFrame(rows, tables.CHAPTER_VIEWS).repartition(7)
+    sessions = sorted((r.n_views, r.n_chapters) for r in viewing.viewing_sessions(views).collect())
+    assert sessions == [(2, 2), (20, 20)]
