@@ -223,3 +223,21 @@ def test_commit_once_skips_a_replayed_batch(spark):
 @pytest.mark.parametrize("job", [view_stream.dedupe_views_stream_job, log_stream.log_level_summary_stream_job])
 def test_stream_jobs_over_a_tables_folder(spark, sf001, job):
     assert job(spark, sf001).count() > 0
+
+
+STREAM_CASES = [
+    (view_stream.dedupe_views_stream_job, view_stream.DEDUPE_VIEWS_SQL, False),
+    (view_stream.hourly_views_stream_job, view_stream.HOURLY_VIEWS_SQL, False),
+    (view_stream.course_ranking_stream_job, engagement.COURSE_RANKING_SQL, True),
+    (keyword_stream.keyword_counts_stream_job, keyword_stream.KEYWORD_COUNTS_SQL, False),
+    (log_stream.log_level_summary_stream_job, logs.LOG_LEVEL_SUMMARY_SQL, False),
+    (log_stream.log_errors_per_minute_job, log_stream.LOG_ERRORS_PER_MINUTE_SQL, False),
+]
+
+
+@pytest.mark.parametrize("job,sql,ordered", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_jobs_match_sql_on_dirty_tables(spark, odd, job, sql, ordered):
+    from tests.compare import assert_same
+    from tests.conftest import duck
+
+    assert_same(job(spark, odd), duck(odd), sql, ordered=ordered)
