@@ -106,16 +106,19 @@ def read_views_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(VIEWS_TABLE).parquet(table_dir).select(*VIEW_COLUMNS)
 
 
+EXAM_COLUMNS = ("result_id", "student_id", "exam_center_id", "subject", "year_int", "quarter", "score", "grade")
+
+# Stored with the partition column last, as Spark lays out a partitioned table.
 EXAMS_TABLE = T.StructType(
     [
         T.StructField("result_id", T.LongType()),
         T.StructField("student_id", T.StringType()),
         T.StructField("exam_center_id", T.StringType()),
         T.StructField("subject", T.StringType()),
-        T.StructField("year_int", T.IntegerType()),
         T.StructField("quarter", T.StringType()),
         T.StructField("score", T.StringType()),
         T.StructField("grade", T.StringType()),
+        T.StructField("year_int", T.IntegerType()),
     ]
 )
 
@@ -129,7 +132,10 @@ def ingest_exam_results(export: DataFrame, table_dir: str, quarantine_dir: str)
     parsed = export.withColumn("year_int", whole_number(F.col("year")))
     valid = parsed.where(F.col("year_int").isNotNull()).select(*EXAMS_TABLE.fieldNames())
     rejected = parsed.where(F.col("year_int").isNull()).select("result_id", "year")
-    append_new(valid, table_dir, EXAMS_TABLE, ("result_id",))
+    # The table is partitioned by year; a record keeps its year from one export to the
+    # next, so the check against existing records reads only the years in this load.
+    years = partition_values(valid, "year_int")
+    append_new(valid, table_dir, EXAMS_TABLE, ("year_int", "result_id"), ("year_int",), years)
     append_new(rejected, quarantine_dir, EXAM_QUARANTINE, ("result_id",))
 
 
@@ -153,7 +159,11 @@ def ingest_exam_results_job(
     table_dir = table_dir or fresh_dir(spark, "exam_table")
     quarantine_dir = quarantine_dir or fresh_dir(spark, "exam_quarantine")
     ingest_exam_results(tables.exam_results(spark, tables_dir), table_dir, quarantine_dir)
-    return spark.read.schema(EXAMS_TABLE).parquet(table_dir)
+    return read_exams_table(spark, table_dir)
+
+
+def read_exams_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(EXAMS_TABLE).parquet(table_dir).select(*EXAM_COLUMNS)
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)

@@ -38,7 +38,7 @@ def test_ingest_exam_results_is_idempotent(spark, odd):
     table, quarantine = fresh("exams"), fresh("quarantine")
     ingest.ingest_exam_results(export, table, quarantine)
     ingest.ingest_exam_results(export, table, quarantine)
-    got = spark.read.schema(ingest.EXAMS_TABLE).parquet(table)
+    got = ingest.read_exams_table(spark, table)
     assert_same(got, duck(odd), ingest.INGEST_EXAM_RESULTS_SQL)
     rejected = spark.read.parquet(quarantine)
     assert rejected.count() + got.count() == export.count()
