@@ -80,3 +80,16 @@ def test_ranking_never_shuffles_raw_views_by_user_alone(spark, sf001):
     ]
     assert ["user_id", "chapter_id"] in keys
     assert ["user_id"] not in keys
+
+
+def test_sessions_order_records_per_viewer_and_hour(spark, sf001):
+    """The ordered pass over raw records is partitioned by (user, hour slice), never by user alone."""
+    text = formatted(viewing.viewing_sessions_job(spark, sf001))
+    specs = [line.split("windowspecdefinition(")[1] for line in text.splitlines() if "lag(viewed_at" in line]
+    assert specs and all(spec.startswith("user_id") and "slice" in spec.split("ASC")[0] for spec in specs)
+
+
+def test_per_course_keywords_rank_in_two_salted_steps(spark, sf001):
+    text = formatted(keywords.top_keywords_per_course_job(spark, sf001))
+    assert text.count("row_number()") >= 2
+    assert "salt_bucket" in text
