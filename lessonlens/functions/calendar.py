@@ -11,6 +11,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
@@ -24,8 +25,10 @@ def truncate(ts: Column, micros: int) -> Column:
 
 
 def utc_hour(ts: Column) -> Column:
+    """The timestamp truncated to its UTC hour."""
     return truncate(ts, MICROS_PER_HOUR)
 
 
 def utc_minute(ts: Column) -> Column:
+    """The timestamp truncated to its minute."""
     return truncate(ts, MICROS_PER_MINUTE)

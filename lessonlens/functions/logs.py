@@ -22,10 +22,12 @@ def without_trailing_colons(value: Column) -> Column:
 
 
 def is_well_formed(value: Column) -> Column:
+    """True when the line still has a colon after its trailing colons are removed."""
     return F.instr(without_trailing_colons(value), ":") > 0
 
 
 def level(value: Column) -> Column:
+    """The text before the first colon, exactly as written."""
     return F.substring_index(value, ":", 1)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def sort_descending(df: DataFrame, measure: str, tiebreak: Sequence[str | Column] = ()) -> DataFrame:
+    """A total order by ``measure`` descending, ties broken by ``tiebreak``."""
     return df.orderBy(F.col(measure).desc(), *tiebreak)
 
 

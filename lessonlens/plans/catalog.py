@@ -36,6 +36,7 @@ def _finding(df: DataFrame, issue: str, course_id, chapter_id, n) -> DataFrame:
 
 
 def catalog_quality_report(chapters: DataFrame, titles: DataFrame) -> DataFrame:
+    """The catalog's findings as (issue, course_id, chapter_id, n) rows; see the module docstring."""
     ch = chapters.select("chapter_id", "course_id")
     ti = titles.select("course_id", "title")
     chapter_courses = ch.select("course_id").distinct()

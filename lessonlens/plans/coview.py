@@ -17,6 +17,7 @@ MIN_SHARED = 2
 
 
 def viewed_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """The graph's nodes: every course with at least one viewer."""
     return user_courses(views, chapters).select(F.col("course_id").alias("node")).distinct()
 
 

@@ -64,10 +64,12 @@ class Catalog:
 
 
 def as_catalog(chapters) -> Catalog:
+    """Accept a chapters DataFrame or an already checked ``Catalog``."""
     return chapters if isinstance(chapters, Catalog) else Catalog(chapters)
 
 
 def titles_side(titles: DataFrame) -> DataFrame:
+    """(course_id, title), broadcast when proven small."""
     titles = titles.select("course_id", "title")
     return small_side(titles)
 
@@ -247,6 +249,7 @@ def chapter_reach(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
 
 def ranking_inputs(spark: SparkSession, tables_dir: str):
+    """The view records, chapter catalog and course titles of a tables folder."""
     return (
         tables.chapter_views(spark, tables_dir),
         tables.chapters(spark, tables_dir),

@@ -101,6 +101,7 @@ def exam_years_by_subject(exams: DataFrame, min_year: int = MIN_YEAR) -> DataFra
 
 
 def exam_row_count(exams: DataFrame) -> DataFrame:
+    """One row: the number of records, repeats counted; 0 for an empty export."""
     return exams.agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -137,6 +138,8 @@ def scored(exams: DataFrame) -> DataFrame:
 
 
 def exam_subject_year_stats(exams: DataFrame) -> DataFrame:
+    """Per (subject, year_int) of records whose year and score count: records,
+    distinct students, mean, least and greatest score."""
     return (
         scored(exams)
         .groupBy("subject", "year_int")

@@ -50,10 +50,12 @@ def match_boring(tokens: DataFrame, boring_words: DataFrame) -> DataFrame:
 
 
 def count_words(tokens: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Occurrences per word (and per the ``keys`` columns): a partial/final hash aggregate."""
     return tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def clean_subtitle_tokens(lines: DataFrame) -> DataFrame:
+    """(line_id, word): every cleaned token of the subtitle lines, boring words included."""
     return subtitle_tokens(lines)
 
 

@@ -37,6 +37,7 @@ def malformed_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def level_counts(parsed: DataFrame) -> DataFrame:
+    """Lines per level: (level, n)."""
     return parsed.groupBy("level").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -175,6 +176,7 @@ QUARANTINE = T.StructType([T.StructField("line_id", T.LongType()), T.StructField
 
 
 def quarantine_malformed(lines: DataFrame, output_dir: str) -> None:
+    """Write the malformed lines (line_id, value) to a new quarantine table at ``output_dir``."""
     write_table(malformed_log_lines(lines), output_dir)
 
 
@@ -243,6 +245,7 @@ def partition_skew_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Read a quarantine table written by ``quarantine_malformed``."""
     return read_table_dir(spark, path, QUARANTINE)
 
 

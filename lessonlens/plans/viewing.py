@@ -26,6 +26,7 @@ SESSION_SLICE_MICROS = 60 * 60 * 1_000_000
 
 
 def distinct_records(views: DataFrame) -> DataFrame:
+    """One row per distinct (user_id, chapter_id, viewed_at): redelivered copies collapse."""
     return views.select("user_id", "chapter_id", "viewed_at").distinct()
 
 

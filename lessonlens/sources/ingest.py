@@ -103,6 +103,7 @@ def ingest_chapter_views(raw: DataFrame, table_dir: str, quarantine_dir: str) ->
 
 
 def read_views_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean views table: (user_id, chapter_id, viewed_at)."""
     return spark.read.schema(VIEWS_TABLE).parquet(table_dir).select(*VIEW_COLUMNS)
 
 
@@ -163,6 +164,7 @@ def ingest_exam_results_job(
 
 
 def read_exams_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean exam table, columns in export order with year_int in place of year."""
     return spark.read.schema(EXAMS_TABLE).parquet(table_dir).select(*EXAM_COLUMNS)
 
 

@@ -34,6 +34,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
 
 
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path`` with ``schema``, or None when nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:

@@ -24,11 +24,13 @@ COUNTS = T.StructType(
 
 
 def keyword_counts(stream: DataFrame, boring_words: DataFrame) -> DataFrame:
+    """Running counts of non-boring words of a stream of subtitle lines."""
     tokens = remove_boring(subtitle_tokens(stream, keep=()), boring_words)
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def keyword_counts_stream(stream: DataFrame, boring_words: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+    """Run the word counts over what has arrived; updated counts go to ``output_dir``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         commit_once(batch, output_dir, batch_id)
 
@@ -36,6 +38,7 @@ def keyword_counts_stream(stream: DataFrame, boring_words: DataFrame, output_dir
 
 
 def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """(word, n): the newest count of every word."""
     log = read_or_none(spark, output_dir, COUNTS)
     if log is None:
         return spark.createDataFrame([], "word string, n long")

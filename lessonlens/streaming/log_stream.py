@@ -40,10 +40,12 @@ def level_summary(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def read_stream_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The malformed lines quarantined by the streaming summary, with their batch ids."""
     return read_or_none(spark, f"{state_dir}/quarantine", MALFORMED)
 
 
 def log_level_summary_stream(stream: DataFrame, state_dir: str, checkpoint_dir: str) -> None:
+    """Run the per-level summary over what has arrived; state goes to ``state_dir``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         log_level_batch(batch, batch_id, state_dir)
@@ -80,6 +82,7 @@ def errors_per_minute(stream: DataFrame, levels=ERROR_LEVELS) -> DataFrame:
 
 
 def log_errors_per_minute_stream(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+    """Run the error counts over what has arrived; updated minutes go to ``output_dir``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         commit_once(batch, output_dir, batch_id)
 
@@ -87,6 +90,7 @@ def log_errors_per_minute_stream(stream: DataFrame, output_dir: str, checkpoint_
 
 
 def current_minutes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """(minute, n): the newest count of every minute."""
     log = read_or_none(spark, output_dir, MINUTE_COUNTS)
     if log is None:
         return spark.createDataFrame([], "minute timestamp, n long")

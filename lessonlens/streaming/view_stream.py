@@ -119,6 +119,7 @@ def hourly_views(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def hourly_views_stream(stream: DataFrame, state_dir: str, checkpoint_dir: str) -> None:
+    """Run the hourly counts over what has arrived; tables go to ``state_dir``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         hourly_views_batch(batch, batch_id, state_dir)
@@ -189,6 +190,7 @@ def course_ranking_stream(
     checkpoint_dir: str,
     compact_every: int | None = 100,
 ) -> None:
+    """Run the live ranking over what has arrived; progress state and ranking snapshots go to ``state_dir``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         course_ranking_batch(batch, batch_id, chapters, titles, state_dir, compact_every)
