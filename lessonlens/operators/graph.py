@@ -78,9 +78,15 @@ def pagerank(
     shares = edges.join(out_weight, "src").select(
         "src", "dst", (F.col("weight") / F.col("out_weight")).alias("share")
     )
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).join(has_out, "node", "left").select(
-        "node", "rank", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out")
+    # Start from the weighted degrees: on a symmetric graph they are close to the fixed
+    # point, so far fewer rounds are needed than from a uniform start.  The start sums to 1.
+    total_weight = out_weight.select(F.sum("out_weight")).scalar()
+    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"), "out_weight")
+    start = F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("out_weight") / total_weight, F.lit(0.0))
+    ranks = nodes.join(has_out, "node", "left").select(
+        "node",
+        F.when(total_weight.isNull(), F.lit(1.0 / n)).otherwise(start).alias("rank"),
+        F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"),
     )
     shares = cut_lineage(shares)
     ranks = cut_lineage(ranks)
