@@ -10,8 +10,10 @@ Layout:
 * ``functions``  -- column expressions (text cleaning, number parsing, log parsing, points).
 * ``sources``    -- table readers with fixed schemas, text and CSV readers, writers, ingest jobs.
 * ``operators``  -- reusable DataFrame operators (size-checked joins, top-k, sketches, graphs).
-* ``plans``      -- the analytics queries, each as ``query(dataframes...)`` plus ``*_job(spark, tables_dir)``.
+* ``plans``      -- the analytics queries, each as ``query(dataframes...)`` plus ``*_job(spark, tables_dir)``;
+                    ``plans.models`` holds the MLlib models.
 * ``streaming``  -- Structured Streaming versions of the incremental jobs.
+* ``jobs``       -- every job by name, used by the command line (``python -m lessonlens``).
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "jobs"]
