@@ -19,6 +19,7 @@ from lessonlens.operators.profile import issue_rows
 from lessonlens.operators.sketches import approx_quantiles
 from lessonlens.operators.topk import first_rows, salted_top_k_per_group
 from lessonlens.sources import tables
+from lessonlens.sources.text import read_csv_with_header
 
 SUBJECT = "Modern Art"
 MIN_YEAR = 2007
@@ -251,6 +252,13 @@ def _exams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.exam_results(spark, tables_dir)
 
 
+def exam_years_from_export(
+    spark: SparkSession, csv_path: str, subject: str = SUBJECT, min_year: int = MIN_YEAR
+) -> DataFrame:
+    """``exam_years`` over a CSV export with a header, every field read as text."""
+    return exam_years(read_csv_with_header(spark, csv_path), subject, min_year)
+
+
 def exam_years_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exam_years(_exams(spark, tables_dir))
 

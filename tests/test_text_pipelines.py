@@ -71,5 +71,8 @@ def test_exam_years_from_csv_export(spark, sf001):
     export.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
         "ignoreTrailingWhiteSpace", False
     ).csv(f"{folder}/students")
-    from_csv = exams.exam_years(read_csv_with_header(spark, f"{folder}/students"))
+    from_csv = exams.exam_years_from_export(spark, f"{folder}/students")
+    assert sorted(map(tuple, from_csv.collect())) == sorted(
+        map(tuple, exams.exam_years(read_csv_with_header(spark, f"{folder}/students")).collect())
+    )
     assert sorted(r.year for r in from_csv.collect()) == sorted(r.year for r in exams.exam_years(export).collect())
