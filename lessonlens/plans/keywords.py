@@ -19,7 +19,7 @@ from lessonlens.operators.joins import small_side
 from lessonlens.operators.sketches import frequent_items
 from lessonlens.operators.topk import salted_top_k_per_group, top_k
 from lessonlens.sources import tables
-from lessonlens.sources.text import read_table_dir, write_table
+from lessonlens.sources.text import read_table_dir, read_text_lines, read_word_set, write_table
 from lessonlens.sources.workspace import fresh_dir
 
 
@@ -181,6 +181,12 @@ def boring_word_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boring_word_matches(_lines(spark, tables_dir), _boring(spark, tables_dir))
 
 
+def top_keywords_from_files(spark: SparkSession, subtitle_path: str, boring_path: str, k: int = 10) -> DataFrame:
+    """``top_keywords`` over subtitle text files read line by line and a one-word-per-line list."""
+    lines = read_text_lines(spark, subtitle_path).withColumn("line_id", F.lit(None).cast("long"))
+    return top_keywords(lines, read_word_set(spark, boring_path), k)
+
+
 def top_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_keywords(_lines(spark, tables_dir), _boring(spark, tables_dir))
 

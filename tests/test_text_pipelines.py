@@ -20,7 +20,6 @@ from lessonlens.sources.text import (
     read_csv_with_header,
     read_positional,
     read_text_lines,
-    read_word_set,
     write_lines,
 )
 
@@ -53,8 +52,7 @@ def test_keywords_and_logs_from_text(spark, sf001):
     write_lines(lines.select("value"), f"{folder}/subtitles", single_file=False)
     boring = tables.boring_words(spark, sf001)
     write_lines(boring.select(F.col("word").alias("value")), f"{folder}/boring")
-    text = read_text_lines(spark, f"{folder}/subtitles").withColumn("line_id", F.lit(0).cast("long"))
-    got = [tuple(r) for r in keywords.top_keywords(text, read_word_set(spark, f"{folder}/boring")).collect()]
+    got = [tuple(r) for r in keywords.top_keywords_from_files(spark, f"{folder}/subtitles", f"{folder}/boring").collect()]
     assert got == [tuple(r) for r in keywords.top_keywords(lines, boring).collect()]
 
     log = tables.log_lines(spark, sf001)
