@@ -30,7 +30,7 @@ from lessonlens.functions.calendar import utc_month
 from lessonlens.functions.completion import completion_points, completion_ratio
 from lessonlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, has_at_most, small_side
 from lessonlens.sources import tables
-from lessonlens.sources.text import read_table_dir, write_lines, write_table
+from lessonlens.sources.text import read_positional, read_table_dir, write_lines, write_table
 from lessonlens.sources.workspace import fresh_dir
 
 
@@ -275,6 +275,18 @@ def course_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return course_scores(views, chapters)
 
 
+VIEW_FIELDS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("chapter_id", T.LongType())])
+
+
+def course_ranking_from_exports(spark: SparkSession, views_glob: str, chapters_path: str, titles_path: str) -> DataFrame:
+    """The ranking over headerless comma-separated exports: view shards matched by a glob
+    (user, chapter, an unused time), the chapter catalog and the titles, read by position."""
+    views = read_positional(spark, views_glob, VIEW_FIELDS).withColumn("viewed_at", F.lit(None).cast("timestamp"))
+    chapters = read_positional(spark, chapters_path, tables.CHAPTERS)
+    titles = read_positional(spark, titles_path, tables.COURSE_TITLES)
+    return course_ranking(views, chapters, titles)
+
+
 def course_ranking_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the courses and write the ordered ranking to an output table; returns the table, ordered."""
     views, chapters, titles = ranking_inputs(spark, tables_dir)

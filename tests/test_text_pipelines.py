@@ -11,21 +11,16 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lessonlens.plans import engagement, exams, keywords, logs
 from lessonlens.sources import tables
 from lessonlens.sources.text import (
     format_lines,
     read_csv_with_header,
-    read_positional,
     read_text_lines,
     write_lines,
 )
 
-VIEW_FIELDS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("chapter_id", T.LongType())])
-
-
 def test_ranking_from_positional_shards(spark, sf001):
     folder = tempfile.mkdtemp(prefix="exports-")
     views = tables.chapter_views(spark, sf001).where(F.col("chapter_id").isNotNull())
@@ -37,10 +32,8 @@ def test_ranking_from_positional_shards(spark, sf001):
     titles = tables.course_titles(spark, sf001).where(~F.col("title").contains(","))
     write_lines(format_lines(titles, "%d,%s", "course_id", "title"), f"{folder}/titles")
 
-    from_text = engagement.course_ranking(
-        read_positional(spark, f"{folder}/views-*", VIEW_FIELDS).withColumn("viewed_at", F.lit(None).cast("timestamp")),
-        read_positional(spark, f"{folder}/chapters", tables.CHAPTERS),
-        read_positional(spark, f"{folder}/titles", tables.COURSE_TITLES),
+    from_text = engagement.course_ranking_from_exports(
+        spark, f"{folder}/views-*", f"{folder}/chapters", f"{folder}/titles"
     )
     from_tables = engagement.course_ranking(views, chapters, titles)
     assert [tuple(r) for r in from_text.collect()] == [tuple(r) for r in from_tables.collect()]
