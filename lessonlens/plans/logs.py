@@ -20,7 +20,7 @@ from lessonlens.operators.joins import small_side
 from lessonlens.operators.lineage import cut_lineage
 from lessonlens.operators.profile import partition_profile
 from lessonlens.sources import tables
-from lessonlens.sources.text import read_table_dir, write_table
+from lessonlens.sources.text import read_table_dir, read_text_lines, write_table
 from lessonlens.sources.workspace import fresh_dir
 
 
@@ -194,6 +194,17 @@ def log_level_summary_job(spark: SparkSession, tables_dir: str, quarantine_dir:
     return log_level_summary(lines)
 
 
+def log_level_summary_from_file(spark: SparkSession, path: str, quarantine_dir: str | None = None) -> DataFrame:
+    """``log_level_summary`` over a plain log file read line by line.
+
+    A text file carries no line numbers, so each line gets a unique (not
+    positional) id for the quarantine.
+    """
+    lines = read_text_lines(spark, path).select(F.monotonically_increasing_id().alias("line_id"), "value")
+    quarantine_malformed(lines, quarantine_dir or fresh_dir(spark, "log_quarantine"))
+    return log_level_summary(lines)
+
+
 def log_malformed_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_log_lines(_lines(spark, tables_dir))
 

@@ -17,7 +17,6 @@ from lessonlens.sources import tables
 from lessonlens.sources.text import (
     format_lines,
     read_csv_with_header,
-    read_text_lines,
     write_lines,
 )
 
@@ -50,8 +49,7 @@ def test_keywords_and_logs_from_text(spark, sf001):
 
     log = tables.log_lines(spark, sf001)
     write_lines(log.select("value"), f"{folder}/log", single_file=False)
-    text_log = read_text_lines(spark, f"{folder}/log").withColumn("line_id", F.lit(0).cast("long"))
-    assert sorted(map(tuple, logs.log_level_summary(text_log).collect())) == sorted(
+    assert sorted(map(tuple, logs.log_level_summary_from_file(spark, f"{folder}/log").collect())) == sorted(
         map(tuple, logs.log_level_summary(log).collect())
     )
 
