@@ -1,0 +1,48 @@
+"""Connected components of a link table, by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lessonlens.llm.storage import written
+
+
+def _contract(links: DataFrame, both_ways: bool) -> DataFrame:
+    """Point the neighbours of every node at the smallest of them.
+
+    Links run from the larger to the smaller id.  With ``both_ways`` a node hands
+    over its larger neighbours only, else its smaller ones and itself.
+    """
+    near = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low"))) if both_ways else links
+    near = near.select(F.col("high").alias("node"), F.col("low").alias("near"))
+    centre = near.groupBy("node").agg(F.min("near").alias("centre")).select("node", F.least("node", "centre").alias("centre"))
+    moved = near.join(centre, "node")
+    if both_ways:
+        out = moved.where("near > node").select(F.col("near").alias("high"), F.col("centre").alias("low"))
+    else:
+        out = moved.select(F.col("near").alias("high"), F.col("centre").alias("low")).unionByName(
+            centre.select(F.col("node").alias("high"), F.col("centre").alias("low"))
+        )
+    return out.where("high > low").distinct()
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Give every linked id the smallest id it can reach: (id, component_id).
+
+    Ids without a link to another id have no row.  The number of passes grows
+    with the logarithm of the longest chain of links, not with its length.
+    """
+    ends = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low")).where("high > low")
+    stars = written(ends.distinct(), "component-links")
+    before = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        stars = written(_contract(_contract(stars, True), False), "component-links")
+    centres = stars.select(F.col("low").alias("id")).distinct()
+    return stars.select(F.col("high").alias("id"), F.col("low").alias("component_id")).unionByName(
+        centres.select("id", F.col("id").alias("component_id"))
+    )
