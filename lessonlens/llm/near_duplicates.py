@@ -178,6 +178,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: f
     )
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with only the first document of each group, and one row for each doc_id in it."""
+    groups = written(near_duplicate_groups(docs, shingle, similarity), "near-duplicate-groups")
+    gone = groups.where("NOT kept").select("doc_id").distinct()
+    twice = written(groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    single = docs.join(gone.unionByName(twice), "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.join(twice, "doc_id", "left_semi").select("doc_id", F.struct(*docs.columns).alias("row"), "text")
+    return single.unionByName(rows.groupBy("doc_id").agg(F.min_by("row", F.struct("text")).alias("row")).select("row.*"))
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document, linked from four fifths of shared word pairs on."""
     return near_duplicate_groups(spark.read.parquet(table_path(tables_dir, "documents")))

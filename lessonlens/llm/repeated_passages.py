@@ -24,7 +24,7 @@ Every step groups and joins by hash; no group is gathered in one place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -172,40 +172,62 @@ def _merged(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
+def _cut(docs: DataFrame, spans: DataFrame, outcome: Callable[[list], dict[str, pa.Array]], added: list[T.StructField]) -> DataFrame:
+    """Join documents with their spans and replace or add the columns that ``outcome`` makes of (text, gaps) pairs."""
+    names = [f.name for f in added]
+    own = docs.select(*(c for c in docs.columns if c not in names))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _ in pieces(batches, "__text"):
+            gaps = [_merged(s or []) for s in part.column("__spans").to_pylist()]
+            found = outcome(list(zip(part.column("__text").to_pylist(), gaps)))
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in own.columns), *(found[n] for n in names)], [*own.columns, *names])
+
+    # A document has no more spans than bytes.
+    of_document = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+    of_document = of_document.select(F.col("doc_id").alias("__of"), F.col("text_hash").alias("__of_hash"), "__spans")
+    left = docs.select(
+        *own.columns, F.col("doc_id").cast("long").alias("__id"), F.hash("text").alias("__hash"), F.encode("text", "UTF-8").alias("__text")
+    )
+    joined = left.join(of_document, F.col("__id").eqNullSafe(F.col("__of")) & (F.col("__hash") == F.col("__of_hash")), "left")
+    return joined.select(*own.columns, "__text", "__spans").mapInArrow(rows, T.StructType([*own.schema.fields, *added]))
+
+
+def _kept(text: bytes | None, gaps: list[tuple[int, int]]) -> bytes:
+    text = text or b""
+    edges = [0, *(x for gap in gaps for x in gap), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
 def remove_repeated(docs: DataFrame, length: int = LENGTH, anchor_length: int = ANCHOR_LENGTH) -> DataFrame:
-    """``docs`` without their repeated passages.
+    """What is left of each document without its repeated passages.
 
     Adds ``kept`` (the bytes left over, as binary), ``n_bytes``, ``n_removed``
     and ``n_spans`` (maximal removed runs); other columns stay as they are.  A
     null text counts as empty.  A row that is there twice is its own repetition.
-    Removal may cut a character in two.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("__text").to_pylist()
-            kept, removed, runs = [], [], []
-            for text, spans in zip(texts, batch.column("__spans").to_pylist()):
-                gaps = _merged(spans or [])
-                edges = [0, *(x for gap in gaps for x in gap), len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                removed.append(len(text) - len(kept[-1]))
-                runs.append(len(gaps))
-            own = batch.drop_columns(["__text", "__spans"])
-            added = [pa.array(kept, pa.binary()), pa.array(map(len, texts), pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*own.columns, *added], [*own.schema.names, "kept", "n_bytes", "n_removed", "n_spans"])
-
-    spans = repeated_spans(docs, length, anchor_length)
-    # Spans that touch the same stretch of a document are many where a passage is long: merge them before they travel.
-    of_document = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
-    own = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    left = own.withColumns({
-        "__id": F.col("doc_id").cast("long"), "__hash": F.hash("text"), "__text": F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    })
-    joined = left.join(of_document, F.col("__id").eqNullSafe(of_document.doc_id) & (F.col("__hash") == of_document.text_hash), "left")
-    joined = joined.select(*(left[c] for c in own.columns), "__text", "__spans")
-    added = [T.StructField("kept", T.BinaryType()), *(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans"))]
-    return joined.mapInArrow(cut, T.StructType([*own.schema.fields, *added]))
+    def outcome(found: list) -> dict[str, pa.Array]:
+        kept, sizes = [_kept(*f) for f in found], [len(text or b"") for text, _ in found]
+        return {
+            "kept": pa.array(kept, pa.binary()),
+            "n_bytes": pa.array(sizes, pa.int64()),
+            "n_removed": pa.array([n - len(k) for n, k in zip(sizes, kept)], pa.int64()),
+            "n_spans": pa.array([len(gaps) for _, gaps in found], pa.int64()),
+        }
+
+    counts = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
+    return _cut(docs, repeated_spans(docs, length, anchor_length), outcome, [T.StructField("kept", T.BinaryType()), *counts])
+
+
+def without_repeated(docs: DataFrame, length: int = LENGTH, anchor_length: int = ANCHOR_LENGTH) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``; a character that a cut goes through is dropped."""
+
+    def outcome(found: list) -> dict[str, pa.Array]:
+        return {"text": pa.array([None if t is None else _kept(t, gaps).decode("utf-8", "ignore") for t, gaps in found], pa.string())}
+
+    cleaned = _cut(docs, repeated_spans(docs, length, anchor_length), outcome, [T.StructField("text", T.StringType())])
+    return cleaned.select(*docs.columns)
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
