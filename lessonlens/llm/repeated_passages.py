@@ -176,21 +176,22 @@ def _cut(docs: DataFrame, spans: DataFrame, outcome: Callable[[list], dict[str,
     """Join documents with their spans and replace or add the columns that ``outcome`` makes of (text, gaps) pairs."""
     names = [f.name for f in added]
     own = docs.select(*(c for c in docs.columns if c not in names))
+    others = own.columns
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _ in pieces(batches, "__text"):
             gaps = [_merged(s or []) for s in part.column("__spans").to_pylist()]
             found = outcome(list(zip(part.column("__text").to_pylist(), gaps)))
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in own.columns), *(found[n] for n in names)], [*own.columns, *names])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), *(found[n] for n in names)], [*others, *names])
 
     # A document has no more spans than bytes.
     of_document = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     of_document = of_document.select(F.col("doc_id").alias("__of"), F.col("text_hash").alias("__of_hash"), "__spans")
     left = docs.select(
-        *own.columns, F.col("doc_id").cast("long").alias("__id"), F.hash("text").alias("__hash"), F.encode("text", "UTF-8").alias("__text")
+        *others, F.col("doc_id").cast("long").alias("__id"), F.hash("text").alias("__hash"), F.encode("text", "UTF-8").alias("__text")
     )
     joined = left.join(of_document, F.col("__id").eqNullSafe(F.col("__of")) & (F.col("__hash") == F.col("__of_hash")), "left")
-    return joined.select(*own.columns, "__text", "__spans").mapInArrow(rows, T.StructType([*own.schema.fields, *added]))
+    return joined.select(*others, "__text", "__spans").mapInArrow(rows, T.StructType([*own.schema.fields, *added]))
 
 
 def _kept(text: bytes | None, gaps: list[tuple[int, int]]) -> bytes:
