@@ -14,8 +14,9 @@ through others form a group.
 4. Pairs that meet are confirmed on the whole sets.  First each document is
    compared with the member it meets most often among the first members of its
    keys, which settles large groups with one comparison a document.  Then every
-   pair that met but isn't yet in one group is compared.  So no link that could
-   join two groups is left out, and no group is expanded into all its pairs.
+   pair that met but isn't yet in one group is compared, unless the shingles that
+   only one of the texts has rule a link out.  So no link that could join two
+   groups is left out, and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -126,6 +127,33 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: flo
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _own_shingles(texts: DataFrame, shingle: int) -> DataFrame:
+    """How many shingles of each text no other of the texts has: (id, own)."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, some in pieces(batches):
+            sets = list(shingle_sets(some, shingle))
+            ids = np.repeat(part.column("id").to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_pydict({"id": ids, "shingle": np.concatenate(sets).view(np.int64)})
+
+    found = texts.select("id", "text").mapInArrow(rows, "id long, shingle long")
+    once = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).where("n = 1")
+    return once.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+
+
+def _possible_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) that meet under a key, lie in different groups and can be similar enough.
+
+    Shingles that only one text has lie outside every intersection and inside
+    every union, which bounds the similarity from above.
+    """
+    a, b = (members.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n_shingles", "own", "grp"))) for side in "ab")
+    shared = F.least(F.col("n_shingles_a") - F.col("own_a"), F.col("n_shingles_b") - F.col("own_b"))
+    union = F.greatest(shared + F.col("own_a") + F.col("own_b"), "n_shingles_a", "n_shingles_b")
+    possible = (F.col("id_a") > F.col("id_b")) & (F.col("grp_a") != F.col("grp_b")) & (shared * 100 >= union * round(100 * similarity))
+    return a.join(b, (a.key == b.key) & possible).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
     """Assign every document to its group: (doc_id, n_shingles, component_id, kept).
 
@@ -159,14 +187,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: f
     grouped = members.join(groups, "id", "left").select("key", "id", "n_shingles", F.coalesce("component_id", "id").alias("grp"))
     open_keys = grouped.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("key")
     still = written(grouped.join(open_keys, "key"), "near-duplicate-open")
-    a, b = (still.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n_shingles", "grp"))) for side in "ab")
-    # Sets of very different sizes can't be similar enough.
-    close = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * round(100 * similarity)
-    rest = (
-        a.join(b, "key").where((F.col("id_a") > F.col("id_b")) & (F.col("grp_a") != F.col("grp_b")) & close)
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    )
-    rest = written(rest.join(first, ["a", "b"], "left_anti"), "near-duplicate-pairs")
+    own = _own_shingles(texts.join(still.select("id").distinct(), "id", "left_semi"), shingle)
+    still = written(still.join(own, "id", "left").fillna(0, ["own"]), "near-duplicate-open")
+    rest = written(_possible_pairs(still, similarity).join(first, ["a", "b"], "left_anti"), "near-duplicate-pairs")
     more = written(_confirmed(rest, texts, shingle, similarity), "near-duplicate-links")
     groups = connected_components(links.unionByName(more), "a", "b")
 
