@@ -105,5 +105,5 @@ def pagerank(
         moved = updated.agg(F.sum("delta")).first()[0]
         ranks = updated.select("node", "rank", "has_out")
         if moved < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")

@@ -64,4 +64,4 @@ def issue_rows(counts: DataFrame, issues: Sequence[tuple[str, str]], total: str
     rows = F.explode(
         F.array(*[F.struct(F.lit(issue).alias("issue"), F.col(col).cast("long").alias("n")) for issue, col in issues])
     )
-    return counts.select(rows.alias("f"), total).select("f.issue", "f.n", (F.col("f.n") / F.col(total)).alias("share"))
+    return counts.select(rows.alias("f"), total).select("f.issue", "f.n", F.try_divide("f.n", total).alias("share"))

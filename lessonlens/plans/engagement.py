@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from lessonlens.functions.calendar import utc_month
 from lessonlens.functions.completion import completion_points, completion_ratio
+from lessonlens.operators.lineage import cut_lineage
 from lessonlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, has_at_most, small_side
 from lessonlens.sources import tables
 from lessonlens.sources.text import read_positional, read_table_dir, write_lines, write_table
@@ -186,10 +187,13 @@ def monthly_course_ranking(views: DataFrame, chapters, titles: DataFrame) -> Dat
     ).orderBy("month", *ranking_order())
 
 
+def report_line() -> Column:
+    return F.concat(F.lit("("), F.col("score").cast("string"), F.lit(","), F.col("title"), F.lit(")"))
+
+
 def ranking_report_lines(ranking: DataFrame) -> DataFrame:
     """Each ranking row as the text line ``(score,title)``, in ranking order."""
-    line = F.concat(F.lit("("), F.col("score").cast("string"), F.lit(","), F.col("title"), F.lit(")"))
-    return ranking.orderBy(*ranking_order()).select(line.alias("value"))
+    return ranking.orderBy(*ranking_order()).select(report_line().alias("value"))
 
 
 def views_of_unknown_chapters(views: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -319,9 +323,11 @@ def monthly_course_ranking_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def course_ranking_report_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ranking as ``(score,title)`` text lines, in ranking order, and return the lines."""
-    lines = ranking_report_lines(course_ranking(*ranking_inputs(spark, tables_dir)))
-    write_lines(lines, output_dir or fresh_dir(spark, "course_ranking_report"))
-    return lines
+    ranking = cut_lineage(course_ranking(*ranking_inputs(spark, tables_dir)))
+    # One row per course; a single task keeps the file in ranking order.
+    in_order = ranking.repartition(1).sortWithinPartitions(*ranking_order())
+    write_lines(in_order.select(report_line().alias("value")), output_dir or fresh_dir(spark, "course_ranking_report"))
+    return ranking_report_lines(ranking)
 
 
 def views_of_unknown_chapters_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,10 +44,10 @@ def level_counts(parsed: DataFrame) -> DataFrame:
 def log_level_summary(lines: DataFrame) -> DataFrame:
     """Lines per level and the number of distinct levels, the same on every row.
 
-    The level count is a scalar subquery over the (small) per-level result, so
-    no single task ever sees more than one row per level.
+    The log is read once: the number of levels is taken from the per-level counts,
+    which are materialised.
     """
-    counts = level_counts(parse_log_lines(lines))
+    counts = cut_lineage(level_counts(parse_log_lines(lines)))
     n_levels = counts.select(F.count(F.lit(1))).scalar()
     return counts.select("level", "n", n_levels.alias("n_levels"))
 
@@ -149,19 +149,19 @@ def log_anomaly_scores(lines: DataFrame) -> DataFrame:
 def partition_skew_report(lines: DataFrame, n_partitions: int | None = None) -> DataFrame:
     """Rows per partition after reading, after parsing and after grouping the lines by level.
 
-    (stage, partition_id, n); the grouping stage hash-partitions the lines by
-    level into ``n_partitions`` (default: the session's shuffle partitions) and
-    shows how the commonest level piles into one partition.  The partition count
-    is fixed, so adaptive execution does not merge the partitions being reported.
+    (stage, partition_id, n); the grouping stage tells how many lines each of
+    ``n_partitions`` (default: the session's shuffle partitions) would get if the
+    lines were dealt out by level, and so how the commonest level piles into one.
+    Spark deals rows out by this hash; they are counted without being moved.
     """
     spark = lines.sparkSession
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parsed = parse_log_lines(lines)
-    grouped = parsed.repartition(n, "level")
+    dealt = parsed.groupBy(F.pmod(F.hash("level"), F.lit(n)).alias("partition_id")).agg(F.count(F.lit(1)).alias("n"))
     return (
         partition_profile(lines, "read")
         .unionByName(partition_profile(parsed, "parse"))
-        .unionByName(partition_profile(grouped, "group"))
+        .unionByName(dealt.select(F.lit("group").alias("stage"), "partition_id", "n"))
     )
 
 
@@ -234,16 +234,14 @@ def group_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cached_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-level counts and the level count from one parse of the log, kept for both consumers.
 
-    The parsed lines are persisted (memory, spilling to disk) and read twice: once
-    for the per-level counts, once for the number of levels.  The result is
-    materialised before the cache is released, so the caller owns no cache.
+    Only the counts are cached, one row a level.  The result is materialised
+    before the cache is released, so the caller owns no cache.
     """
-    parsed = parse_log_lines(_lines(spark, tables_dir)).persist()
-    counts = level_counts(parsed)
-    n_levels = parsed.select("level").distinct().count()
+    counts = level_counts(parse_log_lines(_lines(spark, tables_dir))).persist()
+    n_levels = counts.count()
     rows = counts.select("level", "n", F.lit(n_levels).cast("long").alias("n_levels"))
     out = cut_lineage(rows)
-    parsed.unpersist()
+    counts.unpersist()
     return out
 
 

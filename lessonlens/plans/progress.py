@@ -27,13 +27,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lessonlens.plans.engagement import Catalog, points_from_pairs
 from lessonlens.sources.ingest import append_new, in_partitions, partition_values
+from lessonlens.sources.tables import read_or_none
 
 USER_BUCKETS = 16
 
@@ -69,13 +69,6 @@ def _bucket(user_id):
     return F.pmod(F.xxhash64(user_id), F.lit(USER_BUCKETS)).cast("int")
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _current(log: DataFrame) -> DataFrame:
     latest = Window.partitionBy("user_id", "course_id").orderBy(F.col("version").desc())
     return log.withColumn("pick", F.row_number().over(latest)).where("pick = 1").drop("pick", "version")
@@ -86,7 +79,7 @@ BASES = T.StructType([T.StructField("version", T.LongType()), T.StructField("pat
 
 def _base(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
     """The newest committed snapshot: (version it covers, its folder), or None."""
-    bases = _read(spark, f"{table_dir}/bases", BASES)
+    bases = read_or_none(spark, f"{table_dir}/bases", BASES)
     row = bases.orderBy(F.col("version").desc()).first() if bases is not None else None
     return (row.version, row.path) if row else None
 
@@ -97,7 +90,7 @@ def _log_view(spark: SparkSession, table_dir: str) -> DataFrame | None:
     The log is partitioned by version, so versions already folded into the
     snapshot are pruned from the scan.
     """
-    log = _read(spark, f"{table_dir}/log", LOG)
+    log = read_or_none(spark, f"{table_dir}/log", LOG)
     base = _base(spark, table_dir)
     if base is None:
         return log
@@ -117,7 +110,7 @@ def read_progress(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _next_version(spark: SparkSession, table_dir: str) -> int:
-    versions = _read(spark, f"{table_dir}/versions", VERSIONS)
+    versions = read_or_none(spark, f"{table_dir}/versions", VERSIONS)
     last = versions.agg(F.max("version")).first()[0] if versions is not None else None
     return (last or 0) + 1
 
@@ -181,12 +174,12 @@ def _pending_versions(spark: SparkSession, table_dir: str, folded: int) -> list[
     Computed with anti joins on the small version tables; only the pending
     versions (normally the last merge) come back to the driver.
     """
-    merged = _read(spark, f"{table_dir}/versions", VERSIONS)
+    merged = read_or_none(spark, f"{table_dir}/versions", VERSIONS)
     if merged is None:
         return []
     pending = merged.select("version").distinct().where(F.col("version") > folded)
     for path, schema in ((f"{table_dir}/synced", VERSIONS), (f"{table_dir}/scores", SCORE_DELTAS)):
-        done = _read(spark, path, schema)
+        done = read_or_none(spark, path, schema)
         if done is not None:
             pending = pending.join(done.select("version").distinct(), "version", "left_anti")
     return sorted(r.version for r in pending.collect())
@@ -226,7 +219,7 @@ def sync_scores(spark: SparkSession, table_dir: str) -> None:
 
 def read_course_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current summed points per course: the snapshot's scores plus every later synced change."""
-    synced = _read(spark, f"{table_dir}/scores", SCORE_DELTAS)
+    synced = read_or_none(spark, f"{table_dir}/scores", SCORE_DELTAS)
     base = _base(spark, table_dir)
     parts = []
     if base is not None:
@@ -255,7 +248,7 @@ def compact(spark: SparkSession, table_dir: str) -> None:
     old log versions are simply no longer read.
     """
     sync_scores(spark, table_dir)
-    versions = _read(spark, f"{table_dir}/versions", VERSIONS)
+    versions = read_or_none(spark, f"{table_dir}/versions", VERSIONS)
     latest = versions.agg(F.max("version")).first()[0] if versions is not None else None
     base = _base(spark, table_dir)
     if latest is None or (base is not None and base[0] >= latest):

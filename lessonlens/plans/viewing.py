@@ -231,8 +231,14 @@ def approx_distinct_viewers_per_course(views: DataFrame, chapters: DataFrame, rs
 
 
 def sample_chapter_views(views: DataFrame, fraction: float = 0.01, seed: int = 20250101) -> DataFrame:
-    """Bernoulli sample: each record kept independently with probability ``fraction``."""
-    return views.select("user_id", "chapter_id", "viewed_at").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample of a table read from files: each record is kept with probability ``fraction``.
+
+    The draw is a hash of the seed and the record's place in its file, so the
+    sample doesn't depend on how the files are split into tasks.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    drawn = F.shiftrightunsigned(place, 11) < int(fraction * 2**53)
+    return views.where(drawn).select("user_id", "chapter_id", "viewed_at")
 
 
 def hot_key_report(views: DataFrame, k: int = 10) -> DataFrame:

@@ -13,7 +13,6 @@ daily load of new views touches a handful of day folders, not the history.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,13 +25,6 @@ from lessonlens.sources.workspace import fresh_dir
 VIEW_COLUMNS = ("user_id", "chapter_id", "viewed_at")
 
 
-def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def partition_values(df: DataFrame, column: str, limit: int = 10_000) -> list | None:
     """The distinct values of ``column`` in ``df``, or None when there are more than ``limit``."""
     rows = df.select(column).distinct().limit(limit + 1).collect()
@@ -60,7 +52,7 @@ def append_new(
     ``only_partitions`` lists the values of the first partition column that
     ``incoming`` can hold; the existing table is then read only there.
     """
-    existing = _existing(incoming.sparkSession, path, schema)
+    existing = tables.read_or_none(incoming.sparkSession, path, schema)
     if existing is not None:
         if only_partitions is not None:
             existing = in_partitions(existing, partition_by[0], only_partitions)

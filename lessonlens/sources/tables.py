@@ -7,6 +7,7 @@ filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -84,6 +85,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path`` with ``schema``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def chapter_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "chapter_views")
 

@@ -73,11 +73,10 @@ def format_lines(df: DataFrame, template: str, *cols: str) -> DataFrame:
     return df.select(F.format_string(template, *[F.col(c) for c in cols]).alias("value"))
 
 
-def write_lines(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a one-column string DataFrame as text lines, keeping its order.
+def write_lines(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write a one-column string DataFrame as text lines; every task writes its own part.
 
-    ``single_file`` is for bounded reports (one line per course, say); large
-    outputs should pass False and let every task write its own part.
+    ``single_file`` is for bounded reports (one line per course, say).
     """
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").text(path)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lessonlens.sources.tables import SCHEMAS
+from lessonlens.sources.tables import SCHEMAS, read_or_none
 
 
 def stream_files(
@@ -33,27 +33,32 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return stream_files(spark, tables_dir, SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
 
 
-def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The Parquet table at ``path`` with ``schema``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
 
 
-def commit_once(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Append ``df`` tagged with ``batch_id`` unless that batch is already in the table.
+def commit_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Add ``df`` to the table at ``path`` as batch ``batch_id``, unless that batch is already committed.
 
-    A micro-batch replayed after a failure therefore writes nothing twice; each
-    append itself is all-or-nothing under Spark's file commit protocol.  The
-    table is partitioned by batch id, so the check reads one folder however long
-    the stream has run.
+    The rows are written first, under the id of this attempt; one row in the list
+    of commits then makes them count.  If a run stops in between, whatever part of
+    the rows it left is never read, and the replayed batch is written whole.
     """
-    tagged = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    existing = read_or_none(df.sparkSession, path, tagged.schema)
-    if existing is not None and existing.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    spark = df.sparkSession
+    commits = read_or_none(spark, f"{path}/commits", COMMITS)
+    if commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty():
         return
-    tagged.write.mode("append").partitionBy(*partition_by, "batch_id").parquet(path)
+    attempt = uuid.uuid4().hex
+    df.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{path}/rows/batch_id={batch_id}")
+    spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def read_committed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The rows of all committed batches with their ``batch_id``, or None before the first commit."""
+    commits = read_or_none(spark, f"{path}/commits", COMMITS)
+    if commits is None:
+        return None
+    rows = spark.read.schema(T.StructType([*schema.fields, COMMITS["attempt"]])).parquet(f"{path}/rows")
+    return rows.join(commits, ["batch_id", "attempt"], "left_semi").select(*schema.names)
 
 
 def latest_per_key(log: DataFrame, keys: tuple[str, ...], order: str = "batch_id") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from lessonlens.plans.keywords import KEPT_TOKENS_SQL, remove_boring, subtitle_tokens
 from lessonlens.sources import tables
 from lessonlens.sources.workspace import fresh_dir
-from lessonlens.streaming.common import commit_once, latest_per_key, read_or_none, run_available, stream_table
+from lessonlens.streaming.common import commit_once, latest_per_key, read_committed, run_available, stream_table
 
 COUNTS = T.StructType(
     [T.StructField("word", T.StringType()), T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())]
@@ -39,7 +39,7 @@ def keyword_counts_stream(stream: DataFrame, boring_words: DataFrame, output_dir
 
 def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """(word, n): the newest count of every word."""
-    log = read_or_none(spark, output_dir, COUNTS)
+    log = read_committed(spark, output_dir, COUNTS)
     if log is None:
         return spark.createDataFrame([], "word string, n long")
     return latest_per_key(log, ("word",))

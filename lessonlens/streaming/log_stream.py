@@ -10,7 +10,7 @@ from lessonlens.functions import logs as L
 from lessonlens.functions.calendar import utc_minute
 from lessonlens.plans.logs import LINE_TIME_SQL, level_counts, malformed_log_lines, parse_log_lines
 from lessonlens.sources.workspace import fresh_dir
-from lessonlens.streaming.common import commit_once, latest_per_key, read_or_none, run_available, stream_table
+from lessonlens.streaming.common import commit_once, latest_per_key, read_committed, run_available, stream_table
 
 LEVEL_COUNTS = T.StructType(
     [T.StructField("level", T.StringType()), T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())]
@@ -31,7 +31,7 @@ def log_level_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
 
 def level_summary(spark: SparkSession, state_dir: str) -> DataFrame:
     """(level, n, n_levels) summed over every committed batch."""
-    log = read_or_none(spark, f"{state_dir}/level_counts", LEVEL_COUNTS)
+    log = read_committed(spark, f"{state_dir}/level_counts", LEVEL_COUNTS)
     if log is None:
         return spark.createDataFrame([], "level string, n long, n_levels long")
     counts = log.groupBy("level").agg(F.sum("n").cast("long").alias("n"))
@@ -41,7 +41,7 @@ def level_summary(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def read_stream_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     """The malformed lines quarantined by the streaming summary, with their batch ids."""
-    return read_or_none(spark, f"{state_dir}/quarantine", MALFORMED)
+    return read_committed(spark, f"{state_dir}/quarantine", MALFORMED)
 
 
 def log_level_summary_stream(stream: DataFrame, state_dir: str, checkpoint_dir: str) -> None:
@@ -91,7 +91,7 @@ def log_errors_per_minute_stream(stream: DataFrame, output_dir: str, checkpoint_
 
 def current_minutes(spark: SparkSession, output_dir: str) -> DataFrame:
     """(minute, n): the newest count of every minute."""
-    log = read_or_none(spark, output_dir, MINUTE_COUNTS)
+    log = read_committed(spark, output_dir, MINUTE_COUNTS)
     if log is None:
         return spark.createDataFrame([], "minute timestamp, n long")
     return latest_per_key(log, ("minute",))

@@ -12,29 +12,38 @@ from lessonlens.plans.engagement import titles_side, ranking_order
 from lessonlens.sources import tables
 from lessonlens.sources.ingest import append_new, in_partitions, partition_values
 from lessonlens.sources.workspace import fresh_dir
-from lessonlens.streaming.common import commit_once, latest_per_key, read_or_none, run_available, stream_table
+from lessonlens.streaming.common import commit_once, latest_per_key, read_committed, run_available, stream_table
 
 VIEW_KEYS = ["user_id", "chapter_id", "viewed_at"]
-LATENESS = "10 days"
 
 
 # --------------------------------------------------------------------------- de-duplication
 
 
-def dedupe_views(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Drop redelivered copies: one row per distinct (user_id, chapter_id, viewed_at).
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    The watermark bounds the de-duplication state to the lateness window; a
-    record with a null time is kept in state for good (it can never be late),
-    so its copies are dropped too.
+
+def dedupe_views(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies: one row per distinct (user_id, chapter_id, viewed_at), however late.
+
+    There is no watermark, as it would discard late records together with late
+    copies.  The state holds every distinct record.
     """
-    delay = f"{lateness} 1 hour"
-    return stream.select(*VIEW_KEYS).withWatermark("viewed_at", delay).dropDuplicates(VIEW_KEYS)
+    return stream.select(*VIEW_KEYS).dropDuplicates(VIEW_KEYS)
 
 
 def dedupe_views_stream(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
-    """Append de-duplicated records to the Parquet views table at ``output_dir`` (exactly once)."""
-    run_available(dedupe_views(stream), checkpoint_dir, sink_path=output_dir)
+    """Append de-duplicated records to the Parquet views table at ``output_dir`` (exactly once).
+
+    The state is kept in RocksDB, on the executors' disks rather than in their heaps.
+    """
+    conf, key = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key, None)
+    conf.set(key, ROCKSDB)
+    try:
+        run_available(dedupe_views(stream), checkpoint_dir, sink_path=output_dir)
+    finally:
+        conf.unset(key) if before is None else conf.set(key, before)
 
 
 def dedupe_views_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -94,8 +103,8 @@ def hourly_views_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
         only_partitions=days,
     )
     touched = counts.select("hour_start")
-    all_views = read_or_none(spark, f"{state_dir}/views", HOUR_VIEWS)
-    all_viewers = read_or_none(spark, f"{state_dir}/viewers", HOUR_VIEWERS)
+    all_views = read_committed(spark, f"{state_dir}/views", HOUR_VIEWS)
+    all_viewers = tables.read_or_none(spark, f"{state_dir}/viewers", HOUR_VIEWERS)
     if all_views is None or all_viewers is None:
         return
     if days is not None:
@@ -112,7 +121,7 @@ def _hour_totals(views: DataFrame, viewers: DataFrame) -> DataFrame:
 
 def hourly_views(spark: SparkSession, state_dir: str) -> DataFrame:
     """(hour_start, n_views, n_viewers): the newest result of every hour in the output table."""
-    results = read_or_none(spark, f"{state_dir}/hourly", HOURLY)
+    results = read_committed(spark, f"{state_dir}/hourly", HOURLY)
     if results is None:
         return spark.createDataFrame([], "hour_start timestamp, n_views long, n_viewers long")
     return latest_per_key(results, ("hour_start",))
@@ -175,7 +184,7 @@ def course_ranking_batch(
 
 def current_ranking(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest ranking snapshot, ordered."""
-    snapshots = read_or_none(spark, f"{state_dir}/ranking", RANKING)
+    snapshots = read_committed(spark, f"{state_dir}/ranking", RANKING)
     if snapshots is None:
         return spark.createDataFrame([], "course_id long, title string, score long")
     newest = snapshots.agg(F.max("batch_id")).scalar()

@@ -80,7 +80,13 @@ def test_sample_size_and_membership(spark, sf001):
     k = sample.count()
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
     assert sample.exceptAll(views).count() == 0
-    assert sorted(map(tuple, sample.collect()), key=str) == sorted(map(tuple, viewing.sample_chapter_views(views).collect()), key=str)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        again = viewing.sample_chapter_views(tables.chapter_views(spark, sf001)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, sample.collect()), key=str) == sorted(map(tuple, again), key=str)
 
 
 def brute_components(nodes, edges):

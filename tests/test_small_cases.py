@@ -27,12 +27,32 @@ def titles_df(spark, rows):
 
 
 def test_golden_ranking(spark):
-    # Views (user, chapter) with a repeated view of (13, 96).
-    views = views_df(spark, [(14, 96), (14, 97), (14, 99), (13, 100), (13, 96), (13, 96), (13, 96)])
-    chapters = chapters_df(spark, [(96, 1), (97, 1), (98, 1), (99, 2)] + [(c, 3) for c in range(100, 110)])
-    titles = titles_df(spark, [(1, "A"), (2, "B"), (3, "C")])
+    # Knitting has five chapters, Sailing two, Baking eight.  User 7 watches all of Knitting, with
+    # one chapter twice (10 points), and half of Sailing (2); user 8 watches three fifths of
+    # Knitting (4) and one of eight chapters of Baking (0).
+    chapters = chapters_df(spark, [(c, 40) for c in range(5)] + [(10, 50), (11, 50)] + [(c, 60) for c in range(20, 28)])
+    views = views_df(spark, [(7, 0), (7, 1), (7, 2), (7, 3), (7, 4), (7, 2), (7, 10), (8, 0), (8, 2), (8, 4), (8, 21)])
+    titles = titles_df(spark, [(40, "Knitting"), (50, "Sailing"), (60, "Baking")])
     got = [tuple(r) for r in engagement.course_ranking(views, chapters, titles).collect()]
-    assert got == [(2, "B", 10), (1, "A", 6), (3, "C", 0)]
+    assert got == [(40, "Knitting", 14), (50, "Sailing", 2), (60, "Baking", 0)]
+
+
+def test_quality_reports_of_empty_tables(spark):
+    from lessonlens.plans import catalog
+
+    views = catalog.views_quality_report(views_df(spark, []), chapters_df(spark, []))
+    exams_report = exams.exam_quality_report(spark.createDataFrame([], tables.EXAM_RESULTS))
+    for report in (views, exams_report):
+        assert {(r.n or 0, r.share) for r in report.collect()} == {(0, None)}
+
+
+def test_skew_report_counts_lines_as_spark_deals_them_out(spark):
+    lines = spark.createDataFrame([(i, f"{'INFO' if i % 4 else 'WARN'}: 2025-01-01 {i}") for i in range(40)] + [(99, "junk")], tables.LOG_LINES)
+    report = logs.partition_skew_report(lines, 5).collect()
+    totals = {stage: sum(r.n for r in report if r.stage == stage) for stage in ("read", "parse", "group")}
+    assert totals == {"read": 41, "parse": 40, "group": 40}
+    dealt = logs.parse_log_lines(lines).repartition(5, "level").rdd.glom().map(len).collect()
+    assert {r.partition_id: r.n for r in report if r.stage == "group"} == {k: n for k, n in enumerate(dealt) if n}
 
 
 def test_strict_thresholds(spark):

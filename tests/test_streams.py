@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lessonlens.plans import engagement, keywords, logs
 from lessonlens.sources import tables
 from lessonlens.streaming import keyword_stream, log_stream, view_stream
-from lessonlens.streaming.common import commit_once, stream_files
+from lessonlens.streaming.common import commit_once, read_committed, stream_files
 
 T0 = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -210,14 +210,26 @@ def test_log_errors_per_minute(spark):
     assert got == set(expect.items())
 
 
-def test_commit_once_skips_a_replayed_batch(spark):
+def test_a_replayed_batch_counts_once_even_after_a_stop_halfway(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="commit-"), "t")
-    df = spark.createDataFrame([("a", 1)], "k string, n long")
-    commit_once(df, out, 4)
-    commit_once(df, out, 4)
-    commit_once(df, out, 5)
-    got = spark.read.parquet(out).groupBy("batch_id").agg(F.count("*").alias("c")).collect()
-    assert sorted((r.batch_id, r.c) for r in got) == [(4, 1), (5, 1)]
+    df = spark.createDataFrame([(k, 1) for k in "abcdef"], "k string, n long").repartition(3)
+    # A run that stopped after half of its files were in place, before it could commit.
+    df.limit(3).withColumn("attempt", F.lit("stopped")).write.parquet(f"{out}/rows/batch_id=4")
+    for batch in (4, 4, 5):
+        commit_once(df, out, batch)
+    schema = "k string, n long, batch_id long"
+    got = read_committed(spark, out, spark.createDataFrame([], schema).schema).groupBy("batch_id").count().collect()
+    assert sorted(map(tuple, got)) == [(4, 6), (5, 6)]
+
+
+def test_records_later_than_any_window_are_kept(spark):
+    folder = tempfile.mkdtemp(prefix="late-")
+    rows = [[(1, 1, T0), (1, 1, T0)], [(1, 1, T0 - dt.timedelta(days=300)), (1, 1, T0)], [(2, None, None), (2, None, None)]]
+    for k, part in enumerate(rows):
+        spark.createDataFrame(part, tables.CHAPTER_VIEWS).coalesce(1).write.parquet(f"{folder}/in/{k}")
+        files = stream_files(spark, f"{folder}/in/*", tables.CHAPTER_VIEWS)
+        view_stream.dedupe_views_stream(files, f"{folder}/views", f"{folder}/checkpoint")
+    assert spark.read.parquet(f"{folder}/views").count() == 3
 
 
 @pytest.mark.parametrize("job", [view_stream.dedupe_views_stream_job, log_stream.log_level_summary_stream_job])
