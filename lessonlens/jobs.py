@@ -6,7 +6,20 @@ job takes (spark, tables_dir, work_dir) and processes what has arrived.
 
 from __future__ import annotations
 
-from lessonlens.plans import catalog, coview, engagement, exams, keywords, logs, models, viewing
+from lessonlens.plans import (
+    catalog,
+    coview,
+    engagement,
+    error_traces,
+    exams,
+    journeys,
+    keywords,
+    logs,
+    models,
+    resits,
+    subtitle_index,
+    viewing,
+)
 from lessonlens.sources import ingest
 from lessonlens.streaming import keyword_stream, log_stream, view_stream
 
@@ -39,6 +52,10 @@ BATCH_JOBS = {
     "course_coview_components": coview.course_coview_components_job,
     "course_pagerank": coview.course_pagerank_job,
     "hot_key_report": viewing.hot_key_report_job,
+    "course_completion_funnel": journeys.course_completion_funnel_job,
+    "viewer_retention_cohorts": journeys.viewer_retention_cohorts_job,
+    "course_completion_times": journeys.course_completion_times_job,
+    "course_transitions": journeys.course_transitions_job,
     "sample_chapter_views": viewing.sample_chapter_views_job,
     "approx_daily_active_viewers": viewing.approx_daily_active_viewers_job,
     "approx_distinct_viewers_per_course": viewing.approx_distinct_viewers_per_course_job,
@@ -52,6 +69,8 @@ BATCH_JOBS = {
     "derive_boring_words": keywords.derive_boring_words_job,
     "approx_top_keywords": keywords.approx_top_keywords_job,
     "subtitle_cue_timing": keywords.subtitle_cue_timing_job,
+    "keyword_video_index": subtitle_index.keyword_video_index_job,
+    "related_courses": subtitle_index.related_courses_job,
     "strip_non_letters": keywords.stripped_lines_job,
     "lowercase_text": keywords.lowercased_lines_job,
     "drop_blank_lines": keywords.non_blank_lines_job,
@@ -71,6 +90,7 @@ BATCH_JOBS = {
     "approx_exam_score_quantiles": exams.approx_exam_score_quantiles_job,
     "duplicate_exam_records": exams.duplicate_exam_records_job,
     "exam_center_pass_rates": exams.exam_center_pass_rates_job,
+    "exam_resit_gains": resits.exam_resit_gains_job,
     "exam_quality_report": exams.exam_quality_report_job,
     "ingest_exam_results": ingest.ingest_exam_results_job,
     "filter_sql_predicate": exams.filter_sql_predicate_job,
@@ -83,6 +103,7 @@ BATCH_JOBS = {
     "log_dates_per_level": logs.log_dates_per_level_job,
     "log_date_counts": logs.log_date_counts_job,
     "log_levels_per_day": logs.log_levels_per_day_job,
+    "log_error_traces": error_traces.log_error_traces_job,
     "partition_skew_report": logs.partition_skew_report_job,
     "log_anomaly_scores": logs.log_anomaly_scores_job,
     "group_sizes": logs.group_sizes_job,

@@ -26,6 +26,14 @@ CHAPTERS = T.StructType(
     ]
 )
 
+CHAPTER_POSITIONS = T.StructType(
+    [
+        T.StructField("course_id", T.LongType()),
+        T.StructField("chapter_id", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+    ]
+)
+
 COURSE_TITLES = T.StructType(
     [
         T.StructField("course_id", T.LongType()),
@@ -68,6 +76,7 @@ LOG_LINES = T.StructType(
 SCHEMAS = {
     "chapter_views": CHAPTER_VIEWS,
     "chapters": CHAPTERS,
+    "chapter_positions": CHAPTER_POSITIONS,
     "course_titles": COURSE_TITLES,
     "boring_words": BORING_WORDS,
     "exam_results": EXAM_RESULTS,
@@ -103,6 +112,10 @@ def chapters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "chapters")
 
 
+def chapter_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "chapter_positions")
+
+
 def course_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "course_titles")
 

@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("chapter_views", "chapters", "course_titles", "boring_words", "exam_results", "subtitle_lines", "log_lines")
+TABLES = ("chapter_views", "chapters", "chapter_positions", "course_titles", "boring_words", "exam_results", "subtitle_lines", "log_lines")
 
 
 def data_dir(name: str) -> str:

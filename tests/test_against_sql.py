@@ -9,9 +9,13 @@ import pytest
 
 from lessonlens.plans import catalog as C
 from lessonlens.plans import engagement as E
+from lessonlens.plans import error_traces as T
 from lessonlens.plans import exams as X
+from lessonlens.plans import journeys as J
 from lessonlens.plans import keywords as K
 from lessonlens.plans import logs as G
+from lessonlens.plans import resits as R
+from lessonlens.plans import subtitle_index as S
 from lessonlens.plans import viewing as V
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -101,3 +105,22 @@ MORE_CASES = [
 def test_activity_query_matches_sql(spark, request, tables, job, sql, ordered):
     tables_dir = request.getfixturevalue(tables)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql, ordered=ordered)
+
+
+JOURNEY_AND_INDEX_CASES = [
+    (J.course_completion_funnel_job, J.COURSE_COMPLETION_FUNNEL_SQL),
+    (J.viewer_retention_cohorts_job, J.VIEWER_RETENTION_COHORTS_SQL),
+    (J.course_completion_times_job, J.COURSE_COMPLETION_TIMES_SQL),
+    (J.course_transitions_job, J.COURSE_TRANSITIONS_SQL),
+    (S.keyword_video_index_job, S.KEYWORD_VIDEO_INDEX_SQL),
+    (S.related_courses_job, S.RELATED_COURSES_SQL),
+    (T.log_error_traces_job, T.LOG_ERROR_TRACES_SQL),
+    (R.exam_resit_gains_job, R.EXAM_RESIT_GAINS_SQL),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", JOURNEY_AND_INDEX_CASES, ids=[c[0].__name__ for c in JOURNEY_AND_INDEX_CASES])
+def test_journey_or_index_matches_sql(spark, request, tables, job, sql):
+    tables_dir = request.getfixturevalue(tables)
+    assert_same(job(spark, tables_dir), duck(tables_dir), sql)
