@@ -8,6 +8,7 @@ Readers:
 * ``read_positional``: headerless comma-separated lines split by position with
   no quoting, surplus fields ignored and whitespace kept; a short line or a bad
   id in a used column fails the job.  A glob path reads many shards as one table.
+* ``read_positional_or_set_aside``: the same, with unreadable lines written elsewhere.
 * ``read_word_set``: one word per line as a set, neither trimmed nor case-folded.
 
 Writers write text lines or Parquet tables to a folder the caller names.
@@ -28,9 +29,26 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with names from the header; every column is a nullable string."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+#: A null is an empty field without quotes, so that an empty text ("") stays one; no field holds this mark.
+CSV_NULL = "\\N"
+
+
+def read_csv_with_header(spark: SparkSession, path: str, breaks_in_fields: bool = False) -> DataFrame:
+    """CSV with names from the header; every column is a nullable string.
+
+    With ``breaks_in_fields``, quoted fields may hold line breaks and doubled
+    quotes, and every field reads back as ``write_csv_with_header`` was given it.
+    Spark then reads each file in one task, so exports should have many files.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    if breaks_in_fields:
+        reader = reader.options(multiLine=True, escape='"', nullValue=CSV_NULL)
+    return reader.csv(path)
+
+
+def write_csv_with_header(df: DataFrame, path: str) -> None:
+    """Write an export that ``read_csv_with_header`` reads back unchanged with ``breaks_in_fields``."""
+    df.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def _field_or_fail(parts: Column, i: int, name: str) -> Column:
@@ -62,6 +80,22 @@ def read_positional(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return lines.select(*cols)
 
 
+def read_positional_or_set_aside(spark: SparkSession, path: str, schema: T.StructType, unreadable_dir: str) -> DataFrame:
+    """``read_positional`` for lines of an id and a second field that sets aside what it can't read.
+
+    A line whose second field is empty or missing, or that has an id that is no
+    whole number, is written to ``unreadable_dir`` instead of failing the job.
+    """
+    parts = F.split("value", ",")
+    lines = spark.read.text(path).select("value", *(F.get(parts, F.lit(i)).alias(f.name) for i, f in enumerate(schema.fields)))
+    fields = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    readable = F.coalesce(F.col(schema.fields[1].name) != "", F.lit(False))
+    for name, field in zip(schema.names, fields):
+        readable = readable & field.isNotNull()
+    write_lines(lines.where(~readable).select("value"), unreadable_dir)
+    return lines.where(readable).select(*fields)
+
+
 def read_word_set(spark: SparkSession, path: str) -> DataFrame:
     """One word per line as a distinct set: (word)."""
     return spark.read.text(path).select(F.col("value").alias("word")).distinct()
