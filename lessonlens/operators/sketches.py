@@ -1,47 +1,11 @@
-"""Bounded-memory summaries.
-
-* ``frequent_items``: a mergeable frequent-items (Misra-Gries) summary.  Each
-  partition folds its Arrow batches into at most ``capacity`` counters; the
-  partition summaries are then summed per item by an ordinary aggregate.  An
-  item's estimate undercounts its true count by at most N / (capacity + 1),
-  N being the number of rows summarised, and any item with more than
-  N / (capacity + 1) occurrences keeps a counter.
-* Distinct counts and quantiles use Spark's own sketches
-  (``approx_count_distinct`` -- HyperLogLog++, ``percentile_approx`` -- a
-  Greenwald-Khanna summary), which are fixed-size per group.
-"""
+"""Distinct counts and quantiles with Spark's own sketches, which are fixed-size per group."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _fold(summary: pd.Series, batch: pd.Series, capacity: int) -> pd.Series:
-    merged = summary.add(batch.value_counts(), fill_value=0)
-    if len(merged) > capacity:
-        cut = merged.nlargest(capacity + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
-
-
-def frequent_items(df: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Estimated counts of the frequent values of ``column``: (item, count)."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            summary = _fold(summary, pdf[column].dropna(), capacity)
-        yield pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-    partial = df.select(column).mapInPandas(summarise, "item string, count long")
-    return partial.groupBy("item").agg(F.sum("count").cast("long").alias("count"))
-
-
 def approx_distinct(c: str | Column, rsd: float = 0.01) -> Column:
     """HyperLogLog++ distinct count with relative standard deviation ``rsd`` (fixed memory per group)."""
     return F.approx_count_distinct(c, rsd)

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlens.operators.joins import small_side
 from lessonlens.operators.profile import issue_rows
 from lessonlens.sources import tables
 
@@ -76,7 +75,7 @@ def views_quality_report(views: DataFrame, chapters: DataFrame) -> DataFrame:
     and two distinct counts as scalar subqueries; the counts come back as a
     single row and are unpivoted.
     """
-    known = small_side(chapters.select("chapter_id").distinct().withColumn("known", F.lit(True)))
+    known = chapters.select("chapter_id").distinct().withColumn("known", F.lit(True))
     records = views.select("user_id", "chapter_id", "viewed_at")
     flagged = records.join(known, "chapter_id", "left")
     totals = flagged.agg(

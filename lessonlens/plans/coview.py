@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.operators.graph import connected_components, pagerank, undirected
-from lessonlens.plans.viewing import course_coview_pairs, user_courses
+from lessonlens.operators.lineage import cut_lineage
+from lessonlens.plans.viewing import pairs_of_courses, user_courses
 from lessonlens.sources import tables
 
 MIN_SHARED = 2
 
 
-def viewed_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
-    """The graph's nodes: every course with at least one viewer."""
-    return user_courses(views, chapters).select(F.col("course_id").alias("node")).distinct()
+def coview_graph(views: DataFrame, chapters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph's nodes, every course with a viewer, and its weighted pairs; the views are read once."""
+    courses = cut_lineage(user_courses(views, chapters))
+    return courses.select(F.col("course_id").alias("node")).distinct(), cut_lineage(pairs_of_courses(courses))
 
 
 def course_coview_components(views: DataFrame, chapters: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
@@ -27,8 +29,7 @@ def course_coview_components(views: DataFrame, chapters: DataFrame, min_shared:
     component_id is the smallest course_id of the component; a course without
     links is a component of its own.
     """
-    nodes = viewed_courses(views, chapters)
-    pairs = course_coview_pairs(views, chapters)
+    nodes, pairs = coview_graph(views, chapters)
     links = pairs.where(F.col("n_users") >= min_shared).select(
         F.col("course_a").alias("src"), F.col("course_b").alias("dst")
     )
@@ -41,8 +42,7 @@ def course_coview_components(views: DataFrame, chapters: DataFrame, min_shared:
 
 def course_pagerank(views: DataFrame, chapters: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """(course_id, rank): PageRank of the co-viewing graph weighted by shared viewers."""
-    nodes = viewed_courses(views, chapters)
-    pairs = course_coview_pairs(views, chapters)
+    nodes, pairs = coview_graph(views, chapters)
     links = undirected(pairs, "course_a", "course_b", "n_users")
     ranks = pagerank(nodes, links, tolerance=tolerance)
     return ranks.select(F.col("node").alias("course_id"), "rank")

@@ -9,7 +9,7 @@ Plan shape (checked with ``explain``):
 1. distinct (user_id, chapter_id): hash aggregate with a map-side partial
    aggregate, so redelivered copies and re-watches collapse before the shuffle
    and a hot chapter or heavy user cannot pile its raw rows into one task;
-2. broadcast join to the chapter catalog (its size is checked first), which
+2. join to the chapter catalog, broadcast while it is small, which
    keeps repeated catalog rows as repeated matches and drops unknown chapters;
 3. count per (user_id, course_id): a second partial/final aggregate whose groups
    are bounded by the size of a course;
@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 from lessonlens.functions.calendar import utc_month
 from lessonlens.functions.completion import completion_points, completion_ratio
 from lessonlens.operators.lineage import cut_lineage
-from lessonlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, has_at_most, small_side
 from lessonlens.sources import tables
 from lessonlens.sources.text import read_positional, read_table_dir, write_lines, write_table
 from lessonlens.sources.workspace import fresh_dir
@@ -41,40 +40,22 @@ def ranking_order() -> tuple[Column, ...]:
 
 
 class Catalog:
-    """The chapter catalog with its per-course totals, broadcast when proven small.
+    """The chapter catalog with its per-course totals.
 
-    The check runs once; the totals are an aggregate of the checked table and so
-    can be no larger.
+    Spark broadcasts them while they are below its size limit for broadcasts and
+    otherwise shuffles, splitting hot chapters.
     """
 
-    def __init__(self, chapters: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
+    def __init__(self, chapters: DataFrame):
         self.chapters = chapters.select("chapter_id", "course_id")
-        self.small = has_at_most(self.chapters, max_rows)
         self.totals = chapters_per_course(self.chapters)
 
-    def _maybe_broadcast(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.small else df
-
-    @property
-    def chapters_side(self) -> DataFrame:
-        return self._maybe_broadcast(self.chapters)
-
-    @property
-    def totals_side(self) -> DataFrame:
-        return self._maybe_broadcast(self.totals)
-
 
 def as_catalog(chapters) -> Catalog:
-    """Accept a chapters DataFrame or an already checked ``Catalog``."""
+    """Accept a chapters DataFrame or a ``Catalog``."""
     return chapters if isinstance(chapters, Catalog) else Catalog(chapters)
 
 
-def titles_side(titles: DataFrame) -> DataFrame:
-    """(course_id, title), broadcast when proven small."""
-    titles = titles.select("course_id", "title")
-    return small_side(titles)
-
-
 # --------------------------------------------------------------------------- building blocks
 
 
@@ -96,7 +77,7 @@ def views_with_courses(pairs: DataFrame, catalog: Catalog) -> DataFrame:
 
     Repeated catalog rows match repeatedly; unknown chapters drop out.
     """
-    return pairs.join(catalog.chapters_side, "chapter_id", "inner")
+    return pairs.join(catalog.chapters, "chapter_id", "inner")
 
 
 def chapters_watched(joined: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -106,7 +87,7 @@ def chapters_watched(joined: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
 
 def with_chapter_totals(watched: DataFrame, catalog: Catalog) -> DataFrame:
     """Puts the course's chapter count beside each user's count."""
-    return watched.join(catalog.totals_side, "course_id", "inner")
+    return watched.join(catalog.totals, "course_id", "inner")
 
 
 def points_from_pairs(pairs: DataFrame, catalog: Catalog, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -151,7 +132,7 @@ def course_ranking(views: DataFrame, chapters, titles: DataFrame) -> DataFrame:
     Ties are broken by course_id, then title; a course with two title rows appears twice.
     """
     scores = course_scores(views, chapters)
-    ranked = scores.join(titles_side(titles), "course_id", "inner")
+    ranked = scores.join(titles.select("course_id", "title"), "course_id", "inner")
     return ranked.select("course_id", "title", "score").orderBy(*ranking_order())
 
 
@@ -180,7 +161,7 @@ def monthly_course_ranking(views: DataFrame, chapters, titles: DataFrame) -> Dat
     pairs = _viewed_pairs(dated, {"month": utc_month(F.col("viewed_at"))})
     points = points_from_pairs(pairs, catalog, keys=("month",))
     scores = points.groupBy("month", "course_id").agg(F.sum("points").cast("long").alias("score"))
-    titled = scores.join(titles_side(titles), "course_id", "inner")
+    titled = scores.join(titles.select("course_id", "title"), "course_id", "inner")
     w = Window.partitionBy("month").orderBy(F.col("score").desc())
     return titled.select(
         "month", "course_id", "title", "score", F.rank().over(w).cast("long").alias("rank")
@@ -202,7 +183,7 @@ def views_of_unknown_chapters(views: DataFrame, chapters: DataFrame) -> DataFram
     A broadcast anti join against the catalog's chapter ids runs on the map side;
     only the surviving (rare) rows are shuffled for the counts.
     """
-    known = small_side(chapters.select("chapter_id").distinct())
+    known = chapters.select("chapter_id").distinct()
     unknown = views.where(F.col("chapter_id").isNotNull()).join(known, "chapter_id", "left_anti")
     return unknown.groupBy("chapter_id").agg(
         F.count(F.lit(1)).alias("n_views"), F.count_distinct("user_id").alias("n_users")
@@ -227,7 +208,7 @@ def chapter_reach(views: DataFrame, chapters: DataFrame) -> DataFrame:
     Viewer counts come from distinct (user, chapter) pairs joined to the distinct
     catalog pairs; both counts are exact distinct counts done by aggregation.
     """
-    catalog = small_side(chapters.select("chapter_id", "course_id").distinct())
+    catalog = chapters.select("chapter_id", "course_id").distinct()
     pairs = _viewed_pairs(views)
     seen = pairs.join(catalog, "chapter_id", "inner")
     per_chapter = seen.groupBy("course_id", "chapter_id").agg(F.count(F.lit(1)).alias("n_viewers"))

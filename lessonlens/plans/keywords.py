@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lessonlens.functions.text import fold_ascii_case, is_visible, strip_non_letters, strip_trailing_cr, tokenize
-from lessonlens.operators.joins import small_side
-from lessonlens.operators.sketches import frequent_items
 from lessonlens.operators.topk import salted_top_k_per_group, top_k
 from lessonlens.sources import tables
 from lessonlens.sources.text import read_table_dir, read_text_lines, read_word_set, write_table
@@ -29,9 +27,8 @@ def word_order():
 
 
 def boring_word_set(boring_words: DataFrame) -> DataFrame:
-    """The list as a set of exact strings (not trimmed, not case-folded), broadcast when proven small."""
-    words = boring_words.select("word").distinct()
-    return small_side(words)
+    """The list as a set of exact strings (not trimmed, not case-folded)."""
+    return boring_words.select("word").distinct()
 
 
 def subtitle_tokens(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -119,19 +116,15 @@ def derive_boring_words(lines: DataFrame) -> DataFrame:
     return per_word.where(F.col("n_courses") == n_courses).select("word")
 
 
-def approx_top_keywords(lines: DataFrame, boring_words: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
+def approx_top_keywords(lines: DataFrame, boring_words: DataFrame, k: int = 10, capacity: int = 10_000) -> DataFrame:
     """The k most frequent non-boring words estimated with bounded memory.
 
-    Each partition keeps a frequent-items summary of at most ``capacity``
-    counters; estimates undercount by at most (tokens / (capacity + 1)).
+    Spark's frequent-items sketch tracks ``capacity`` words a task; an estimate is
+    off by at most 3.5 / ``capacity`` of all tokens.
     """
     tokens = remove_boring(subtitle_tokens(lines, keep=()), boring_words)
-    estimates = frequent_items(tokens, "word", capacity)
-    return (
-        estimates.select(F.col("item").alias("word"), F.col("count").alias("n_est"))
-        .orderBy(F.col("n_est").desc(), F.col("word").asc())
-        .limit(k)
-    )
+    top = tokens.select(F.expr(f"approx_top_k(word, {k}, {capacity})").alias("top")).select(F.explode("top").alias("t"))
+    return top.select("t.item", "t.count").toDF("word", "n_est").orderBy(F.desc("n_est"), "word")
 
 
 # A subtitle time line: start and end of a cue, hours:minutes:seconds,milliseconds.

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from lessonlens.functions import logs as L
 from lessonlens.functions.calendar import utc_date, utc_minute
-from lessonlens.operators.joins import small_side
 from lessonlens.operators.lineage import cut_lineage
 from lessonlens.operators.profile import partition_profile
 from lessonlens.sources import tables
@@ -106,11 +105,9 @@ def log_anomaly_scores(lines: DataFrame) -> DataFrame:
     timed = lines.where(L.is_well_formed(value)).select(
         F.upper(F.trim(L.level(value))).alias("level"), utc_minute(L.line_time(value)).alias("minute")
     ).where(F.col("minute").isNotNull())
-    per_level = timed.groupBy("minute", "level").agg(F.count(F.lit(1)).alias("n"))
-    shares = small_side(
-        per_level.groupBy("level").agg(F.sum("n").alias("level_total")).withColumn(
-            "share", F.col("level_total") / F.sum("level_total").over(Window.partitionBy())
-        )
+    per_level = cut_lineage(timed.groupBy("minute", "level").agg(F.count(F.lit(1)).alias("n")))
+    shares = per_level.groupBy("level").agg(F.sum("n").alias("level_total")).withColumn(
+        "share", F.col("level_total") / F.sum("level_total").over(Window.partitionBy())
     )
     per_minute = cut_lineage(
         per_level.join(shares, "level").groupBy("minute").agg(

@@ -135,7 +135,7 @@ def merge_views(views: DataFrame, chapters: DataFrame, table_dir: str) -> None:
     seen_dir = f"{table_dir}/seen"
     append_new(pairs, seen_dir, SEEN, ("user_bucket", "user_id", "chapter_id"), ("user_bucket",), buckets)
 
-    touched = pairs.join(catalog.chapters_side, "chapter_id").select("user_bucket", "user_id", "course_id").distinct()
+    touched = pairs.join(catalog.chapters, "chapter_id").select("user_bucket", "user_id", "course_id").distinct()
     seen = in_partitions(spark.read.schema(SEEN).parquet(seen_dir), "user_bucket", buckets)
     relevant = seen.join(touched.select("user_bucket", "user_id").distinct(), ["user_bucket", "user_id"], "left_semi")
     recomputed = points_from_pairs(relevant.select("user_id", "chapter_id"), catalog).join(

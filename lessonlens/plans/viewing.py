@@ -10,13 +10,11 @@ before it is counted.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.functions.calendar import utc_date
-from lessonlens.operators.joins import small_side
+from lessonlens.operators.lineage import cut_lineage
 from lessonlens.operators.profile import hot_keys
 from lessonlens.operators.sketches import approx_distinct
 from lessonlens.sources import tables
@@ -31,9 +29,8 @@ def distinct_records(views: DataFrame) -> DataFrame:
 
 
 def catalog_pairs(chapters: DataFrame) -> DataFrame:
-    """Distinct (chapter_id, course_id) pairs, broadcast when proven small."""
-    pairs = chapters.select("chapter_id", "course_id").distinct()
-    return small_side(pairs)
+    """Distinct (chapter_id, course_id) pairs."""
+    return chapters.select("chapter_id", "course_id").distinct()
 
 
 def user_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -163,52 +160,20 @@ def viewing_sessions(
 # --------------------------------------------------------------------------- co-viewing
 
 
-def _pair_counts(batches, block: int = 2048):
-    """Course pair counts of each batch of (user, courses) rows by a matrix product.
+def pairs_of_courses(courses: DataFrame) -> DataFrame:
+    """(course_a < course_b, n_users) from distinct (user_id, course_id) rows.
 
-    X is the batch's user-by-course incidence matrix; X^T X holds, for every pair
-    of courses, the users of the batch who viewed both.  Columns are processed in
-    blocks so that memory stays bounded for a large catalog.
+    A viewer has at most one row per course of the catalog, and each task adds
+    up its own pairs before the shuffle.
     """
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        lists = pdf["courses"].tolist()
-        lengths = np.fromiter((len(x) for x in lists), dtype=np.int64, count=len(lists))
-        flat = np.concatenate([np.asarray(x, dtype=np.int64) for x in lists]) if lengths.sum() else np.empty(0, np.int64)
-        rows = np.repeat(np.arange(len(lists)), lengths)
-        ids, cols = np.unique(flat, return_inverse=True)
-        n_users, n_courses = len(lists), len(ids)
-        for lo_a in range(0, n_courses, block):
-            for lo_b in range(lo_a, n_courses, block):
-                xa = _dense(rows, cols, n_users, lo_a, min(lo_a + block, n_courses))
-                xb = xa if lo_b == lo_a else _dense(rows, cols, n_users, lo_b, min(lo_b + block, n_courses))
-                g = xa.T @ xb
-                ia, ib = np.nonzero(g)
-                a, b = ids[ia + lo_a], ids[ib + lo_b]
-                keep = a < b
-                if keep.any():
-                    yield pd.DataFrame({"course_a": a[keep], "course_b": b[keep], "n_users": g[ia, ib][keep].astype("int64")})
-
-
-def _dense(rows, cols, n_users, lo, hi):
-    x = np.zeros((n_users, hi - lo), dtype=np.float32)
-    sel = (cols >= lo) & (cols < hi)
-    x[rows[sel], cols[sel] - lo] = 1.0
-    return x
+    a = courses.select("user_id", F.col("course_id").alias("course_a"))
+    b = courses.select("user_id", F.col("course_id").alias("course_b"))
+    return a.join(b, "user_id").where("course_a < course_b").groupBy("course_a", "course_b").agg(F.count(F.lit(1)).alias("n_users"))
 
 
 def course_coview_pairs(views: DataFrame, chapters: DataFrame) -> DataFrame:
-    """(course_a < course_b, n_users): viewers who watched both courses.
-
-    Each viewer's course set is gathered (bounded by the catalog size), each
-    Arrow batch of viewers is reduced to pair counts by one matrix product, and
-    the per-batch counts are summed by a hash aggregate.  No per-viewer pair list
-    is ever materialised.
-    """
-    sets = user_courses(views, chapters).groupBy("user_id").agg(F.collect_list("course_id").alias("courses"))
-    partial = sets.select("courses").mapInPandas(_pair_counts, "course_a long, course_b long, n_users long")
-    return partial.groupBy("course_a", "course_b").agg(F.sum("n_users").cast("long").alias("n_users"))
+    """(course_a < course_b, n_users): viewers who watched both courses."""
+    return pairs_of_courses(cut_lineage(user_courses(views, chapters)))
 
 
 # --------------------------------------------------------------------------- sketches and samples

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from lessonlens.functions.calendar import utc_date, utc_hour
 from lessonlens.plans import progress
-from lessonlens.plans.engagement import titles_side, ranking_order
+from lessonlens.plans.engagement import ranking_order
 from lessonlens.sources import tables
 from lessonlens.sources.ingest import append_new, in_partitions, partition_values
 from lessonlens.sources.workspace import fresh_dir
@@ -178,7 +178,7 @@ def course_ranking_batch(
     if compact_every and (batch_id + 1) % compact_every == 0:
         progress.compact(batch.sparkSession, progress_dir)
     scores = progress.read_course_scores(batch.sparkSession, progress_dir)
-    ranking = scores.join(titles_side(titles), "course_id").select("course_id", "title", "score")
+    ranking = scores.join(titles.select("course_id", "title"), "course_id").select("course_id", "title", "score")
     commit_once(ranking, f"{state_dir}/ranking", batch_id)
 
 
