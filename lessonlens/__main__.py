@@ -4,13 +4,11 @@
     python -m lessonlens run course_ranking /data/learning /data/out/ranking
     python -m lessonlens stream course_ranking_stream /data/learning /shared/work/ranking
     python -m lessonlens report course_ranking /data/out/ranking '/exports/views-*.csv' /exports/chapters.csv /exports/titles.csv
-    python -m lessonlens compact /shared/work/ranking/state/progress
 
 ``run`` writes the job's result as Parquet to the output folder (which must not
 exist yet).  ``stream`` processes what has arrived and stops; run it again with
 the same work folder to continue from its checkpoint.  ``report`` reads text and
-CSV export files and writes the report's lines as text.  ``compact`` folds a
-progress table's append-only log into a snapshot.
+CSV export files and writes the report's lines as text.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ import sys
 from pyspark.sql import SparkSession
 
 from lessonlens.jobs import BATCH_JOBS, STREAM_JOBS
-from lessonlens.plans import progress
 from lessonlens.plans.reports import REPORTS, write_report
 
 
@@ -41,8 +38,6 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("report", choices=sorted(REPORTS))
     report.add_argument("output_dir")
     report.add_argument("files", nargs="+", help="; ".join(f"{name}: {', '.join(files)}" for name, (_, files) in REPORTS.items()))
-    compact = sub.add_parser("compact", help="fold a progress table's log into a new snapshot")
-    compact.add_argument("table_dir")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -53,9 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = SparkSession.builder.appName(f"lessonlens-{args.command}").getOrCreate()
-    if args.command == "compact":
-        progress.compact(spark, args.table_dir)
-    elif args.command == "report":
+    if args.command == "report":
         write_report(spark, args.report, args.output_dir, *args.files)
     elif args.command == "run":
         BATCH_JOBS[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output_dir)

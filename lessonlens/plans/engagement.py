@@ -90,11 +90,10 @@ def with_chapter_totals(watched: DataFrame, catalog: Catalog) -> DataFrame:
     return watched.join(catalog.totals, "course_id", "inner")
 
 
-def points_from_pairs(pairs: DataFrame, catalog: Catalog, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Completion points from distinct (keys..., user_id, chapter_id) pairs."""
-    with_totals = with_chapter_totals(chapters_watched(views_with_courses(pairs, catalog), keys), catalog)
+def with_points(watched: DataFrame, catalog: Catalog, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Adds course size, share and completion points to (keys..., user_id, course_id, watched)."""
     ratio = completion_ratio(F.col("watched"), F.col("n_chapters"))
-    return with_totals.select(
+    return with_chapter_totals(watched, catalog).select(
         *keys,
         "user_id",
         "course_id",
@@ -105,6 +104,11 @@ def points_from_pairs(pairs: DataFrame, catalog: Catalog, keys: tuple[str, ...]
     )
 
 
+def points_from_pairs(pairs: DataFrame, catalog: Catalog, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Completion points from distinct (keys..., user_id, chapter_id) pairs."""
+    return with_points(chapters_watched(views_with_courses(pairs, catalog), keys), catalog, keys)
+
+
 def _viewed_pairs(views: DataFrame, keys: dict[str, Column] | None = None) -> DataFrame:
     keys = keys or {}
     cols = [c.alias(name) for name, c in keys.items()]

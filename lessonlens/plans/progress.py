@@ -1,262 +1,56 @@
 """The per-user course progress table, kept current by merging batches of views.
 
-The table holds ``user_course_points`` rows keyed by (user_id, course_id).  It
-is stored as append-only Parquet tables in one folder:
-
-* ``seen``: the distinct (user_id, chapter_id) pairs merged so far, partitioned
-  by a hash bucket of the user, so a merge reads only the buckets of the users
-  in its batch (dynamic partition pruning on the bucket column);
-* ``log``: progress rows with the version that wrote them, partitioned by
-  version and by the same user bucket; the current row of a key is the one with
-  the highest version;
-* ``versions``: one row per merge, so the next version number is read from a
-  tiny table rather than from the log.
-
-Merging a batch appends its unseen pairs to ``seen``, recomputes the progress of
-every (user, course) the batch touches from ``seen``, and appends only rows that
-differ from the current ones.  A chapter seen in two batches therefore counts
-once, a crash between the two appends is repaired by re-applying the batch, and
-re-applying a batch changes nothing.  Nothing is rewritten or deleted.
-
-``compact`` folds everything merged so far into a snapshot; merges, score
-syncing and reads then start from the newest snapshot and read only the log
-versions after it, so the cost of a merge does not grow with the table's age.
+The table has one row per (user_id, course_id): the columns of
+``user_course_points``, and in ``seen`` the chapters of the course that the user
+has viewed, each with its number of catalog rows.  ``seen`` is what lets a chapter
+that occurs in two batches count once; it is never longer than the course.
+
+A merge reads one folder and writes the whole new table to another, so a merge
+that stops halfway leaves the table as it was and can simply run again.  The
+chapter catalog is taken to be the same for every merge; when it changes, build
+the table anew from all views.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from lessonlens.plans.engagement import Catalog, points_from_pairs
-from lessonlens.sources.ingest import append_new, in_partitions, partition_values
-from lessonlens.sources.tables import read_or_none
-
-USER_BUCKETS = 16
-
-SEEN = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("chapter_id", T.LongType()),
-        T.StructField("user_bucket", T.IntegerType()),
-    ]
-)
-
-PROGRESS_COLUMNS = ("user_id", "course_id", "watched", "n_chapters", "ratio", "points")
-
-LOG = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("course_id", T.LongType()),
-        T.StructField("watched", T.LongType()),
-        T.StructField("n_chapters", T.LongType()),
-        T.StructField("ratio", T.DoubleType()),
-        T.StructField("points", T.LongType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("user_bucket", T.IntegerType()),
-    ]
-)
-
-VERSIONS = T.StructType([T.StructField("version", T.LongType())])
-
-SNAPSHOT = T.StructType([f for f in LOG.fields if f.name != "version"])
-
-
-def _bucket(user_id):
-    return F.pmod(F.xxhash64(user_id), F.lit(USER_BUCKETS)).cast("int")
-
-
-def _current(log: DataFrame) -> DataFrame:
-    latest = Window.partitionBy("user_id", "course_id").orderBy(F.col("version").desc())
-    return log.withColumn("pick", F.row_number().over(latest)).where("pick = 1").drop("pick", "version")
-
-
-BASES = T.StructType([T.StructField("version", T.LongType()), T.StructField("path", T.StringType())])
-
-
-def _base(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
-    """The newest committed snapshot: (version it covers, its folder), or None."""
-    bases = read_or_none(spark, f"{table_dir}/bases", BASES)
-    row = bases.orderBy(F.col("version").desc()).first() if bases is not None else None
-    return (row.version, row.path) if row else None
-
 
-def _log_view(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The log as the newest snapshot (its rows carry the snapshot's version) plus every later version.
+from lessonlens.plans.engagement import as_catalog, distinct_views, with_points
 
-    The log is partitioned by version, so versions already folded into the
-    snapshot are pruned from the scan.
-    """
-    log = read_or_none(spark, f"{table_dir}/log", LOG)
-    base = _base(spark, table_dir)
-    if base is None:
-        return log
-    version, path = base
-    snapshot = spark.read.schema(SNAPSHOT).parquet(f"{path}/progress").select(
-        *PROGRESS_COLUMNS, F.lit(version).cast("long").alias("version"), "user_bucket"
-    )
-    return snapshot if log is None else snapshot.unionByName(log.where(F.col("version") > version))
-
-
-def read_progress(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current progress table: one row per (user_id, course_id)."""
-    log = _log_view(spark, table_dir)
-    if log is None:
-        return spark.createDataFrame([], LOG).select(*PROGRESS_COLUMNS)
-    return _current(log).select(*PROGRESS_COLUMNS)
-
-
-def _next_version(spark: SparkSession, table_dir: str) -> int:
-    versions = read_or_none(spark, f"{table_dir}/versions", VERSIONS)
-    last = versions.agg(F.max("version")).first()[0] if versions is not None else None
-    return (last or 0) + 1
-
-
-def merge_views(views: DataFrame, chapters: DataFrame, table_dir: str) -> None:
-    """Upsert the progress of every (user, course) that ``views`` touches.
-
-    Only the user buckets present in ``views`` are read from ``seen`` and
-    ``log`` (a static partition filter), so a small batch costs little however
-    large the table has grown.
-    """
-    spark = views.sparkSession
-    catalog = Catalog(chapters)
-    pairs = (
-        views.where(F.col("chapter_id").isNotNull())
-        .select("user_id", "chapter_id")
-        .distinct()
-        .withColumn("user_bucket", _bucket(F.col("user_id")))
-        .persist()
-    )
-    buckets = partition_values(pairs, "user_bucket", USER_BUCKETS)
-    seen_dir = f"{table_dir}/seen"
-    append_new(pairs, seen_dir, SEEN, ("user_bucket", "user_id", "chapter_id"), ("user_bucket",), buckets)
+KEYS = ("user_id", "course_id")
 
-    touched = pairs.join(catalog.chapters, "chapter_id").select("user_bucket", "user_id", "course_id").distinct()
-    seen = in_partitions(spark.read.schema(SEEN).parquet(seen_dir), "user_bucket", buckets)
-    relevant = seen.join(touched.select("user_bucket", "user_id").distinct(), ["user_bucket", "user_id"], "left_semi")
-    recomputed = points_from_pairs(relevant.select("user_id", "chapter_id"), catalog).join(
-        touched, ["user_id", "course_id"], "left_semi"
-    ).withColumn("user_bucket", _bucket(F.col("user_id")))
 
-    log_dir = f"{table_dir}/log"
-    log = _log_view(spark, table_dir)
-    version = _next_version(spark, table_dir)
-    changed = recomputed
-    if log is not None:
-        keys = touched.select("user_bucket", "user_id", "course_id")
-        current = _current(in_partitions(log, "user_bucket", buckets).join(keys, ["user_bucket", "user_id", "course_id"], "left_semi"))
-        cond = [recomputed[c].eqNullSafe(current[c]) for c in PROGRESS_COLUMNS]
-        changed = recomputed.join(current, cond, "left_anti")
-    out = changed.select(*PROGRESS_COLUMNS, F.lit(version).cast("long").alias("version"), "user_bucket")
-    out.hint("rebalance", "user_bucket").write.mode("append").partitionBy("version", "user_bucket").parquet(log_dir)
-    spark.createDataFrame([(version,)], VERSIONS).write.mode("append").parquet(f"{table_dir}/versions")
-    pairs.unpersist()
+def _seen_chapters(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """The chapters of each course that each user viewed: (user_id, course_id, seen)."""
+    listed = chapters.groupBy("course_id", "chapter_id").agg(F.count(F.lit(1)).alias("catalog_rows"))
+    viewed = distinct_views(views.where(F.col("chapter_id").isNotNull())).join(listed, "chapter_id")
+    return viewed.groupBy(*KEYS).agg(F.collect_list(F.struct("chapter_id", "catalog_rows")).alias("seen"))
 
 
-# --------------------------------------------------------------------------- course scores kept in step with the log
+def merged_progress(progress: DataFrame | None, views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """``progress`` with the rows that ``views`` touches updated or inserted; None stands for an empty table.
 
-SCORE_DELTAS = T.StructType(
-    [
-        T.StructField("course_id", T.LongType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("delta", T.LongType()),
-    ]
-)
-
-
-def _pending_versions(spark: SparkSession, table_dir: str, folded: int) -> list[int]:
-    """Merged versions after ``folded`` whose score changes are not yet synced.
-
-    Computed with anti joins on the small version tables; only the pending
-    versions (normally the last merge) come back to the driver.
+    Merging the same views again changes nothing.
     """
-    merged = read_or_none(spark, f"{table_dir}/versions", VERSIONS)
-    if merged is None:
-        return []
-    pending = merged.select("version").distinct().where(F.col("version") > folded)
-    for path, schema in ((f"{table_dir}/synced", VERSIONS), (f"{table_dir}/scores", SCORE_DELTAS)):
-        done = read_or_none(spark, path, schema)
-        if done is not None:
-            pending = pending.join(done.select("version").distinct(), "version", "left_anti")
-    return sorted(r.version for r in pending.collect())
+    rows = _seen_chapters(views, chapters)
+    if progress is not None:
+        rows = progress.select(*KEYS, "seen").unionByName(rows)
+    seen = F.sort_array(F.array_distinct(F.flatten(F.collect_list("seen"))))
+    watched = F.aggregate("seen", F.lit(0).cast("long"), lambda total, chapter: total + chapter.catalog_rows)
+    rows = rows.groupBy(*KEYS).agg(seen.alias("seen")).withColumn("watched", watched)
+    return with_points(rows, as_catalog(chapters), ("seen",))
 
 
-def sync_scores(spark: SparkSession, table_dir: str) -> None:
-    """Append the per-course score change of every merge not yet reflected in ``scores``.
+def merge_views(views: DataFrame, chapters: DataFrame, new_dir: str, table_dir: str | None = None) -> None:
+    """Merge ``views`` into the progress table at ``table_dir`` and write the result to ``new_dir``.
 
-    A version's change is, per course, the sum of (new points - previous points)
-    of the keys it rewrote.  Only the log partitions of pending versions, and
-    the user buckets of the keys they rewrote, are read.  A version is synced
-    once: versions found in ``scores`` or in ``synced`` are skipped, so the step
-    is idempotent and also repairs a crash anywhere in a merge.
+    Without ``table_dir`` the table is built from ``views`` alone.
     """
-    scores_dir = f"{table_dir}/scores"
-    base = _base(spark, table_dir)
-    pending = _pending_versions(spark, table_dir, base[0] if base else 0)
-    log = _log_view(spark, table_dir)
-    if not pending or log is None:
-        return
-    rewritten = in_partitions(log, "version", pending)
-    keys = rewritten.select("user_bucket", "user_id", "course_id").distinct()
-    buckets = partition_values(keys, "user_bucket", USER_BUCKETS)
-    history = (
-        in_partitions(log, "user_bucket", buckets)
-        .where(F.col("version") <= max(pending))
-        .join(keys, ["user_bucket", "user_id", "course_id"], "left_semi")
-    )
-    by_key = Window.partitionBy("user_id", "course_id").orderBy("version")
-    steps = history.withColumn("previous", F.lag("points").over(by_key)).where(F.col("version").isin(pending))
-    deltas = steps.groupBy("course_id", "version").agg(
-        F.sum(F.col("points") - F.coalesce(F.col("previous"), F.lit(0))).cast("long").alias("delta")
-    )
-    deltas.write.mode("append").parquet(scores_dir)
-    spark.createDataFrame([(v,) for v in pending], VERSIONS).write.mode("append").parquet(f"{table_dir}/synced")
-
-
-def read_course_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current summed points per course: the snapshot's scores plus every later synced change."""
-    synced = read_or_none(spark, f"{table_dir}/scores", SCORE_DELTAS)
-    base = _base(spark, table_dir)
-    parts = []
-    if base is not None:
-        version, path = base
-        parts.append(spark.read.schema(COURSE_SCORES).parquet(f"{path}/scores").withColumnRenamed("score", "delta"))
-        if synced is not None:
-            synced = synced.where(F.col("version") > version)
-    if synced is not None:
-        parts.append(synced.select("course_id", "delta"))
-    if not parts:
-        return spark.createDataFrame([], COURSE_SCORES)
-    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return changes.groupBy("course_id").agg(F.sum("delta").cast("long").alias("score"))
+    progress = views.sparkSession.read.parquet(table_dir) if table_dir else None
+    merged_progress(progress, views, chapters).write.parquet(new_dir)
 
 
-COURSE_SCORES = T.StructType([T.StructField("course_id", T.LongType()), T.StructField("score", T.LongType())])
-
-
-def compact(spark: SparkSession, table_dir: str) -> None:
-    """Fold the log and the score changes into a new snapshot; later reads start from it.
-
-    Scores are synced first, then the current progress rows and course scores
-    are written to a fresh folder, and only then is the snapshot committed by
-    appending its version and folder to ``bases``.  An interrupted compaction
-    leaves an uncommitted folder that no reader looks at.  Nothing is deleted;
-    old log versions are simply no longer read.
-    """
-    sync_scores(spark, table_dir)
-    versions = read_or_none(spark, f"{table_dir}/versions", VERSIONS)
-    latest = versions.agg(F.max("version")).first()[0] if versions is not None else None
-    base = _base(spark, table_dir)
-    if latest is None or (base is not None and base[0] >= latest):
-        return
-    version = latest
-    path = f"{table_dir}/snapshots/{uuid.uuid4().hex}"
-    log = _log_view(spark, table_dir)
-    current = _current(log.where(F.col("version") <= version)).select(*SNAPSHOT.fieldNames())
-    current.hint("rebalance", "user_bucket").write.partitionBy("user_bucket").parquet(f"{path}/progress")
-    read_course_scores(spark, table_dir).write.parquet(f"{path}/scores")
-    spark.createDataFrame([(version, path)], BASES).write.mode("append").parquet(f"{table_dir}/bases")
+def read_progress(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The progress table with the columns of ``user_course_points``."""
+    return spark.read.parquet(table_dir).drop("seen")

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lessonlens.functions.calendar import utc_date, utc_hour
-from lessonlens.plans import progress
-from lessonlens.plans.engagement import ranking_order
+from lessonlens.functions.calendar import utc_hour
+from lessonlens.functions.completion import completion_points, completion_ratio
+from lessonlens.plans.engagement import as_catalog, ranking_order, views_with_courses, with_chapter_totals
 from lessonlens.sources import tables
-from lessonlens.sources.ingest import append_new, in_partitions, partition_values
 from lessonlens.sources.workspace import fresh_dir
-from lessonlens.streaming.common import commit_once, latest_per_key, read_committed, run_available, stream_table
+from lessonlens.streaming.common import commit_once, newest_batch, read_committed, run_available, stream_table
 
 VIEW_KEYS = ["user_id", "chapter_id", "viewed_at"]
 
@@ -20,9 +19,6 @@ VIEW_KEYS = ["user_id", "chapter_id", "viewed_at"]
 # --------------------------------------------------------------------------- de-duplication
 
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def dedupe_views(stream: DataFrame) -> DataFrame:
     """Drop redelivered copies: one row per distinct (user_id, chapter_id, viewed_at), however late.
 
@@ -33,17 +29,8 @@ def dedupe_views(stream: DataFrame) -> DataFrame:
 
 
 def dedupe_views_stream(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
-    """Append de-duplicated records to the Parquet views table at ``output_dir`` (exactly once).
-
-    The state is kept in RocksDB, on the executors' disks rather than in their heaps.
-    """
-    conf, key = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(key, None)
-    conf.set(key, ROCKSDB)
-    try:
-        run_available(dedupe_views(stream), checkpoint_dir, sink_path=output_dir)
-    finally:
-        conf.unset(key) if before is None else conf.set(key, before)
+    """Append de-duplicated records to the Parquet views table at ``output_dir`` (exactly once)."""
+    run_available(dedupe_views(stream), checkpoint_dir, sink_path=output_dir)
 
 
 def dedupe_views_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -54,87 +41,38 @@ def dedupe_views_stream_job(spark: SparkSession, tables_dir: str, work_dir: str
 
 # --------------------------------------------------------------------------- hourly counts
 
-HOUR_VIEWS = T.StructType(
-    [T.StructField("hour_start", T.TimestampType()), T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())]
-)
-HOUR_VIEWERS = T.StructType(
-    [
-        T.StructField("hour_start", T.TimestampType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
+HOUR_COUNTS = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("n", T.LongType())])
 
 
-HOURLY = T.StructType(
-    [
-        T.StructField("hour_start", T.TimestampType()),
-        T.StructField("n_views", T.LongType()),
-        T.StructField("n_viewers", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
-def hourly_views_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Fold one micro-batch into the hourly tables and rewrite the results of the hours it touched.
+def hourly_views_stream(stream: DataFrame, state_dir: str, checkpoint_dir: str) -> None:
+    """Count records and new viewers per hour over what has arrived.
 
-    * ``views``: per-batch record counts per hour, committed once per batch;
-    * ``viewers``: distinct (hour, user) pairs, appended only when new and
-      partitioned by day so the check reads only the days in the batch;
-    * ``hourly``: the output table; each batch appends the new totals of the
-      hours it touched (late records included), committed once under its batch
-      id, and the newest row of an hour is its current result.
+    Two queries read the stream: one counts records, the other the users that an
+    hour hasn't had before, which Spark's state store knows.  Each batch adds its
+    counts to the tables ``n_views`` and ``n_viewers`` in ``state_dir`` and reads
+    nothing of earlier batches.  A late record adds to its own hour.
     """
-    spark = batch.sparkSession
-    dated = batch.where(F.col("viewed_at").isNotNull()).select(
-        utc_hour(F.col("viewed_at")).alias("hour_start"), "user_id"
-    )
-    counts = dated.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n"))
-    commit_once(counts, f"{state_dir}/views", batch_id)
-    viewers = dated.distinct().withColumn("day", utc_date(F.col("hour_start")))
-    days = partition_values(viewers, "day")
-    append_new(
-        viewers,
-        f"{state_dir}/viewers",
-        HOUR_VIEWERS,
-        ("day", "hour_start", "user_id"),
-        partition_by=("day",),
-        only_partitions=days,
-    )
-    touched = counts.select("hour_start")
-    all_views = read_committed(spark, f"{state_dir}/views", HOUR_VIEWS)
-    all_viewers = tables.read_or_none(spark, f"{state_dir}/viewers", HOUR_VIEWERS)
-    if all_views is None or all_viewers is None:
-        return
-    if days is not None:
-        all_viewers = in_partitions(all_viewers, "day", days)
-    totals = _hour_totals(all_views.join(touched, "hour_start", "left_semi"), all_viewers.join(touched, "hour_start", "left_semi"))
-    commit_once(totals, f"{state_dir}/hourly", batch_id)
+    dated = stream.where(F.col("viewed_at").isNotNull()).select(utc_hour(F.col("viewed_at")).alias("hour_start"), "user_id")
+    _add_hour_counts(dated, F.count(F.lit(1)), f"{state_dir}/n_views", f"{checkpoint_dir}/n_views")
+    _add_hour_counts(dated.dropDuplicates(), F.count("user_id"), f"{state_dir}/n_viewers", f"{checkpoint_dir}/n_viewers")
 
 
-def _hour_totals(views: DataFrame, viewers: DataFrame) -> DataFrame:
-    n_views = views.groupBy("hour_start").agg(F.sum("n").cast("long").alias("n_views"))
-    n_viewers = viewers.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n_viewers"))
-    return n_views.join(n_viewers, "hour_start")
-
-
-def hourly_views(spark: SparkSession, state_dir: str) -> DataFrame:
-    """(hour_start, n_views, n_viewers): the newest result of every hour in the output table."""
-    results = read_committed(spark, f"{state_dir}/hourly", HOURLY)
-    if results is None:
-        return spark.createDataFrame([], "hour_start timestamp, n_views long, n_viewers long")
-    return latest_per_key(results, ("hour_start",))
+def _add_hour_counts(records: DataFrame, count, table_dir: str, checkpoint_dir: str) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        commit_once(batch.groupBy("hour_start").agg(count.alias("n")), table_dir, batch_id)
 
+    run_available(records, checkpoint_dir, handle)
 
-def hourly_views_stream(stream: DataFrame, state_dir: str, checkpoint_dir: str) -> None:
-    """Run the hourly counts over what has arrived; tables go to ``state_dir``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        hourly_views_batch(batch, batch_id, state_dir)
-        batch.unpersist()
 
-    run_available(stream.select("user_id", "chapter_id", "viewed_at"), checkpoint_dir, handle)
+def hourly_views(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(hour_start, n_views, n_viewers): the sums of all batches' counts."""
+    names = ("n_views", "n_viewers")
+    counts = spark.createDataFrame([], "hour_start timestamp, n_views long, n_viewers long")
+    for name in names:
+        added = read_committed(spark, f"{state_dir}/{name}", HOUR_COUNTS)
+        if added is not None:
+            counts = counts.unionByName(added.withColumnRenamed("n", name), allowMissingColumns=True)
+    return counts.groupBy("hour_start").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))
 
 
 def hourly_views_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -145,67 +83,67 @@ def hourly_views_stream_job(spark: SparkSession, tables_dir: str, work_dir: str
 
 # --------------------------------------------------------------------------- live course ranking
 
-RANKING = T.StructType(
-    [
-        T.StructField("course_id", T.LongType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("score", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
+SCORES = T.StructType(
+    [T.StructField("course_id", T.LongType()), T.StructField("score", T.LongType()), T.StructField("batch_id", T.LongType())]
 )
+RANKING = T.StructType([SCORES["course_id"], T.StructField("title", T.StringType()), SCORES["score"], SCORES["batch_id"]])
 
 
-def course_ranking_batch(
-    batch: DataFrame,
-    batch_id: int,
-    chapters: DataFrame,
-    titles: DataFrame,
-    state_dir: str,
-    compact_every: int | None = None,
-) -> None:
-    """Merge one micro-batch into the progress state, update course scores and rewrite the ranking.
-
-    Points of a (user, course) are replaced, not added: the progress state
-    recomputes them from every distinct chapter the user has seen, and course
-    scores move by the difference.  The ranking snapshot of the batch is
-    committed once under its batch id.  Every ``compact_every`` batches the
-    progress state is folded into a snapshot, so later batches read only
-    what changed since.
+def progress_steps(stream: DataFrame, chapters: DataFrame) -> DataFrame:
+    """How far the users who saw new chapters got: (course_id, n_chapters, before, after).
+
+    Re-watches and redelivered copies are dropped first, so a user's chapter is
+    counted when it first arrives.  The state of a user in a course is the time of
+    the micro-batch that brought each chapter, never more than the course has; it
+    tells this batch's chapters from earlier ones.
+    """
+    catalog = as_catalog(chapters)
+    catalog.chapters = with_chapter_totals(catalog.chapters, catalog)
+    pairs = stream.where(F.col("chapter_id").isNotNull()).select("user_id", "chapter_id").dropDuplicates()
+    this_batch = F.current_timestamp()
+    watched = views_with_courses(pairs, catalog).withColumn("arrival", this_batch).groupBy("user_id", "course_id").agg(
+        F.max("n_chapters").alias("n_chapters"), F.collect_list("arrival").alias("arrivals")
+    )
+    earlier = F.filter("arrivals", lambda arrival: arrival != this_batch)
+    return watched.select("course_id", "n_chapters", F.size(earlier).alias("before"), F.size("arrivals").alias("after"))
+
+
+def course_ranking_batch(steps: DataFrame, batch_id: int, titles: DataFrame, state_dir: str) -> None:
+    """Move the course scores by the points that users gained, and write the new ranking.
+
+    Only the scores of the batch before are read, one row per course.
     """
-    progress_dir = f"{state_dir}/progress"
-    progress.merge_views(batch, chapters, progress_dir)
-    progress.sync_scores(batch.sparkSession, progress_dir)
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        progress.compact(batch.sparkSession, progress_dir)
-    scores = progress.read_course_scores(batch.sparkSession, progress_dir)
-    ranking = scores.join(titles.select("course_id", "title"), "course_id").select("course_id", "title", "score")
-    commit_once(ranking, f"{state_dir}/ranking", batch_id)
+    before, after = (completion_points(completion_ratio(F.col(c), F.col("n_chapters"))) for c in ("before", "after"))
+    scores = steps.select("course_id", (after - before).alias("score"))
+    last = newest_batch(steps.sparkSession, f"{state_dir}/scores", SCORES, before=batch_id)
+    if last is not None:
+        scores = scores.unionByName(last.drop("batch_id"))
+    commit_once(scores.groupBy("course_id").agg(F.sum("score").alias("score")), f"{state_dir}/scores", batch_id)
+    scores = newest_batch(steps.sparkSession, f"{state_dir}/scores", SCORES).drop("batch_id")
+    commit_once(scores.join(titles.select("course_id", "title"), "course_id"), f"{state_dir}/ranking", batch_id)
 
 
 def current_ranking(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest ranking snapshot, ordered."""
-    snapshots = read_committed(spark, f"{state_dir}/ranking", RANKING)
-    if snapshots is None:
+    """The ranking after the newest batch, ordered."""
+    ranking = newest_batch(spark, f"{state_dir}/ranking", RANKING)
+    if ranking is None:
         return spark.createDataFrame([], "course_id long, title string, score long")
-    newest = snapshots.agg(F.max("batch_id")).scalar()
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id").orderBy(*ranking_order())
+    return ranking.drop("batch_id").orderBy(*ranking_order())
 
 
 def course_ranking_stream(
-    stream: DataFrame,
-    chapters: DataFrame,
-    titles: DataFrame,
-    state_dir: str,
-    checkpoint_dir: str,
-    compact_every: int | None = 100,
+    stream: DataFrame, chapters: DataFrame, titles: DataFrame, state_dir: str, checkpoint_dir: str
 ) -> None:
-    """Run the live ranking over what has arrived; progress state and ranking snapshots go to ``state_dir``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        course_ranking_batch(batch, batch_id, chapters, titles, state_dir, compact_every)
-        batch.unpersist()
+    """Run the live ranking over what has arrived; scores and rankings go to ``state_dir``.
+
+    What each user has seen is kept in the query's state, so a batch costs what
+    its own users cost, however long the history is.  The chapter catalog must
+    stay the same; after a change, start anew with empty folders.
+    """
+    def handle(steps: DataFrame, batch_id: int) -> None:
+        course_ranking_batch(steps, batch_id, titles, state_dir)
 
-    run_available(stream.select("user_id", "chapter_id"), checkpoint_dir, handle)
+    run_available(progress_steps(stream, chapters), checkpoint_dir, handle, output_mode="update")
 
 
 def course_ranking_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

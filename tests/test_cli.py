@@ -28,7 +28,7 @@ def test_tables_can_be_queried_in_sql(spark, sf001):
     assert n == spark.read.parquet(f"{sf001}/exam_results.parquet").where("subject = 'Modern Art'").count()
 
 
-def test_stream_and_compact_commands(spark, sf001):
+def test_stream_command(spark, sf001):
     from lessonlens.streaming import log_stream
 
     work = f"{tempfile.mkdtemp(prefix='cli-stream-')}/work"
@@ -36,7 +36,3 @@ def test_stream_and_compact_commands(spark, sf001):
     assert main(["stream", "log_level_summary_stream", sf001, work]) == 0
     first = sorted(map(tuple, log_stream.level_summary(spark, f"{work}/state").collect()))
     assert first and all(n_levels == len(first) for _, _, n_levels in first)
-
-    ranking_work = f"{tempfile.mkdtemp(prefix='cli-ranking-')}/work"
-    assert main(["stream", "course_ranking_stream", sf001, ranking_work]) == 0
-    assert main(["compact", f"{ranking_work}/state/progress"]) == 0

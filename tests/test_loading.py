@@ -50,15 +50,13 @@ def test_progress_merge_equals_one_batch(spark, odd):
     cut = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
     first = views.where(F.col("viewed_at").isNull() | (F.col("viewed_at") < F.lit(cut)))
     second = views.where(F.col("viewed_at") >= F.lit(cut))
-    table = fresh("progress")
-    progress.merge_views(first, chapters, table)
-    progress.merge_views(second, chapters, table)
-    progress.merge_views(second, chapters, table)
-    got = progress.read_progress(spark, table)
-    assert_same(got, duck(odd), engagement.USER_COURSE_POINTS_SQL)
-    progress.sync_scores(spark, table)
-    progress.sync_scores(spark, table)
-    assert_same(progress.read_course_scores(spark, table), duck(odd), engagement.COURSE_SCORES_SQL)
+    built, merged, again = fresh("progress"), fresh("progress"), fresh("progress")
+    progress.merge_views(first, chapters, built)
+    progress.merge_views(second, chapters, merged, built)
+    progress.merge_views(second, chapters, again, merged)
+    assert_same(progress.read_progress(spark, merged), duck(odd), engagement.USER_COURSE_POINTS_SQL)
+    assert spark.read.parquet(again).exceptAll(spark.read.parquet(merged)).isEmpty()
+    assert spark.read.parquet(merged).exceptAll(spark.read.parquet(again)).isEmpty()
 
 
 def test_text_readers_round_trip(spark):
@@ -104,20 +102,3 @@ def test_log_jobs_quarantine_malformed_lines(spark, odd):
     lines = tables.log_lines(spark, odd)
     assert parsed.count() + rejected.count() == lines.count()
     assert rejected.join(parsed, "line_id").count() == 0
-
-
-def test_progress_compaction_keeps_results(spark, odd):
-    views = tables.chapter_views(spark, odd)
-    chapters = tables.chapters(spark, odd)
-    cut = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
-    first = views.where(F.col("viewed_at").isNull() | (F.col("viewed_at") < F.lit(cut)))
-    second = views.where(F.col("viewed_at") >= F.lit(cut))
-    table = fresh("progress")
-    progress.merge_views(first, chapters, table)
-    progress.compact(spark, table)
-    progress.merge_views(second, chapters, table)
-    progress.compact(spark, table)
-    progress.merge_views(second, chapters, table)
-    progress.sync_scores(spark, table)
-    assert_same(progress.read_progress(spark, table), duck(odd), engagement.USER_COURSE_POINTS_SQL)
-    assert_same(progress.read_course_scores(spark, table), duck(odd), engagement.COURSE_SCORES_SQL)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import shutil
 import tempfile
 
 import pyarrow as pa
@@ -124,9 +125,7 @@ def test_course_ranking_stream(spark):
     titles = spark.createDataFrame(TITLES, tables.COURSE_TITLES)
     work = run_in_arrivals(
         spark, rows, tables.CHAPTER_VIEWS,
-        lambda s, w: view_stream.course_ranking_stream(
-            s, chapters, titles, f"{w}/state", f"{w}/checkpoint", compact_every=2
-        ),
+        lambda s, w: view_stream.course_ranking_stream(s, chapters, titles, f"{w}/state", f"{w}/checkpoint"),
     )
     got = [tuple(r) for r in view_stream.current_ranking(spark, f"{work}/state").collect()]
     views = spark.createDataFrame(rows, tables.CHAPTER_VIEWS)
@@ -134,6 +133,31 @@ def test_course_ranking_stream(spark):
     assert got == want
 
 
+def test_ranking_survives_a_stop_before_the_last_batch_was_noted_as_done(spark):
+    work, rows = tempfile.mkdtemp(prefix="replay-"), make_views(seed=4)
+    os.mkdir(f"{work}/in")
+    chapters = spark.createDataFrame(CHAPTERS, tables.CHAPTERS)
+    titles = spark.createDataFrame(TITLES, tables.COURSE_TITLES)
+
+    def run(checkpoint):
+        files = stream_files(spark, f"{work}/in", tables.CHAPTER_VIEWS, "*.parquet", max_files_per_trigger=1)
+        view_stream.course_ranking_stream(files, chapters, titles, f"{work}/state", f"{work}/{checkpoint}")
+
+    (path, first), (_, second), (last_path, last) = write_chunks(f"{work}/in", rows, tables.CHAPTER_VIEWS, 3)
+    pq.write_table(first, path)
+    run("checkpoint")
+    pq.write_table(second, path.replace("000", "001"))
+    run("checkpoint")
+    # The checkpoint as it is when a run stops after writing batch 1 and before noting it as done.
+    stopped = shutil.ignore_patterns("1", ".1.crc")
+    shutil.copytree(f"{work}/checkpoint", f"{work}/stopped", ignore=lambda d, names: stopped(d, names) if d.endswith("/commits") else [])
+    pq.write_table(last, last_path)
+    run("stopped")
+    got = [tuple(r) for r in view_stream.current_ranking(spark, f"{work}/state").collect()]
+    views = spark.createDataFrame(rows, tables.CHAPTER_VIEWS)
+    assert got == [tuple(r) for r in engagement.course_ranking(views, chapters, titles).collect()]
+
+
 def test_keyword_counts_stream(spark):
     rnd = random.Random(5)
     vocab = ["The", "cat", "sat", "don't", "café", "x-ray", "42", "and ", "a\tb"]
