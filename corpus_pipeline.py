@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before kept, and returns a DataFrame
 with the columns of the documents table; the last returns the places of the
-documents' token pieces in the training sequences.
+documents' token pieces in the training sequences.  Columns beyond those of the
+documents table travel along, whatever their names.  An empty table stays empty.
+Null and empty texts are documents too: each stage treats them as its operator does.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lessonlens.llm.near_duplicates import one_of_each_group
 from lessonlens.llm.packing import pack_documents
-from lessonlens.llm.quality_model import train_on_labels, with_quality
+from lessonlens.llm.quality_model import only_good, train_on_labels
 from lessonlens.llm.repeated_passages import without_repeated
 from lessonlens.llm.source_mix import mix_sources, repeated
 from lessonlens.llm.storage import written
@@ -24,7 +26,7 @@ SHINGLE_WORDS = 5
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return with_quality(docs, train_on_labels(spark, docs, sf_dir)).where("predicted = 1").select(*docs.columns)
+    return only_good(docs, train_on_labels(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents until the sources have their target sizes."""
-    return repeated(mix_sources(docs)).select(*docs.columns)
+    packed = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    return repeated(mix_sources(packed)).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -122,9 +122,10 @@ def _pack_once(pieces_: DataFrame, size: int, turn: int) -> DataFrame:
         from pyspark import TaskContext
 
         # One partition holds a bounded number of slim rows.
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        filled_batches = [batch for batch in batches if batch.num_rows]
+        if not filled_batches:
             return
+        table = pa.Table.from_batches(filled_batches)
         lengths = table.column("length").to_numpy()
         sequence, offset, used = best_fit_decreasing(lengths, size)
         filled = np.bincount(sequence, lengths, minlength=used)

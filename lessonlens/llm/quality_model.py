@@ -162,6 +162,16 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return own.mapInArrow(rows, T.StructType([*own.schema.fields, *added]))
 
 
+def only_good(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs`` whose text scores one half or more, with their own columns only."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in pieces(batches):
+            yield part.filter(pa.array(model.score(text_features(texts)) >= 0.5))
+
+    return docs.mapInArrow(rows, docs.schema)
+
+
 def held_out(doc_id: str) -> Column:
     """Whether a document's label is kept for testing: a third of all, by a checksum of the id."""
     return F.coalesce(F.crc32(F.encode(F.col(doc_id).cast("string"), "UTF-8")) % 3 == 1, F.lit(False))
