@@ -103,7 +103,7 @@ def with_next_text(docs: DataFrame, range_documents: int = RANGE_DOCUMENTS) -> D
     """
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     n = max(2, min(MAX_RANGES, -(-own.count() // range_documents)))
-    cuts = own.agg(F.percentile_approx("doc_id", [k / n for k in range(1, n)], 100 * n)).first()[0] or []
+    cuts = own.agg(F.percentile_approx("doc_id", [k / n for k in range(1, n)], 100 * n)).first()[0] or [0]
     splits = [-float("inf"), *sorted(set(map(float, cuts))), float("inf")]
     ranges = Bucketizer(splits=splits, inputCol="place", outputCol="range", handleInvalid="keep")
     ranged = ranges.transform(own.withColumn("place", F.col("doc_id").cast("double")))

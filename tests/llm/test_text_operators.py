@@ -161,3 +161,14 @@ def test_classifier_tells_junk_it_was_not_trained_on(spark, sf001):
 def test_checksum_of_held_out_ids(spark):
     got = spark.range(20).select("id", quality_model.held_out("id").alias("out")).collect()
     assert [r.out for r in got] == [zlib.crc32(str(r.id).encode()) % 3 == 1 for r in got]
+
+
+def test_empty_tables_and_tables_without_ids(spark):
+    empty, no_ids = docs(spark).limit(0), docs(spark).selectExpr("CAST(NULL AS bigint) AS doc_id", "text", "source")
+    operators = (
+        quality_rules.judge, source_mix.mix_sources, packing.pack_documents, fingerprints.compare_with_edited,
+        lambda table: shard_tree.with_slots(shard_tree.with_shard(table, "doc_id", 40)),
+    )
+    for operator in operators:
+        assert operator(empty).count() == 0
+        assert operator(no_ids).count() >= len(TEXTS)
