@@ -4,14 +4,15 @@ A 15-byte string of a text is an anchor if the smallest of its eight inner
 8-byte strings lies at one of its edges.  Whether a string is an anchor depends on
 its own bytes only, so an edit changes only the anchors it touches.  The
 fingerprint keeps the anchors with the smallest hashes together with their
-places.  Two fingerprints are compared over the smallest hashes of both: an
-anchor matches if both texts have it, shifted by the same distance as most
-others.
+places.  Two fingerprints are compared over the smallest hashes of both: the
+anchors that match are the most that both texts have in the same order, however
+far edits between them have moved them.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,6 +80,15 @@ def as_text(fingerprint: np.ndarray) -> str:
     return "".join(f"{h:08x}{p:x}." for h, p in fingerprint.tolist())
 
 
+def _longest_increasing(places: list[int]) -> int:
+    """How many of these distinct numbers can stay so that each is larger than the one before."""
+    ends: list[int] = []  # the smallest number that ends an increasing run of each length
+    for place in places:
+        k = bisect_left(ends, place)
+        ends[k : k + 1] = [place]
+    return len(ends)
+
+
 def likeness(a: np.ndarray, b: np.ndarray, kept: int = KEPT) -> float:
     """Share of the anchors of both texts that match, 0 to 1; an empty text is like another empty one only."""
     if not len(a) or not len(b):
@@ -88,8 +98,8 @@ def likeness(a: np.ndarray, b: np.ndarray, kept: int = KEPT) -> float:
     small = shared <= both[-1]
     if not small.any():
         return 0.0
-    shift = a[in_a, 1][small] - b[in_b, 1][small]
-    matches = int(np.unique(shift, return_counts=True)[1].max())
+    in_turn = np.argsort(a[in_a[small], 1])
+    matches = _longest_increasing(b[in_b[small], 1][in_turn].tolist())
     return 2 * matches / (len(both) + matches)
 
 

@@ -116,6 +116,20 @@ def test_fingerprints_follow_edits(spark):
     assert len(odd) == len(TEXTS) and all(0 <= x.near_edited <= 1 for x in odd)
 
 
+def test_likeness_survives_edits_all_over_a_text(spark):
+    r = random.Random(6)
+    words = [r.choice("abcdefgh") * r.randint(1, 7) + str(r.randint(0, 99)) for _ in range(300)]
+    edited = list(words)
+    for n, k in enumerate(range(285, 0, -15)):  # by turns a word gets another after it, goes, or makes way for a longer one
+        edited[k : k + 1] = ([words[k], "added" * (n % 4 + 1)], [], ["longer" * (n % 5 + 1)])[n % 3]
+    rows = [(2, " ".join(words)), (1, " ".join(edited))]
+    got = fingerprints.compare_with_edited(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 2 and all(x.near_next > 0.6 for x in got)
+
+    there, back = (np.array([[h, place] for h, place in enumerate(places)]) for places in (range(40), range(40)[::-1]))
+    assert fingerprints.likeness(there, there) == 1 and fingerprints.likeness(there, back) < 0.1
+
+
 def test_longest_url_rule_decides(spark):
     urls = {
         None: ("", "", None, "allow"), "example.com/en/": ("", "", None, "allow"),
