@@ -10,6 +10,7 @@ long as that saves sequences.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -41,14 +42,17 @@ def _encoding(folder: str):
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as described:
+        special = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_documents(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
     """Tokenise documents and cut those longer than a sequence.
 
     Returns (doc_id, piece, start, length, ids) with the token ids of each piece
-    as little-endian 32-bit numbers.  Every document ends with ``end_token``; a
+    as little-endian 32-bit numbers.  A special token of the vocabulary that
+    stands in a text gets its own id.  Every document ends with ``end_token``; a
     null text is that token alone.  All pieces but the first of a document are
     full sequences.
     """
@@ -58,7 +62,7 @@ def cut_documents(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TO
         for part, _ in pieces(batches):
             out: tuple[list, ...] = ([], [], [], [], [])
             for k, text in enumerate(part.column("text").to_pylist()):
-                own = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_token).astype("<u4")
+                own = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_token).astype("<u4")
                 edges = [0, *range(len(own) % length or length, len(own) + 1, length)]
                 for piece, (start, end) in enumerate(pairwise(edges)):
                     for column, value in zip(out, (k, piece, start, end - start, own[start:end].tobytes())):

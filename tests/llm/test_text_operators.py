@@ -70,12 +70,14 @@ def test_pieces_hold_the_tokens_and_fit(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    table = docs(spark)
+    # Made-up texts that spell out the vocabulary's special token.
+    texts = [*TEXTS, "one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n\n<|endoftext", "<|endoftext|> b" * 40]
+    table = docs(spark, texts)
     ids = defaultdict(list)
     for p in sorted(packing.cut_documents(table, folder, length=64).collect(), key=lambda p: p.piece):
         assert p.start == len(ids[p.doc_id]) and 1 <= p.length <= 64 and (p.piece == 0 or p.length == 64)
         ids[p.doc_id] += np.frombuffer(p.ids, "<u4").tolist()
-    assert ids == {i or None: reference.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(TEXTS)}
+    assert ids == {i or None: reference.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
 
     r = random.Random(2)
     pieces = spark.createDataFrame([(i, r.randint(1, 100)) for i in range(3000)], "id long, length long")
