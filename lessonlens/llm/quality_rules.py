@@ -49,9 +49,11 @@ def _word_counts(texts: TextBatch) -> np.ndarray:
 
 
 def _same_as_previous_word(texts: TextBatch) -> np.ndarray:
+    """Words that equal the one before them in their text."""
     ids = word_ids(texts)
-    same = np.concatenate(([False], ids[1:] == ids[:-1])) if len(ids) else np.zeros(0, bool)
-    return np.diff(np.concatenate(([0], np.cumsum(same)))[texts.word_bounds])
+    text = np.repeat(np.arange(len(texts)), np.diff(texts.word_bounds))
+    same = (ids[1:] == ids[:-1]) & (text[1:] == text[:-1])
+    return np.bincount(text[1:][same], minlength=len(texts))
 
 
 def _packs_to_a_tenth(texts: TextBatch) -> np.ndarray:

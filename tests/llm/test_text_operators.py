@@ -9,9 +9,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lessonlens.llm import fingerprints, packing, quality_model, quality_rules, shard_tree, source_mix, url_rules, warc_revisits
+from lessonlens.llm.text_batches import TextBatch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = [
@@ -40,6 +42,17 @@ def test_rule_statistics_equal_a_plain_count(spark):
     assert not got[11].base_failed
 
 
+def test_repeated_words_are_counted_within_each_text():
+    rule = next(r for r in quality_rules.RULES if "repeat the word before" in r.name)
+    # 20 of 60 words repeat the one before, as many as are allowed; the first word is also the last.
+    words = ["same", "same", *(f"twice{k // 2}" for k in range(38)), *(f"once{k}" for k in range(19)), "same"]
+    at_limit, over = " ".join(words), " ".join([*words[:-1], words[-2]])
+    texts = [at_limit, at_limit, None, " ", at_limit, over, ""]
+    batch = TextBatch(pa.array(texts, pa.string()))
+    assert rule.rejects(batch).tolist() == [t == over for t in texts]
+    assert not rule.rejects(TextBatch(pa.array([None, ""], pa.string()))).any()
+
+
 def test_rules_run_by_rejections_for_their_cost():
     rules = tuple(quality_rules.Rule(name, None) for name in "abcd")
     order = quality_rules.in_order(rules, [(2.0, 10), (1.0, 10), (0.1, 0), (0.5, 1)])
