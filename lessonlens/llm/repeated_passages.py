@@ -45,13 +45,13 @@ ANCHOR_LENGTH = 100
 #: Neighbouring windows that are compared together at first.
 BLOCK = 16
 
-#: A document is known by its id and a hash of its text: ids may be null or repeated.
-KEY = "doc_id long, text_hash int"
+#: A document is known by its id and a 64-bit hash of its text: ids may be null or repeated.
+KEY = "doc_id long, text_hash long"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), text.alias("text"))
 
 
 def _windows_in_texts(texts: TextBatch, length: int) -> np.ndarray:
@@ -119,7 +119,7 @@ def _compressed(docs: DataFrame, columns: list[str]) -> DataFrame:
             names = [*columns, "__id", "__hash"]
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(packed, pa.binary())], [*names, "__text"])
 
-    own = docs.select(*columns, F.col("doc_id").cast("long").alias("__id"), F.hash("text").alias("__hash"), "text")
+    own = docs.select(*columns, F.col("doc_id").cast("long").alias("__id"), F.xxhash64("text").alias("__hash"), "text")
     kept = [f for f in own.schema.fields if f.name != "text"]
     return own.select(*(f.name for f in kept), "text").mapInArrow(rows, T.StructType([*kept, T.StructField("__text", T.BinaryType())]))
 

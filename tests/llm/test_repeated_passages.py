@@ -51,5 +51,15 @@ def test_removes_what_brute_force_removes(spark, seed, length, anchor):
     assert got == expected(texts, length)
 
 
+def test_documents_without_ids_keep_their_own_spans(spark):
+    passage = " ".join(f"word{k}" for k in range(40))
+    texts = [f"{passage} 92320", f"{passage[::-1]} 145832", passage]
+    docs = spark.createDataFrame([(None, t, n) for n, t in enumerate(texts)], "doc_id long, text string, n int")
+    assert docs.selectExpr("hash(text) AS h").distinct().count() == 2  # the first two agree in a 32-bit hash
+    rows = sorted(remove_repeated(docs).collect(), key=lambda r: r.n)
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == expected(texts, 200)
+    assert rows[1].n_removed == 0
+
+
 def test_empty_table(spark):
     assert remove_repeated(spark.createDataFrame([], "doc_id long, text string")).count() == 0
