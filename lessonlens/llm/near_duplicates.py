@@ -11,12 +11,11 @@ through others form a group.
    one error.  Each chunk is therefore indexed under the six keys that leave one
    value out, so all such pairs meet under a key.  A pair of similarity 0.8 stays
    apart with a probability of 2 in 100,000, a closer pair with less.
-4. Pairs that meet are confirmed on the whole sets.  First each document is
-   compared with the member it meets most often among the first members of its
-   keys, which settles large groups with one comparison a document.  Then every
-   pair that met but isn't yet in one group is compared, unless the shingles that
-   only one of the texts has rule a link out.  So no link that could join two
-   groups is left out, and no group is expanded into all its pairs.
+4. Links are confirmed on the whole sets.  First each document is compared with
+   the centre it meets most often, which settles large groups with one comparison a
+   document.  Documents that still meet others outside their group go through the
+   exact join on rare shingles (``ngram_join``), which finds every link between two
+   groups without comparing all pairs that meet.
 """
 
 from __future__ import annotations
@@ -29,8 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.llm.components import connected_components
+from lessonlens.llm.ngram_join import Overlap, joining_links, verified
+from lessonlens.llm.shingles import class_sets, classes_of, set_digests, shingle_sets, with_components
 from lessonlens.llm.storage import written
-from lessonlens.llm.text_batches import SpanHashes, TextBatch, mixed, pieces
+from lessonlens.llm.text_batches import mixed, pieces
 from lessonlens.sources.tables import table_path
 
 SHINGLE = 2
@@ -39,30 +40,6 @@ CHUNKS, CHUNK_VALUES = 10, 6
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, CHUNKS * CHUNK_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(texts: TextBatch, shingle: int) -> Iterator[np.ndarray]:
-    """The sorted hashes of each text's distinct shingles.
-
-    ASCII letters are lower-cased first.  A text with fewer words has its whole
-    word sequence as its only shingle, a text without words none.
-    """
-    data = texts.bytes
-    lower = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-    words = SpanHashes(lower).of(*texts.words)
-    runs = np.zeros(len(words), dtype=np.uint64)
-    for k in range(min(shingle, len(words))):
-        runs[: len(words) - k] = mixed(runs[: len(words) - k] + words[k:])
-    for start, end in zip(texts.word_bounds[:-1], texts.word_bounds[1:]):
-        if end - start >= shingle:
-            yield np.unique(runs[start : end - shingle + 1])
-        elif end > start:
-            whole = np.zeros(1, dtype=np.uint64)
-            for word in words[start:end]:
-                whole = mixed(whole + word)
-            yield ~whole
-        else:
-            yield runs[:0]
-
-
 def _signature(shingles: np.ndarray) -> bytes:
     smallest = np.full(len(_FACTORS), 2**64 - 1, dtype=np.uint64)
     for start in range(0, len(shingles), 2048):
@@ -76,10 +53,9 @@ def sketch(docs: DataFrame, shingle: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in pieces(batches):
             sets = list(shingle_sets(texts, shingle))
-            sums = [np.array([f(s) for s in sets], dtype=np.uint64).view(np.int64) for f in (np.sum, lambda s: np.sum(mixed(s ^ np.uint64(0x5BD1E995))))]
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums),
+                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, set_digests(sets)),
                     pa.array([_signature(s) if len(s) else None for s in sets], pa.binary()),
                 ],
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature"],
@@ -103,55 +79,10 @@ def _index(classes: DataFrame) -> DataFrame:
         for batch in batches:
             signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u2").reshape(batch.num_rows, -1)
             keys = index_keys(signatures)
-            fields = {"key": pa.array(keys.ravel().view(np.int64))}
-            for name in ("id", "n_shingles"):
-                fields[name] = pa.array(np.repeat(batch.column(name).to_numpy(), keys.shape[1]))
-            yield pa.RecordBatch.from_pydict(fields)
-
-    return classes.select("id", "n_shingles", "signature").mapInArrow(rows, "key long, id long, n_shingles long")
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, left in pieces(batches, "text_a"):
-            keep = [
-                100 * (shared := len(np.intersect1d(x, y, assume_unique=True))) >= round(100 * similarity) * (len(x) + len(y) - shared)
-                for x, y in zip(shingle_sets(left, shingle), shingle_sets(TextBatch(part.column("text_b")), shingle))
-            ]
-            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
-
-
-def _own_shingles(texts: DataFrame, shingle: int) -> DataFrame:
-    """How many shingles of each text no other of the texts has: (id, own)."""
+            ids = np.repeat(batch.column("id").to_numpy(), keys.shape[1])
+            yield pa.RecordBatch.from_pydict({"key": keys.ravel().view(np.int64), "id": ids})
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, some in pieces(batches):
-            sets = list(shingle_sets(some, shingle))
-            ids = np.repeat(part.column("id").to_numpy(), [len(s) for s in sets])
-            yield pa.RecordBatch.from_pydict({"id": ids, "shingle": np.concatenate(sets).view(np.int64)})
-
-    found = texts.select("id", "text").mapInArrow(rows, "id long, shingle long")
-    once = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).where("n = 1")
-    return once.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-
-
-def _possible_pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) that meet under a key, lie in different groups and can be similar enough.
-
-    Shingles that only one text has lie outside every intersection and inside
-    every union, which bounds the similarity from above.
-    """
-    a, b = (members.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n_shingles", "own", "grp"))) for side in "ab")
-    shared = F.least(F.col("n_shingles_a") - F.col("own_a"), F.col("n_shingles_b") - F.col("own_b"))
-    union = F.greatest(shared + F.col("own_a") + F.col("own_b"), "n_shingles_a", "n_shingles_b")
-    possible = (F.col("id_a") > F.col("id_b")) & (F.col("grp_a") != F.col("grp_b")) & (shared * 100 >= union * round(100 * similarity))
-    return a.join(b, (a.key == b.key) & possible).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    return classes.select("id", "signature").mapInArrow(rows, "key long, id long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
@@ -159,46 +90,31 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: f
 
     ``component_id`` is the smallest doc_id of the group, ``kept`` marks that
     document.  Null and empty texts have no shingles and are linked with nothing.
-    Rows that share a doc_id count as one document.  A row without a doc_id is
-    in no group: its component_id is null and it is kept.
+    Rows that share a doc_id but not a text are grouped by their own texts.  A row
+    without a doc_id is in no group: its component_id is null and it is kept.
     """
     sketches = written(sketch(docs, shingle), "near-duplicate-sketches")
-    classes = written(
-        sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy("set_a", "set_b", "n_shingles", "signature").agg(F.min("doc_id").alias("id")),
-        "near-duplicate-classes",
-    )
+    classes = written(classes_of(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), "signature"), "near-duplicate-classes")
     index = _index(classes)
-    met = index.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1")
-    members = written(index.join(met.select("key", "first"), "key"), "near-duplicate-index")
-
-    met_ids = members.select("id").distinct()
-    sources = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    texts = written(sources.join(met_ids, "id", "left_semi"), "near-duplicate-texts")
-
-    first = (
-        members.where("id <> first").groupBy("id", "first").agg(F.count(F.lit(1)).alias("times"))
-        .groupBy("id").agg(F.max_by("first", "times").alias("b")).select(F.col("id").alias("a"), "b")
-    )
-    first = written(first, "near-duplicate-pairs")
-    links = written(_confirmed(first, texts, shingle, similarity), "near-duplicate-links")
+    met = index.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = written(index.join(met, "key"), "near-duplicate-index")
+    sets = class_sets(docs, classes.join(members.select("id").distinct(), "id", "left_semi"), shingle)
+    sets = written(sets, "near-duplicate-sets")
+
+    # The member whose other keys are the most common is the closest to what a key's members have in common.
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    centres = members.join(weights, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
+    near = members.join(centres, "key").where("id <> centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("times"))
+    near = near.groupBy("id").agg(F.max_by("centre", F.struct("times", "centre")).alias("b")).select(F.col("id").alias("a"), "b")
+    links = written(verified(near, sets, Overlap(similarity)), "near-duplicate-links")
     groups = connected_components(links, "a", "b")
 
-    grouped = members.join(groups, "id", "left").select("key", "id", "n_shingles", F.coalesce("component_id", "id").alias("grp"))
+    grouped = members.join(groups, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("grp"))
     open_keys = grouped.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("key")
-    still = written(grouped.join(open_keys, "key"), "near-duplicate-open")
-    own = _own_shingles(texts.join(still.select("id").distinct(), "id", "left_semi"), shingle)
-    still = written(still.join(own, "id", "left").fillna(0, ["own"]), "near-duplicate-open")
-    rest = written(_possible_pairs(still, similarity).join(first, ["a", "b"], "left_anti"), "near-duplicate-pairs")
-    more = written(_confirmed(rest, texts, shingle, similarity), "near-duplicate-links")
-    groups = connected_components(links.unionByName(more), "a", "b")
-
-    class_groups = classes.join(groups, "id", "left").select("set_a", "set_b", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-    joined = sketches.join(class_groups, ["set_a", "set_b", "n_shingles"], "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return joined.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
-    )
+    still = written(grouped.join(open_keys, "key").select("id").distinct(), "near-duplicate-open")
+    links = joining_links(sets.join(still, "id", "left_semi"), similarity, links)
+    labelled = with_components(sketches.drop("signature"), classes, connected_components(links, "a", "b"))
+    return labelled.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:

@@ -14,7 +14,7 @@ def shingles(text, k):
     return {tuple(words[i : i + k]) for i in range(max(1, len(words) - k + 1))} if words else set()
 
 
-def expected(docs, k):
+def expected(docs, k, percent=80):
     sets = {i: shingles(t, k) for i, t in docs}
     top = {i: i for i in sets}
 
@@ -25,7 +25,7 @@ def expected(docs, k):
 
     for i in sets:
         for j in sets:
-            if i < j and sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+            if i < j and sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 a, b = sorted((find(i), find(j)))
                 top[b] = a
     return {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
