@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,17 +79,16 @@ def prefixes(sets: DataFrame, overlap: Overlap) -> DataFrame:
     ``rest`` is the number of the set's shingles from this one on, in the order from
     rare to frequent, ``spread`` how many of them all lie in each range of hashes.
     """
-    each = sets.select("id", F.size("shingles").cast("long").alias("n"), "shingles")
-    each = each.select("id", "n", F.explode("shingles").alias("shingle"))
-    frequency = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("frequency")).where("frequency > 1")
+    each = sets.select("id", F.explode("shingles").alias("shingle"))
+    frequency = each.groupBy("shingle").agg(F.count(F.lit(1)).cast("int").alias("frequency")).where("frequency > 1")
     own = Window.partitionBy("id")
     known = each.join(frequency, "shingle").withColumns({
         "shared": F.count(F.lit(1)).over(own), "place": F.row_number().over(own.orderBy("frequency", "shingle")),
     })
     # Shingles that no other document has come first.
-    rest = F.col("shared") - F.col("place") + 1
-    heads = known.withColumn("rest", rest).where(F.col("n") - F.col("rest") < overlap.prefix(F.col("n")))
-    return heads.select("id", "n", "shingle", "frequency", "rest").join(sets.select("id", "spread"), "id")
+    heads = known.select("id", "shingle", "frequency", (F.col("shared") - F.col("place") + 1).alias("rest"))
+    sizes = sets.select("id", F.size("shingles").cast("long").alias("n"), "spread")
+    return heads.join(sizes, "id").where(F.col("n") - F.col("rest") < overlap.prefix(F.col("n")))
 
 
 def _sides(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
@@ -161,21 +161,24 @@ def joining_links(sets: DataFrame, similarity: float, known: DataFrame | None =
 
 
 def _digests(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, some): ``some`` are the shingles in a quarter of all hashes."""
+    """(doc_id, n_shingles, set_a, set_b, row, some): a unique number, and the shingles in a quarter of all hashes."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for part, texts in pieces(batches):
             sets = list(shingle_sets(texts, shingle))
+            numbers = pa.array(np.arange(row, row + len(sets)))
+            row += len(sets)
             some = [s[: np.searchsorted(s, np.uint64(1 << 62))] for s in sets]  # sets are sorted
             ends = np.concatenate(([0], np.cumsum([len(s) for s in some]))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(some).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, set_digests(sets)), lists],
-                ["doc_id", "n_shingles", "set_a", "set_b", "some"],
+                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, set_digests(sets)), numbers, lists],
+                ["doc_id", "n_shingles", "set_a", "set_b", "row", "some"],
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        rows, "doc_id long, n_shingles long, set_a long, set_b long, some array<long>"
+        rows, "doc_id long, n_shingles long, set_a long, set_b long, row long, some array<long>"
     )
 
 
@@ -189,16 +192,16 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     digests = written(_digests(docs, shingle), "ngram-digests")
     in_play = digests.where("n_shingles > 0 AND doc_id IS NOT NULL")
     alone = (
-        in_play.select(F.struct("doc_id", "set_a").alias("doc"), F.explode("some").alias("hash"))
-        .groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc")).where("n = 1")
-        .groupBy("doc.doc_id", "doc.set_a").agg(F.count(F.lit(1)).alias("alone"))
+        in_play.select("row", F.explode("some").alias("hash"))
+        .groupBy("hash").agg(F.min("row").alias("row"), F.max("row").alias("other")).where("row = other")
+        .groupBy("row").agg(F.count(F.lit(1)).alias("alone"))
     )
     prefix = Overlap(similarity).prefix(F.col("n_shingles"))
-    open_docs = in_play.drop("some").join(alone, ["doc_id", "set_a"], "left").where(F.coalesce("alone", F.lit(0)) < prefix)
+    open_docs = in_play.drop("some").join(alone, "row", "left").where(F.coalesce("alone", F.lit(0)) < prefix)
     classes = written(classes_of(open_docs), "ngram-classes")
     sets = written(class_sets(docs, classes, shingle), "ngram-sets")
     groups = connected_components(joining_links(sets, similarity), "a", "b")
-    return with_components(digests.drop("some"), classes, groups)
+    return with_components(digests.drop("row", "some"), classes, groups)
 
 
 def similar_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,7 +89,10 @@ class TextBatch:
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every word; a word never runs from one text into the next."""
-        inside = self.in_word
+        return self.spans(self.in_word)
+
+    def spans(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of every run of bytes that are ``inside`` and in one text."""
         edge = np.zeros(len(inside) + 1, dtype=bool)
         edge[self.offsets] = True
         before = np.concatenate(([False], inside[:-1])) if len(inside) else inside
@@ -105,11 +108,15 @@ class TextBatch:
 
     def ids_of(self, keep: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Number equal strings alike: the kept bytes are cut into strings of these lengths."""
+        return self.encoded(keep, lengths).indices.to_numpy(zero_copy_only=False).astype(np.int64)
+
+    def encoded(self, keep: np.ndarray, lengths: np.ndarray) -> pa.DictionaryArray:
+        """The kept bytes, cut into strings of these lengths, each distinct one stored once."""
         ends = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
         strings = pa.Array.from_buffers(
             pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(self.bytes[keep])]
         )
-        return strings.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        return strings.dictionary_encode()
 
 
 def pieces(
