@@ -6,11 +6,13 @@ whose paths spell the windows and whose weights count them.  The weight of a nod
 is the number of times that its words follow each other, so one automaton counts
 phrases of all lengths.
 
-1. Each shard builds its transducers, one for each range of prefixes (the first two
+1. Single words are counted first.  Windows end before words that are rare by
+   themselves.
+2. Each shard builds its transducers, one for each range of prefixes (the first two
    words of a path).
-2. The transducers of a range are united and their weights added up.  All phrases
+3. The transducers of a range are united and their weights added up.  All phrases
    with one prefix are in one range, so their counts are final.
-3. The frequent paths are composed with the summed counts to look up both parts of
+4. The frequent paths are composed with the summed counts to look up both parts of
    each cut.  A phrase scores by how much of its parts' occurrences it makes up.
 
 All counts are exact.  Only paths that are frequent leave the automata.
@@ -40,9 +42,11 @@ HELD_PERCENT = 80
 UNKNOWN_LANG = "und"
 
 #: Text that a shard turns into transducers at a time.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Text whose windows one range of prefixes holds, on average.
 RANGE_BYTES = 32 << 20
+#: Bits of the filter that tells rare words; it lets some through, more when there are many frequent words.
+FILTER_BITS = 1 << 24
 
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 BLANKS = np.isin(np.arange(256), list(b" \t"))
@@ -118,7 +122,7 @@ def united(transducers: list[CountTransducer]) -> CountTransducer:
     words, place = np.unique(np.concatenate([t.words for t in transducers]), return_inverse=True)
     ends = np.cumsum([0, *(len(t.words) for t in transducers)])
     # Place 0 stays the early end.
-    moved = [np.append(0, place[a:b] + 1)[t.paths()] for t, a, b in zip(transducers, ends, ends[1:])]
+    moved = [np.append(0, place[a:b] + 1).astype(np.int32)[t.paths()] for t, a, b in zip(transducers, ends, ends[1:])]
     paths, weights = _summed(np.concatenate(moved), np.concatenate([t.weights for t in transducers]), len(words))
     return CountTransducer.of_sorted(words, paths, weights)
 
@@ -136,8 +140,8 @@ def frequent_paths(transducer: CountTransducer, min_count: int) -> Iterator[tupl
         yield transducer.words[paths[heads[keep], :length].astype(np.int64) - 1], total[keep]
 
 
-def _windows(texts: TextBatch, langs: list[str]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every word, the place of its language in order, its hash with the language, and whether the next word is in its piece."""
+def _words(texts: TextBatch, langs: list[str]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every word, the text it is in, its hash with the text's language, and whether the next word is in its piece."""
     data = texts.bytes
     texts.bytes = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
     breaks = BREAKS[data]
@@ -145,47 +149,63 @@ def _windows(texts: TextBatch, langs: list[str]) -> tuple[pa.DictionaryArray, np
     starts, ends = texts.spans(inside)
     words = texts.encoded(inside, ends - starts)
     text = np.searchsorted(texts.offsets, starts, side="right") - 1
-    names, lang = np.unique(np.array(langs, dtype=object), return_inverse=True) if langs else (np.zeros(0, object), np.zeros(0, np.int64))
-    of_lang = np.array([int.from_bytes(hashlib.blake2b(str(x).encode(), digest_size=8).digest(), "big") for x in names], dtype=np.uint64)
-    lang = lang[text]
-    hashes = mixed(SpanHashes(texts.bytes).of(starts, ends) + of_lang[lang]) if len(starts) else np.zeros(0, np.uint64)
+    of_text = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "big") for x in langs], dtype=np.uint64)
+    hashes = mixed(SpanHashes(texts.bytes).of(starts, ends) + of_text[text])
     before = np.concatenate(([0], np.cumsum(breaks)))
-    joined = np.append((text[1:] == text[:-1]) & (before[starts[1:]] == before[ends[:-1]]), False) if len(starts) else np.zeros(0, bool)
-    return words, lang, hashes, joined
+    joined = (text[1:] == text[:-1]) & (before[starts[1:]] == before[ends[:-1]])
+    return words, text, hashes, np.append(joined, np.zeros(min(1, len(starts)), bool))
 
 
-def count_shards(docs: DataFrame, ranges: int) -> DataFrame:
-    """What each shard counts, in two kinds of rows.
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for part, texts in pieces(batches, max_bytes=SHARD_BYTES):
+        langs = part.column("lang").to_pylist()
+        found = _words(texts, langs)
+        if len(found[0]):
+            yield langs, *found
 
-    Words have lang, word, hash and n, the number of times they occur in the shard;
-    transducers have the range of prefixes that they hold.
-    """
-    columns = ["range", "transducer", "lang", "word", "hash", "n"]
-    schema = pa.schema([("range", pa.int32()), ("transducer", pa.binary()), ("lang", pa.string()), ("word", pa.string()), ("hash", pa.int64()), ("n", pa.int64())])
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """(hash, lang, word, f): how often each word occurs in each language."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for langs, words, text, hashes, _ in _shards(batches):
+            known, firsts, n = np.unique(hashes, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({
+                "hash": known.view(np.int64), "lang": pa.array([langs[k] for k in text[firsts].tolist()], pa.string()),
+                "word": words.take(pa.array(firsts)).dictionary_decode().cast(pa.string()), "n": n.astype(np.int64),
+            })
+
+    found = docs.mapInArrow(rows, "hash long, lang string, word string, n long")
+    return found.groupBy("hash", "lang", "word").agg(F.sum("n").alias("f"))
+
+
+def _filter_of(hashes: DataFrame) -> np.ndarray:
+    """A bit for each place that one of the hashes falls on; ``FILTER_BITS`` in all, however many hashes there are."""
+    place = F.pmod("hash", F.lit(FILTER_BITS))
+    groups = hashes.groupBy(F.floor(place / 32).alias("group")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(hash, {FILTER_BITS}) % 32 AS INT))")).alias("bits"))
+    table = groups.toArrow()
+    filled = np.zeros(FILTER_BITS // 32, np.uint32)
+    filled[table.column("group").to_numpy()] = table.column("bits").to_numpy()
+    return filled
+
+
+def count_windows(docs: DataFrame, frequent: np.ndarray, ranges: int) -> DataFrame:
+    """(range, transducer): what each shard counts, by ranges of prefixes; ``frequent`` is the filter of frequent words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in pieces(batches, max_bytes=SHARD_BYTES):
-            langs = part.column("lang").to_pylist()
-            words, lang, hashes, joined = _windows(texts, langs)
-            if not len(hashes):
-                continue
-            names = np.unique(np.array(langs, dtype=object))
-            known, firsts, place, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([
-                pa.nulls(len(known), pa.int32()), pa.nulls(len(known), pa.binary()), pa.array(names[lang[firsts]], pa.string()),
-                words.take(pa.array(firsts)).dictionary_decode().cast(pa.string()), pa.array(known.view(np.int64)), pa.array(n, pa.int64()),
-            ], schema=schema)
-
-            place = place + 1
-            paths = np.zeros((len(place), WORDS), np.int64)
-            paths[:, 0] = place
-            on = np.ones(len(place), bool)
+        for _, _, _, hashes, joined in _shards(batches):
+            bit = hashes % np.uint64(FILTER_BITS)
+            often = (frequent[(bit >> np.uint64(5)).astype(np.int64)] >> (bit & np.uint64(31)).astype(np.uint32) & 1).astype(bool)
+            joined = joined & often & np.append(often[1:], False)
+            known, place = np.unique(hashes[often], return_inverse=True)
+            word = np.zeros(len(hashes) + WORDS, np.int32)
+            word[: len(hashes)][often] = place + 1
+            starts = np.flatnonzero(joined)  # single words are counted already
+            paths, on = [word[starts]], np.ones(len(starts), bool)
             for k in range(1, WORDS):
-                on[: len(on) - k + 1] &= joined[k - 1 :]
-                on[len(on) - k :] = False
-                paths[: len(place) - k, k] = np.where(on[: len(place) - k], place[k:], 0)
-            paths = paths[paths[:, 1] > 0]  # single words are counted already
-            paths, weights = _summed(paths, np.ones(len(paths), np.int64), len(known))
+                on = on & np.append(joined, np.zeros(WORDS, bool))[starts + k - 1]
+                paths.append(np.where(on, word[starts + k], 0))
+            paths, weights = _summed(np.stack(paths, axis=1), np.ones(len(starts), np.int64), len(known))
             own = (mixed(known[paths[:, 0] - 1] + mixed(known[paths[:, 1] - 1])) % np.uint64(ranges)).astype(np.int64)
             order = np.argsort(own, kind="stable")
             bounds = np.searchsorted(own[order], np.arange(ranges + 1))
@@ -195,13 +215,9 @@ def count_shards(docs: DataFrame, ranges: int) -> DataFrame:
                 ends_early = int(used[0] == 0)
                 renamed = renamed.reshape(-1, WORDS) + 1 - ends_early
                 transducer = CountTransducer.of_sorted(known[used[ends_early:] - 1], renamed, weights[few])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([k], pa.int32()), pa.array([transducer.packed()], pa.binary()), *(pa.nulls(1, schema.field(c).type) for c in columns[2:])
-                ], schema=schema)
+                yield pa.RecordBatch.from_pydict({"range": pa.array([k], pa.int32()), "transducer": pa.array([transducer.packed()], pa.binary())})
 
-    return docs.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang")).mapInArrow(
-        rows, "range int, transducer binary, lang string, word string, hash long, n long"
-    )
+    return docs.mapInArrow(rows, "range int, transducer binary")
 
 
 def _frequent(shards: DataFrame, min_count: int) -> DataFrame:
@@ -223,12 +239,12 @@ def _frequent(shards: DataFrame, min_count: int) -> DataFrame:
                     now, held, size, least = own, [], 0, 0
                 held.append(CountTransducer.unpacked(packed.as_py()))
                 size += len(held[-1].weights)
-                if size > max(4 * least, 1 << 23):  # unite on the way, so that equal paths don't pile up
+                if size > max(4 * least, 1 << 22):  # unite on the way, so that equal paths don't pile up
                     held = [united(held)]
                     size = least = len(held[0].weights)
         yield from found(held)
 
-    sorted_ranges = shards.where("range IS NOT NULL").select("range", "transducer").repartition("range").sortWithinPartitions("range")
+    sorted_ranges = shards.repartition("range").sortWithinPartitions("range")
     return sorted_ranges.mapInArrow(rows, "path array<long>, f long")
 
 
@@ -242,13 +258,14 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     that mostly occur within a longer one are left out.  Null texts count as empty,
     a null language as ``und``.
     """
+    docs = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"))
+    words = written(count_words(docs), "phrase-words")
+    frequent = words.where(F.col("f") >= min_count)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = written(count_shards(docs, -(-size // RANGE_BYTES) or 1), "phrase-shards")
-    words = shards.where("range IS NULL").groupBy("hash", "lang", "word").agg(F.sum("n").alias("f"))
-    words = written(words, "phrase-words")
+    shards = count_windows(docs, _filter_of(frequent), -(-size // RANGE_BYTES) or 1)
     phrases = written(_frequent(shards, min_count), "phrase-counts")
 
-    counts = phrases.unionByName(words.where(F.col("f") >= min_count).select(F.array("hash").alias("path"), "f"))
+    counts = phrases.unionByName(frequent.select(F.array("hash").alias("path"), "f"))
     cuts = phrases.select("path", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("path") - 1)).alias("k"))
     cuts = cuts.withColumns({"left": F.slice("path", 1, F.col("k")), "right": F.slice("path", F.col("k") + 1, F.size("path") - F.col("k"))})
     cuts = cuts.join(counts.select(F.col("path").alias("left"), F.col("f").alias("l")), "left")
