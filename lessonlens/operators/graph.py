@@ -1,7 +1,7 @@
 """Iterative graph algorithms on DataFrames: connected components and PageRank.
 
 Both run as a loop of joins and aggregates; the driver only reads one number
-per round (how many labels changed, how far the ranks moved).  Each round's
+per round (a checksum of the links, how far the ranks moved).  Each round's
 result is written by a reliable checkpoint into the session's shared
 checkpoint folder: the plan of the next round starts from those files, so plans
 do not grow with the number of rounds and a lost executor recomputes at most
@@ -26,33 +26,54 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     return edges.select(*cols).unionByName(edges.select(*back))
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000
-) -> DataFrame:
-    """Label every node with the smallest node id of its component: (node, component).
+def _contract(links: DataFrame, both_ways: bool) -> DataFrame:
+    """Point the neighbours of every node at the smallest of them.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (either
-    direction).  Each round every node takes the smallest label among itself and
-    its neighbours; the loop ends when no label changes, after at most the
-    graph's diameter rounds.
+    Links run from the larger to the smaller id.  With ``both_ways`` a node hands
+    over its larger neighbours only, else its smaller ones and itself.
     """
-    links = cut_lineage(undirected(edges).distinct())
-    labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("component")))
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("component").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            (F.col("offer") < F.col("component")).alias("changed"),
+    near = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low"))) if both_ways else links
+    near = near.select(F.col("high").alias("node"), F.col("low").alias("near"))
+    centre = near.groupBy("node").agg(F.min("near").alias("centre")).select("node", F.least("node", "centre").alias("centre"))
+    moved = near.join(centre, "node")
+    if both_ways:
+        out = moved.where("near > node").select(F.col("near").alias("high"), F.col("centre").alias("low"))
+    else:
+        out = moved.select(F.col("near").alias("high"), F.col("centre").alias("low")).unionByName(
+            centre.select(F.col("node").alias("high"), F.col("centre").alias("low"))
         )
-        updated = cut_lineage(updated)
-        n_changed = updated.where(F.col("changed")).count()
-        labels = updated.select("node", "component")
-        if n_changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    return out.where("high > low").distinct()
+
+
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Give every linked id the smallest id it can reach: (id, component_id).
+
+    Ids without a link to another id have no row.  Stars of neighbours are contracted
+    by turns, so the number of passes grows with the logarithm of the longest chain
+    of links, not with its length.
+    """
+    ends = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low")).where("high > low")
+    stars = cut_lineage(ends.distinct())
+    before = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        stars = cut_lineage(_contract(_contract(stars, True), False))
+    centres = stars.select(F.col("low").alias("id")).distinct()
+    return stars.select(F.col("high").alias("id"), F.col("low").alias("component_id")).unionByName(
+        centres.select("id", F.col("id").alias("component_id"))
+    )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node id of its component: (node, component).
+
+    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (either direction).
+    """
+    found = linked_components(edges, "src", "dst").withColumnRenamed("id", "node")
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component_id", "node").alias("component"))
 
 
 def pagerank(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import math
 from collections import Counter
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lessonlens.operators.graph import connected_components, pagerank
+from lessonlens.operators.graph import connected_components, linked_components, pagerank
 from lessonlens.plans import coview, exams, keywords, viewing
 from lessonlens.sources import tables
 from tests.conftest import duck
@@ -105,6 +106,13 @@ def brute_components(nodes, edges):
     return {n: min(g) for g in groups.values() for n in g}
 
 
+def test_components_of_a_long_chain(spark):
+    order = random.Random(1).sample(range(300), 300)
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(1000, 1001), (7, 7)], "x long, y long")
+    got = {r.id: r.component_id for r in linked_components(links, "x", "y").collect()}
+    assert got == {**dict.fromkeys(range(300), 0), 1000: 1000, 1001: 1000}
+
+
 def test_connected_components_match_union_find(spark):
     edges = [(1, 2), (2, 3), (10, 11), (5, 5), (20, 7), (7, 8), (8, 21)]
     nodes = sorted({n for e in edges for n in e} | {30, 31})
