@@ -117,20 +117,24 @@ def with_next_text(docs: DataFrame, range_documents: int = RANGE_DOCUMENTS) -> D
     splits = [-float("inf"), *sorted(set(map(float, cuts))), float("inf")]
     ranges = Bucketizer(splits=splits, inputCol="place", outputCol="range", handleInvalid="keep")
     ranged = ranges.transform(own.withColumn("place", F.col("doc_id").cast("double")))
-    ranged = ranged.select("doc_id", "text", F.when(F.col("doc_id").isNull(), -1.0).otherwise(F.col("range")).alias("range"))
+    # Rows without an id: ranges below 0, from the smallest hashes down.
+    of_hash = -1.0 - F.floor((F.col("text_hash") / 2.0**64 + 0.5) * n)
+    ranged = ranged.withColumn("text_hash", F.xxhash64("text")).select(
+        "doc_id", "text", "text_hash", F.when(F.col("doc_id").isNull(), of_hash).otherwise(F.col("range")).alias("range")
+    )
 
     # One row for each range.
     in_turn = Window.orderBy(F.col("of").desc())
     lowest = F.min("of").over(Window.partitionBy(F.lit(0)))
-    heads = ranged.groupBy(F.col("range").alias("of")).agg(F.max("doc_id").alias("head"))
+    heads = ranged.groupBy(F.col("range").alias("of")).agg(F.max(F.struct("doc_id", (-F.col("text_hash")).alias("hash"))).alias("head"))
     heads = written(heads.withColumn("before", F.coalesce(F.lag("of").over(in_turn), lowest)), "range-heads")
-    is_head = (F.col("range") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("head"))
+    is_head = (F.col("range") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (-F.col("text_hash") == F.col("head.hash"))
     here = F.struct(F.col("range").alias("range"), F.lit(False).alias("extra"))
     there = F.struct(F.col("before").alias("range"), F.lit(True).alias("extra"))
     places = F.when(F.col("before").isNull(), F.array(here)).otherwise(F.array(here, there))
-    dealt = ranged.join(heads, is_head, "left").select("doc_id", "text", F.explode(places).alias("at"))
-    order = Window.partitionBy("at.range").orderBy("at.extra", F.col("doc_id").desc_nulls_last(), F.xxhash64("text"))
-    return dealt.withColumn("next_text", F.lead("text").over(order)).where("NOT at.extra").drop("at")
+    dealt = ranged.join(heads, is_head, "left").select("doc_id", "text", "text_hash", F.explode(places).alias("at"))
+    order = Window.partitionBy("at.range").orderBy("at.extra", F.col("doc_id").desc_nulls_last(), "text_hash")
+    return dealt.withColumn("next_text", F.lead("text").over(order)).where("NOT at.extra").drop("at", "text_hash")
 
 
 def compare_with_edited(docs: DataFrame, kept: int = KEPT) -> DataFrame:

@@ -27,11 +27,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlens.llm.components import connected_components
 from lessonlens.llm.ngram_join import Overlap, joining_links, verified
 from lessonlens.llm.shingles import class_sets, classes_of, set_digests, shingle_sets, with_components
 from lessonlens.llm.storage import written
 from lessonlens.llm.text_batches import mixed, pieces
+from lessonlens.operators.graph import linked_components
 from lessonlens.sources.tables import table_path
 
 SHINGLE = 2
@@ -107,13 +107,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: f
     near = members.join(centres, "key").where("id <> centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("times"))
     near = near.groupBy("id").agg(F.max_by("centre", F.struct("times", "centre")).alias("b")).select(F.col("id").alias("a"), "b")
     links = written(verified(near, sets, Overlap(similarity)), "near-duplicate-links")
-    groups = connected_components(links, "a", "b")
+    groups = linked_components(links, "a", "b")
 
     grouped = members.join(groups, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("grp"))
     open_keys = grouped.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("key")
     still = written(grouped.join(open_keys, "key").select("id").distinct(), "near-duplicate-open")
     links = joining_links(sets.join(still, "id", "left_semi"), similarity, links)
-    labelled = with_components(sketches.drop("signature"), classes, connected_components(links, "a", "b"))
+    labelled = with_components(sketches.drop("signature"), classes, linked_components(links, "a", "b"))
     return labelled.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
@@ -124,7 +124,7 @@ def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, similarity: float
     twice = written(groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     single = docs.join(gone.unionByName(twice), "doc_id", "left_anti").select(*docs.columns)
     rows = docs.join(twice, "doc_id", "left_semi").select("doc_id", F.struct(*docs.columns).alias("row"), "text")
-    return single.unionByName(rows.groupBy("doc_id").agg(F.min_by("row", F.struct("text")).alias("row")).select("row.*"))
+    return single.unionByName(rows.groupBy("doc_id").agg(F.min_by("row", F.struct("text", F.to_json("row"))).alias("row")).select("row.*"))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,10 +33,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lessonlens.llm.components import connected_components
 from lessonlens.llm.shingles import class_sets, classes_of, set_digests, shingle_sets, with_components
 from lessonlens.llm.storage import written
 from lessonlens.llm.text_batches import pieces
+from lessonlens.operators.graph import linked_components
 from lessonlens.sources.tables import table_path
 
 SHINGLE = 3
@@ -131,7 +131,7 @@ def joining_links(sets: DataFrame, similarity: float, known: DataFrame | None =
     near = near.groupBy("id").agg(F.max_by("centre", F.struct("times", "centre")).alias("b")).select(F.col("id").alias("a"), "b")
     links = verified(near, sets, overlap)
     links = written(links if known is None else links.unionByName(known), "ngram-links")
-    groups = connected_components(links, "a", "b")
+    groups = linked_components(links, "a", "b")
     heads = heads.join(groups, "id", "left").withColumn("grp", F.coalesce("component_id", "id")).drop("component_id")
     heads = written(heads, "ngram-prefixes")
 
@@ -200,7 +200,7 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     open_docs = in_play.drop("some").join(alone, "row", "left").where(F.coalesce("alone", F.lit(0)) < prefix)
     classes = written(classes_of(open_docs), "ngram-classes")
     sets = written(class_sets(docs, classes, shingle), "ngram-sets")
-    groups = connected_components(joining_links(sets, similarity), "a", "b")
+    groups = linked_components(joining_links(sets, similarity), "a", "b")
     return with_components(digests.drop("row", "some"), classes, groups)
 
 

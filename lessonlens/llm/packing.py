@@ -47,6 +47,25 @@ def _encoding(folder: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _slow_encoding(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """The ids of a text's tokens.
+
+    The fast tokenizer gives up on very long white space; the slower one, with the
+    same vocabulary, then takes its place.
+    """
+    try:
+        return _encoding(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_slow_encoding(folder).encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+
 def cut_documents(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
     """Tokenise documents and cut those longer than a sequence.
 
@@ -58,11 +77,10 @@ def cut_documents(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TO
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(tokenizer_dir)
         for part, _ in pieces(batches):
             out: tuple[list, ...] = ([], [], [], [], [])
             for k, text in enumerate(part.column("text").to_pylist()):
-                own = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_token).astype("<u4")
+                own = np.append(token_ids(text or "", tokenizer_dir), end_token).astype("<u4")
                 edges = [0, *range(len(own) % length or length, len(own) + 1, length)]
                 for piece, (start, end) in enumerate(pairwise(edges)):
                     for column, value in zip(out, (k, piece, start, end - start, own[start:end].tobytes())):

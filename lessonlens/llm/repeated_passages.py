@@ -125,8 +125,11 @@ def _compressed(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _with_lists(docs: DataFrame, columns: list[str], found: DataFrame, fields: list[str]) -> DataFrame:
-    """Documents with what was found in them, as a list ``__found`` (null if nothing); no longer than the text."""
-    lists = found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(*fields)).alias("__found"))
+    """Documents with what was found in them, as a list ``__found`` (null if nothing).
+
+    Equal rows find the same, which is listed once, so a list is no longer than the text.
+    """
+    lists = found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct(*fields)).alias("__found"))
     lists = lists.select(F.col("doc_id").alias("__of"), F.col("text_hash").alias("__of_hash"), "__found")
     left = _compressed(docs, columns)
     return left.join(lists, F.col("__id").eqNullSafe(F.col("__of")) & (F.col("__hash") == F.col("__of_hash")), "left").drop("__of", "__of_hash")

@@ -39,7 +39,12 @@ def _drawn(key: Column, level: str, first: Column, branches: int, weight: Callab
 
 
 def with_shard(docs: DataFrame, key: str, shards: int, into: str = "shard") -> DataFrame:
-    """Add the shard (int, from 0) that each key draws among ``shards`` of equal weight; null is a key like others."""
+    """Add the shard (int, from 0) that each key draws among ``shards`` of equal weight; null is a key like others.
+
+    A column named ``into`` is replaced.  One more shard takes rows only into itself if
+    the regions before are full.  In a region that is still filling, the region's
+    weight grows with it, so rows that it draws anew spread over all its shards.
+    """
 
     def shards_below(size: int) -> Callable[[Column], Column]:
         return lambda branch: F.least(F.greatest(F.lit(shards) - branch * size, F.lit(0)), F.lit(size))
@@ -48,7 +53,9 @@ def with_shard(docs: DataFrame, key: str, shards: int, into: str = "shard") -> D
     regions = -(-shards // REGION_SHARDS)
     out = docs.withColumn("__region", _drawn(id_, "region", F.lit(0), regions, shards_below(REGION_SHARDS)))
     out = out.withColumn("__rack", _drawn(id_, "rack", F.col("__region") * REGION_RACKS, REGION_RACKS, shards_below(RACK_SHARDS)))
-    out = out.withColumn(into, _drawn(id_, "shard", F.col("__rack") * RACK_SHARDS, RACK_SHARDS, shards_below(1)).cast("int"))
+    drawn = _drawn(id_, "shard", F.col("__rack") * RACK_SHARDS, RACK_SHARDS, shards_below(1)).cast("int")
+    # A draw is never null; saying so keeps joins on the shard from testing, and so repeating, the whole tree.
+    out = out.withColumn(into, F.coalesce(drawn, F.lit(0)))
     return out.drop("__region", "__rack")
 
 
@@ -57,7 +64,7 @@ def with_slots(placed: DataFrame, shard: str = "shard", order: tuple[str, ...] =
 
     A shard is numbered in parts: the size of the parts before gives a part's
     first number, so no task sorts a whole shard.  Rows equal in all ``order``
-    columns take their numbers in any order.
+    columns take their numbers in any order.  A column named ``slot`` is replaced.
     """
     parts = placed.withColumn("__part", F.pmod(F.xxhash64(*order), F.lit(SLOT_PARTS)))
     sizes = parts.groupBy(shard, "__part").agg(F.count(F.lit(1)).alias("n"))

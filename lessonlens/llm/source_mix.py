@@ -63,8 +63,8 @@ def mix_sources(
     ``repeats`` is the source's whole epochs, plus one for the documents that a
     seeded order puts first, as long as they fit into what the target still
     lacks; of the documents after those, the one that comes closest to closing
-    the gap is taken too.  Rows equal in doc_id and text are taken alike, and
-    reruns agree.  Null texts have size 0.
+    the gap is taken too, the first in that order if several do.  Reruns agree: of rows
+    equal in doc_id and text as many are taken, whichever they are.  Null texts have size 0.
     """
     own = docs.drop("size", "source_size", "target", "repeats")
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
@@ -88,20 +88,34 @@ def mix_sources(
     fits = inside.withColumn("through", through).where("through <= gap")
     fits = fits.groupBy("of").agg(F.max("place").alias("upto"), F.max("through").alias("filled"))
     cuts = last.join(fits.withColumnRenamed("of", "fits"), F.col("of").eqNullSafe(F.col("fits")), "left").drop("fits")
-    cuts = written(cuts.withColumn("gap", F.col("gap") - F.coalesce("filled", F.lit(0))), "mix-cuts")
+    cuts = cuts.withColumn("gap", F.col("gap") - F.coalesce("filled", F.lit(0)))
+
+    # Of equal rows that don't all fit, as many as do.
+    next_rows = inside.select("source", "place", "size").join(cuts, same).where(~_comes_first("place") & (F.col("size") > 0))
+    next_rows = next_rows.groupBy("of", "place").agg(F.min(F.struct("size", "gap")).alias("row"))
+    edge = next_rows.groupBy("of").agg(F.min_by(F.struct("place", F.floor(F.col("row.gap") / F.col("row.size")).alias("rows"), "row.size"), "place").alias("edge"))
+    cuts = cuts.join(edge.withColumnRenamed("of", "edges"), F.col("of").eqNullSafe(F.col("edges")), "left").drop("edges")
+    taken = F.coalesce(F.col("edge.rows") * F.col("edge.size"), F.lit(0))
+    cuts = written(cuts.withColumn("gap", F.col("gap") - taken), "mix-cuts")
 
     miss = F.abs(F.col("gap") - F.col("size"))
     others = slim.join(cuts, same).where(~_comes_first("place")).where((F.col("size") > 0) & (miss < F.col("gap")))
-    closest = others.groupBy("of").agg(F.min_by("place", miss).alias("closest")).withColumnRenamed("of", "closes")
+    closest = others.groupBy("of").agg(F.min_by("place", F.struct(miss, "place")).alias("closest")).withColumnRenamed("of", "closes")
     plan = targets.join(cuts.withColumnRenamed("of", "cut"), F.col("of").eqNullSafe(F.col("cut")), "left")
     plan = plan.join(closest, F.col("of").eqNullSafe(F.col("closes")), "left")
     plan = written(plan.select(F.struct("*").alias("__plan")), "mix-plan")
 
     rows = own.withColumn("__place", order).join(plan, F.col("source").eqNullSafe(F.col("__plan.of")))
-    again = F.coalesce(_comes_first("__place", "__plan."), F.lit(False)) | F.coalesce(F.col("__place") == F.col("__plan.closest"), F.lit(False))
-    return rows.select(
+    at_edge, at_closest = (F.coalesce(F.col("__place") == F.col(f"__plan.{place}"), F.lit(False)) for place in ("edge.place", "closest"))
+    wanted = F.when(at_edge, F.col("__plan.edge.rows")).otherwise(0) + at_closest.cast("long")
+    numbered = rows.where(at_edge | at_closest).withColumn("__number", F.row_number().over(Window.partitionBy("source", "__place").orderBy("__place")))
+    first = F.coalesce(_comes_first("__place", "__plan."), F.lit(False))
+    taken_again = rows.where(~(at_edge | at_closest)).withColumn("__again", first).unionByName(
+        numbered.withColumn("__again", F.col("__number") <= wanted).drop("__number")
+    )
+    return taken_again.select(
         *own.columns, word_count("text").alias("size"), "__plan.source_size", "__plan.target",
-        (F.col("__plan.whole") + again.cast("long")).alias("repeats"),
+        (F.col("__plan.whole") + F.col("__again").cast("long")).alias("repeats"),
     )
 
 

@@ -19,6 +19,7 @@ from lessonlens.llm.storage import written
 #: Headers that a "not modified" answer replaces; all others stay those of the full response.
 UPDATED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 VALIDATORS = ("etag", "last-modified")
+PARTIAL_CONTENT = 206
 PART_MICROS = 3_600_000_000
 
 
@@ -41,38 +42,39 @@ def _lower_names(headers: str) -> Column:
 def _latest_earlier(captures: DataFrame) -> DataFrame:
     """(record_id, original_id) for revisits that have an earlier full response of their URL."""
     slim = captures.where("url IS NOT NULL AND captured_at IS NOT NULL").select(
-        "record_id", "url", F.unix_micros("captured_at").alias("at"), "full"
+        "record_id", "url", F.unix_micros("captured_at").alias("at"), "full", "original"
     ).withColumn("part", F.floor(F.col("at") / PART_MICROS))
-    response = F.when(F.col("full") & F.col("record_id").isNotNull(), F.struct("at", "record_id"))
+    response = F.when(F.col("original") & F.col("record_id").isNotNull(), F.struct("at", "record_id"))
     slim = written(slim.withColumn("response", response), "captures")
     parts = slim.groupBy("url", "part").agg(F.max("response").alias("latest"))
     before = Window.partitionBy("url").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     handed = parts.select("url", "part", F.max("latest").over(before).alias("handed"))
     earlier = Window.partitionBy("url", "part").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     found = slim.withColumn("within", F.max("response").over(earlier)).where("NOT full").join(handed, ["url", "part"])
-    return found.select("record_id", F.coalesce("within", "handed")["record_id"].alias("original_id")).where("original_id IS NOT NULL")
+    return found.select("record_id", F.coalesce("within", "handed")["record_id"].alias("original_id")).where("original_id IS NOT NULL").distinct()
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Every capture with headers and body, revisits completed where possible.
 
     ``captures`` has record_id (unique), url, captured_at, status, headers (a map)
-    and body; a status of 304 marks a revisit, any other record with a body is a
-    full response.  Adds ``original_id`` and ``resolution``: ``full``,
+    and body; a status of 304 marks a revisit, any other is a full response.  Revisits refer to
+    successful, complete responses with a body only, not to error pages.  Adds ``original_id`` and ``resolution``: ``full``,
     ``resolved``, ``no earlier response`` or ``validators differ``; in the last two
     cases the record stays as it is.  Validators that only one side has don't
     count.  Of responses at the same instant the larger record_id is taken.  Records
-    without URL or time are never resolved, nor is one without an id.
+    without URL or time are never resolved, nor is one without an id.  A record that is there
+    twice stays there twice.  Other columns of ``captures`` are left out.
     """
     own = captures.select(
         "record_id", canonical_url("url").alias("url"), "captured_at", "status", _lower_names("headers").alias("headers"), "body",
         (F.coalesce(F.col("status"), F.lit(0)) != 304).alias("full"),
     )
-    with_body = own.withColumn("full", F.col("full") & F.col("body").isNotNull())
-    links = written(_latest_earlier(with_body), "revisit-links")
+    complete = F.col("status").between(200, 299) & (F.col("status") != PARTIAL_CONTENT) & F.col("body").isNotNull()
+    links = written(_latest_earlier(own.withColumn("original", F.coalesce(complete, F.lit(False)))), "revisit-links")
     originals = own.select(
         F.col("record_id").alias("original_id"), F.col("status").alias("old_status"), F.col("headers").alias("old"), F.col("body").alias("old_body")
-    )
+    ).join(links.select("original_id").distinct(), "original_id", "left_semi").dropDuplicates(["original_id"])
     revisits = own.where("NOT full").join(links, "record_id", "left").join(originals, "original_id", "left")
     agree = F.lit(True)
     for name in VALIDATORS:

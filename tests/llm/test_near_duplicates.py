@@ -3,7 +3,6 @@
 import random
 import re
 
-from lessonlens.llm.components import connected_components
 from lessonlens.llm.near_duplicates import near_duplicate_groups
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -60,10 +59,3 @@ def test_rows_without_an_id_or_twice(spark):
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in got) == [(0, None, True), (4, 4, True), (5, 4, False), (5, 4, False)]
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
-
-
-def test_components_of_a_long_chain(spark):
-    order = random.Random(1).sample(range(300), 300)
-    links = spark.createDataFrame(list(zip(order, order[1:])) + [(1000, 1001), (7, 7)], "x long, y long")
-    got = {r.id: r.component_id for r in connected_components(links, "x", "y").collect()}
-    assert got == {**dict.fromkeys(range(300), 0), 1000: 1000, 1001: 1000}

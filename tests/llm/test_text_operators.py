@@ -78,6 +78,29 @@ def test_mix_reaches_targets_and_reruns_agree(spark):
     assert source_mix.mix_sources(table.limit(0)).count() == 0
 
 
+def test_equal_rows_and_equally_close_documents_are_mixed_alike_in_reruns(spark):
+    # Made-up texts: a thousand equal rows without ids, and many documents of one size.
+    rows = [(None, "a b c", "equal")] * 1000 + [(i, f"w{i} b c d", "close") for i in range(500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    results = []
+    for parts in (1, 5, 11):
+        mixed = source_mix.mix_sources(table.repartition(parts)).collect()
+        results.append(sorted((r.source, r.doc_id or 0, r.repeats) for r in mixed))
+        for source in ("equal", "close"):
+            own = [r for r in mixed if r.source == source]
+            assert abs(sum(r["size"] * r.repeats for r in own) - own[0].target) <= 4
+    assert results[0] == results[1] == results[2]
+
+
+def test_very_long_white_space_is_packed():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a" + " " * 2_000_000 + "b"
+    ids = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, folder).tolist() == ids
+
+
 def test_pieces_hold_the_tokens_and_fit(spark):
     from tokenizers import Tokenizer
 
@@ -115,6 +138,19 @@ def test_a_new_shard_takes_rows_only_into_itself(spark):
     assert len(slots) == 40 and all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_where_a_later_shard_takes_rows_from(spark):
+    keys = shard_tree.with_shard(shard_tree.with_shard(spark.range(20_000), "id", 41), "id", 42, "grown")
+    moved = [r for r in keys.where("shard <> grown").collect()]
+    # The region that is still filling draws rows anew, for both of its shards; the full ones only give.
+    assert moved and all(r.grown in (40, 41) for r in moved)
+
+
+def test_joins_on_a_shard_do_not_repeat_the_tree(spark):
+    placed = shard_tree.with_slots(shard_tree.with_shard(spark.range(10), "id", 40), order=("id",))
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Filter" in line and "array_min" in line for line in plan.split("\n"))
+
+
 def test_fingerprints_follow_edits(spark):
     r = random.Random(4)
     texts = [" ".join(r.choice("abcdefgh") * r.randint(1, 7) + str(r.randint(0, 99)) for _ in range(150)) for _ in range(30)]
@@ -178,6 +214,20 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got[3].headers == {"etag": "1", "server": "s", "date": "d"} and got[4].headers == {"etag": "1", "server": "s"}
 
 
+def test_revisits_skip_error_pages_and_keep_repeated_records(spark):
+    t = dt.datetime(2025, 1, 1)
+    at = [t + dt.timedelta(hours=k) for k in range(5)]
+    rows = [
+        (1, "http://a.com/", at[0], 200, None, "page"), (2, "http://a.com/", at[1], 503, None, "error"), (3, "http://a.com/", at[2], 206, None, "part"),
+        (4, "http://a.com/", at[3], 304, None, None), (4, "http://a.com/", at[3], 304, None, None),
+    ]
+    table = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, status int, headers map<string,string>, body string")
+    got = sorted((r.record_id, r.status, r.body, r.resolution) for r in warc_revisits.resolve_revisits(table).collect())
+    resolved = (4, 200, "page", "resolved")
+    assert got == [(1, 200, "page", "full"), (2, 503, "error", "full"), (3, 206, "part", "full"), resolved, resolved]
+    assert warc_revisits.resolve_revisits(table.limit(0)).count() == 0
+
+
 def test_classifier_tells_junk_it_was_not_trained_on(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     model = quality_model.train_on_labels(spark, table, sf001)
