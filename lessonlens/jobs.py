@@ -8,16 +8,21 @@ from __future__ import annotations
 
 from lessonlens.plans import (
     catalog,
+    course_demand,
     coview,
     engagement,
     error_traces,
+    exam_fairness,
     exams,
     journeys,
     keywords,
+    log_patterns,
     logs,
     models,
+    presence,
     resits,
     subtitle_index,
+    transcripts,
     viewing,
 )
 from lessonlens.sources import ingest
@@ -56,6 +61,10 @@ BATCH_JOBS = {
     "viewer_retention_cohorts": journeys.viewer_retention_cohorts_job,
     "course_completion_times": journeys.course_completion_times_job,
     "course_transitions": journeys.course_transitions_job,
+    "chapter_watch_times": presence.chapter_watch_times_job,
+    "peak_concurrent_viewers": presence.peak_concurrent_viewers_job,
+    "course_bundles": course_demand.course_bundles_job,
+    "course_view_forecast": course_demand.course_view_forecast_job,
     "sample_chapter_views": viewing.sample_chapter_views_job,
     "approx_daily_active_viewers": viewing.approx_daily_active_viewers_job,
     "approx_distinct_viewers_per_course": viewing.approx_distinct_viewers_per_course_job,
@@ -71,6 +80,7 @@ BATCH_JOBS = {
     "subtitle_cue_timing": keywords.subtitle_cue_timing_job,
     "keyword_video_index": subtitle_index.keyword_video_index_job,
     "related_courses": subtitle_index.related_courses_job,
+    "video_transcripts": transcripts.video_transcripts_job,
     "strip_non_letters": keywords.stripped_lines_job,
     "lowercase_text": keywords.lowercased_lines_job,
     "drop_blank_lines": keywords.non_blank_lines_job,
@@ -91,6 +101,8 @@ BATCH_JOBS = {
     "duplicate_exam_records": exams.duplicate_exam_records_job,
     "exam_center_pass_rates": exams.exam_center_pass_rates_job,
     "exam_resit_gains": resits.exam_resit_gains_job,
+    "exam_grade_mismatches": exam_fairness.exam_grade_mismatches_job,
+    "exam_subject_difficulty": exam_fairness.exam_subject_difficulty_job,
     "exam_quality_report": exams.exam_quality_report_job,
     "ingest_exam_results": ingest.ingest_exam_results_job,
     "filter_sql_predicate": exams.filter_sql_predicate_job,
@@ -104,6 +116,7 @@ BATCH_JOBS = {
     "log_date_counts": logs.log_date_counts_job,
     "log_levels_per_day": logs.log_levels_per_day_job,
     "log_error_traces": error_traces.log_error_traces_job,
+    "log_message_patterns": log_patterns.log_message_patterns_job,
     "partition_skew_report": logs.partition_skew_report_job,
     "log_anomaly_scores": logs.log_anomaly_scores_job,
     "group_sizes": logs.group_sizes_job,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lessonlens.functions import logs as L
-from lessonlens.functions.calendar import utc_date, utc_minute
+from lessonlens.functions.calendar import MICROS_PER_DAY, MICROS_PER_MINUTE, utc_date, utc_minute
 from lessonlens.operators.lineage import cut_lineage
 from lessonlens.operators.profile import partition_profile
 from lessonlens.sources import tables
@@ -83,7 +83,7 @@ def log_levels_per_day(lines: DataFrame) -> DataFrame:
 
 
 def log_anomaly_scores(lines: DataFrame) -> DataFrame:
-    """Score every minute of the log for unusual volume or mix of levels.
+    """Score every minute of the log for unusual volume or mix of levels: (minute, n_minutes, n_lines, volume_z, mix_z, score).
 
     What is normal is learned from the log itself:
 
@@ -95,12 +95,12 @@ def log_anomaly_scores(lines: DataFrame) -> DataFrame:
       to (chi2 - df) / sqrt(2 df) with df = levels - 1.
 
     score = sqrt(volume_z^2 + max(mix_z, 0)^2).  Levels are compared upper-cased
-    and trimmed; only well-formed lines with a valid time take part.  The minute
-    grid is a distributed range, the per-minute counts are materialised once in
+    and trimmed; only well-formed lines with a valid time take part.  A run of empty
+    minutes is one row, ``n_minutes`` long, so a line with a wrong date adds two rows,
+    not one for every minute up to it.  The per-minute counts are materialised once in
     the checkpoint folder, the baselines are scalar subqueries over them, and the
     level shares are one row per level.
     """
-    spark = lines.sparkSession
     value = F.col("value")
     timed = lines.where(L.is_well_formed(value)).select(
         F.upper(F.trim(L.level(value))).alias("level"), utc_minute(L.line_time(value)).alias("minute")
@@ -116,29 +116,29 @@ def log_anomaly_scores(lines: DataFrame) -> DataFrame:
         )
     )
 
-    span = per_minute.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
-    if span is None or span.lo is None:
-        return spark.createDataFrame([], "minute timestamp, n_lines long, volume_z double, mix_z double, score double")
-    n_minutes = int((span.hi - span.lo).total_seconds() // 60) + 1
-    grid = spark.range(n_minutes).select(
-        (F.lit(span.lo) + F.make_dt_interval(mins=F.col("id").cast("int"))).alias("minute")
-    )
-    counts = cut_lineage(
-        grid.join(per_minute, "minute", "left").select(
-            "minute",
-            F.coalesce(F.col("n_lines"), F.lit(0)).cast("long").alias("n_lines"),
-            F.coalesce(F.col("weighted_squares"), F.lit(0.0)).alias("weighted_squares"),
-        )
+    # The minute before a day's first one is the last of an earlier day.
+    day = F.floor(F.unix_micros("minute") / MICROS_PER_DAY)
+    per_minute = per_minute.withColumn("day", day)
+    days = per_minute.groupBy("day").agg(F.max("minute").alias("last"))
+    days = days.select("day", F.lag("last").over(Window.orderBy("day")).alias("earlier"))
+    before = F.coalesce(F.lag("minute").over(Window.partitionBy("day").orderBy("minute")), "earlier")
+    followed = per_minute.join(days, "day").withColumn("before", before)
+    silent = F.floor((F.unix_micros("minute") - F.unix_micros("before")) / MICROS_PER_MINUTE) - 1
+    gaps = followed.where(silent > 0).select(
+        F.timestamp_micros(F.unix_micros("before") + MICROS_PER_MINUTE).alias("minute"), silent.alias("n_minutes"),
+        F.lit(0).cast("long").alias("n_lines"), F.lit(0.0).alias("weighted_squares"),
     )
-    median = counts.select(F.percentile_approx("n_lines", 0.5, 10_000)).scalar()
-    mad = counts.select(F.percentile_approx(F.abs(F.col("n_lines") - median), 0.5, 10_000)).scalar()
+    counts = cut_lineage(per_minute.select("minute", F.lit(1).cast("long").alias("n_minutes"), "n_lines", "weighted_squares").unionByName(gaps))
+    volumes = counts.groupBy("n_lines").agg(F.sum("n_minutes").alias("n_minutes"))
+    median = volumes.select(F.percentile("n_lines", 0.5, F.col("n_minutes"))).scalar()
+    mad = volumes.select(F.percentile(F.abs(F.col("n_lines") - median), 0.5, F.col("n_minutes"))).scalar()
     df = shares.select((F.count(F.lit(1)) - 1).cast("double")).scalar()
     spread = F.greatest(F.lit(1.4826) * mad, F.lit(1.0))
     volume_z = (F.col("n_lines") - median) / spread
     # sum((o - e)^2 / e) with e = n * share equals sum(o^2 / share) / n - n.
     chi2 = F.col("weighted_squares") / F.col("n_lines") - F.col("n_lines")
     mix_z = F.when((F.col("n_lines") > 0) & (df > 0), (chi2 - df) / F.sqrt(F.lit(2.0) * df)).otherwise(0.0)
-    scored = counts.select("minute", "n_lines", volume_z.alias("volume_z"), mix_z.alias("mix_z"))
+    scored = counts.select("minute", "n_minutes", "n_lines", volume_z.alias("volume_z"), mix_z.alias("mix_z"))
     score = F.sqrt(F.col("volume_z") ** 2 + F.greatest(F.col("mix_z"), F.lit(0.0)) ** 2)
     return scored.withColumn("score", score)
 

@@ -10,19 +10,22 @@ from lessonlens.functions.text import fold_ascii_case
 from lessonlens.sources import tables
 
 
-def exam_resit_gains(exams: DataFrame) -> DataFrame:
-    """(subject, n_students, n_improved, avg_gain): latest less first score of students with two sittings or more.
+def exam_sittings(exams: DataFrame) -> DataFrame:
+    """(student_id, subject, year, quarter, score): records of one sitting count once, with the highest of their scores.
 
-    Records of one student, subject, year and quarter are one sitting, with the
-    highest of their scores.  Subjects are compared without case and extra spaces.
+    Subjects are compared without case and extra spaces.
     """
     subject = F.trim(F.regexp_replace(fold_ascii_case(F.col("subject")), " +", " "))
     records = exams.where(F.col("quarter").isin("1", "2", "3", "4")).select(
         "student_id", subject.alias("subject"), whole_number(F.col("year")).alias("year"), "quarter", percentage(F.col("score")).alias("score")
     )
-    sittings = records.dropna().groupBy("student_id", "subject", "year", "quarter").agg(F.max("score").alias("score"))
+    return records.dropna().groupBy("student_id", "subject", "year", "quarter").agg(F.max("score").alias("score"))
+
+
+def exam_resit_gains(exams: DataFrame) -> DataFrame:
+    """(subject, n_students, n_improved, avg_gain): latest less first score of students with two sittings or more."""
     when = F.struct("year", "quarter")
-    students = sittings.groupBy("student_id", "subject").agg(
+    students = exam_sittings(exams).groupBy("student_id", "subject").agg(
         F.count(F.lit(1)).alias("n"), (F.max_by("score", when) - F.min_by("score", when)).alias("gain")
     )
     return students.where("n >= 2").groupBy("subject").agg(

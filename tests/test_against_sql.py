@@ -10,12 +10,16 @@ import pytest
 from lessonlens.plans import catalog as C
 from lessonlens.plans import engagement as E
 from lessonlens.plans import error_traces as T
+from lessonlens.plans import exam_fairness as F
 from lessonlens.plans import exams as X
 from lessonlens.plans import journeys as J
 from lessonlens.plans import keywords as K
+from lessonlens.plans import log_patterns as M
 from lessonlens.plans import logs as G
+from lessonlens.plans import presence as P
 from lessonlens.plans import resits as R
 from lessonlens.plans import subtitle_index as S
+from lessonlens.plans import transcripts as D
 from lessonlens.plans import viewing as V
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -70,6 +74,11 @@ def test_query_matches_sql(spark, request, tables, job, sql, ordered):
     assert_same(job(spark, tables_dir), duck(tables_dir), sql, ordered=ordered)
 
 MORE_CASES = [
+    (P.chapter_watch_times_job, P.CHAPTER_WATCH_TIMES_SQL, False),
+    (P.peak_concurrent_viewers_job, P.PEAK_CONCURRENT_VIEWERS_SQL, False),
+    (F.exam_grade_mismatches_job, F.EXAM_GRADE_MISMATCHES_SQL, False),
+    (M.log_message_patterns_job, M.LOG_MESSAGE_PATTERNS_SQL, False),
+    (D.video_transcripts_job, D.VIDEO_TRANSCRIPTS_SQL, False),
     (V.daily_views_job, V.DAILY_VIEWS_SQL, False),
     (V.course_viewer_counts_job, V.COURSE_VIEWER_COUNTS_SQL, False),
     (V.user_engagement_summary_job, V.USER_ENGAGEMENT_SUMMARY_SQL, False),
