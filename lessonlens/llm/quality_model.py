@@ -116,6 +116,22 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400
     return QualityModel(edges, weights[:-1].reshape(n_features, width), float(weights[-1]))
 
 
+def estimated_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents among unlabelled ones, from trusted good ones and unlabelled ones only.
+
+    Above a high enough score there are good documents only.  There the share of
+    unlabelled documents is the class prior times that of good ones, so the
+    smallest ratio of the two is taken.  The scores come from a model that was
+    fitted on the other half of the rows.
+    """
+    if len(good) < 2 or len(unlabelled) < 2:
+        return 0.5
+    model = fit(good[::2], unlabelled[::2], 0.5, steps=200)
+    of_good, of_all = model.score(good[1::2]), model.score(unlabelled[1::2])
+    limits = np.quantile(of_good, np.linspace(0.05, 0.7, 14))
+    return min(1.0, *((of_all >= limit).mean() / (of_good >= limit).mean() for limit in limits))
+
+
 def _sampled(docs: DataFrame, ids: DataFrame, rows: int) -> np.ndarray:
     """Features of the documents that a hash of the id puts first, ``rows`` at most."""
 
@@ -124,7 +140,9 @@ def _sampled(docs: DataFrame, ids: DataFrame, rows: int) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"features": pa.array(list(text_features(texts)), pa.list_(pa.float64()))})
 
     picked = written(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows), "sampled-ids")
-    found = docs.join(picked, "doc_id", "left_semi").select("text").mapInArrow(features, "features array<double>")
+    # An id counts once, however many rows have it.
+    texts = docs.join(picked, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    found = texts.select("text").mapInArrow(features, "features array<double>")
     # Bounded by ``rows``, as is the driver's part of it.
     return np.array(found.toArrow().column("features").to_pylist(), dtype=np.float64).reshape(-1, N_FEATURES)
 
@@ -132,17 +150,16 @@ def _sampled(docs: DataFrame, ids: DataFrame, rows: int) -> np.ndarray:
 def train(docs: DataFrame, reviewed: DataFrame, prior: float | None = None, sample: int = SAMPLE_DOCUMENTS) -> QualityModel:
     """Fit the classifier on about ``sample`` good and as many unlabelled documents, chosen by hash.
 
-    ``reviewed`` has doc_id and quality (1 for good).  The class prior is
-    estimated as the share of good ones among the reviewed documents unless it
-    is given.  Without any good document every text scores one half.
+    ``reviewed`` has doc_id and quality (1 for good; others aren't looked at).  The
+    class prior is estimated from the two samples unless it is given.  Without any
+    good document every text scores one half.
     """
     docs = docs.select("doc_id", "text")
-    if prior is None:
-        prior = reviewed.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     good = _sampled(docs, reviewed.where("quality = 1").select("doc_id").distinct(), sample)
-    if not prior or not len(good):
+    if not len(good):
         return QualityModel(np.zeros((N_FEATURES, 1)), np.zeros((N_FEATURES, 2)), 0.0)
-    return fit(good, _sampled(docs, docs.select("doc_id"), sample), prior)
+    unlabelled = _sampled(docs, docs.select("doc_id"), sample)
+    return fit(good, unlabelled, estimated_prior(good, unlabelled) if prior is None else prior)
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -237,6 +237,14 @@ def test_classifier_tells_junk_it_was_not_trained_on(spark, sf001):
     assert all(0 <= r.score <= 1 for r in quality_model.with_quality(docs(spark), model).collect())
 
 
+@pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
+def test_prior_of_made_up_mixtures(prior):
+    r = np.random.default_rng(5)
+    good, bad = (r.normal(mean, 1, (4000, 3)) for mean in (2.0, -1.0))
+    mixture = r.permutation(np.concatenate([good[: int(2000 * prior)], bad[: int(2000 * (1 - prior))]]))
+    assert abs(quality_model.estimated_prior(good[2000:], mixture) - prior) < 0.07
+
+
 def test_checksum_of_held_out_ids(spark):
     got = spark.range(20).select("id", quality_model.held_out("id").alias("out")).collect()
     assert [r.out for r in got] == [zlib.crc32(str(r.id).encode()) % 3 == 1 for r in got]
