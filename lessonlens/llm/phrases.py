@@ -44,7 +44,7 @@ UNKNOWN_LANG = "und"
 #: Text that a shard turns into transducers at a time.
 SHARD_BYTES = 8 << 20
 #: Text whose windows one range of prefixes holds, on average.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 8 << 20
 #: Bits of the filter that tells rare words; it lets some through, more when there are many frequent words.
 FILTER_BITS = 1 << 24
 
@@ -239,7 +239,7 @@ def _frequent(shards: DataFrame, min_count: int) -> DataFrame:
                     now, held, size, least = own, [], 0, 0
                 held.append(CountTransducer.unpacked(packed.as_py()))
                 size += len(held[-1].weights)
-                if size > max(4 * least, 1 << 22):  # unite on the way, so that equal paths don't pile up
+                if size > max(4 * least, 1 << 21):  # unite on the way, so that equal paths don't pile up
                     held = [united(held)]
                     size = least = len(held[0].weights)
         yield from found(held)
