@@ -42,7 +42,7 @@ HELD_PERCENT = 80
 UNKNOWN_LANG = "und"
 
 #: Text that a shard turns into transducers at a time.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 #: Text whose windows one range of prefixes holds, on average.
 RANGE_BYTES = 8 << 20
 #: Bits of the filter that tells rare words; it lets some through, more when there are many frequent words.
