@@ -4,11 +4,12 @@ Documents are linked if their sets of ``SHINGLE``-word shingles overlap by at
 least ``SIMILARITY`` (intersection over union); documents linked directly or
 through others form a group.  Links are found by prefix filtering:
 
-1. Shingles are ordered from rare to frequent.  Of a linked pair, each document
+1. Linked sets differ in few shingles.  Cut by hash into somewhat more parts than
+   that, they have several parts in common.  A document that shares fewer parts with
+   others is done, and in most corpora that is nearly every document.
+2. Shingles are ordered from rare to frequent.  Of a linked pair, each document
    has a shared shingle among its first ones (its *prefix*, a tenth of the set at
-   similarity 0.9).  A document whose prefix no other document has is done.  A
-   hash-chosen quarter of all shingles is enough to see that for most documents.
-2. The others are joined on the shingles of their prefixes.  The length filter
+   similarity 0.9).  The remaining documents are joined on these.  The length filter
    compares sets of like size only; the positional filter counts what can still be
    shared from the shared shingle on; the suffix filter bounds the overlap by the
    numbers of shingles in ranges of hashes.
@@ -29,13 +30,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.llm.shingles import class_sets, classes_of, set_digests, shingle_sets, with_components
 from lessonlens.llm.storage import written
-from lessonlens.llm.text_batches import pieces
+from lessonlens.llm.text_batches import mixed, pieces
 from lessonlens.operators.graph import linked_components
 from lessonlens.sources.tables import table_path
 
@@ -43,6 +43,8 @@ SHINGLE = 3
 SIMILARITY = 0.9
 #: A shingle is rare if so many documents have it at most.
 RARE = 32
+#: Sets are cut into as many parts as others of their size class; the largest of a class is this much larger than the smallest.
+CLASS_WIDTH = 1.25
 #: Steps of size in which the length filter looks up partners, for a factor of e.
 SIZE_STEPS = 100
 
@@ -64,6 +66,26 @@ class Overlap:
         """The largest set that a set of n can be linked with if they share no more than ``shared``."""
         return F.least(F.floor(shared * (100 + self.percent) / self.percent) - n, F.floor(n * 100 / self.percent))
 
+    def parts(self, largest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Into how many parts to cut sets of up to ``largest`` shingles, and how many of them linked sets have in common.
+
+        Each shingle that only one of two sets has spoils one part at most.  More than
+        one common part is asked for, as small parts may be equal by chance.
+        """
+        different = 2 * largest * (100 - self.percent) // (100 + self.percent)
+        common = different // 8 + 1
+        return different + common, common
+
+    def size_classes(self, largest: int) -> np.ndarray:
+        """The smallest size of each class, until one is above ``largest`` by two classes.
+
+        No set is linked with one that is more than one class larger.
+        """
+        starts = [1]
+        while len(starts) < 3 or starts[-3] <= largest:
+            starts.append(max(starts[-1] + 1, int(starts[-1] * CLASS_WIDTH), (starts[-1] - 1) * 100 // self.percent + 1))
+        return np.array(starts)
+
     def linked(self, x: np.ndarray, y: np.ndarray) -> bool:
         shared = len(np.intersect1d(x, y, assume_unique=True))
         return shared * (100 + self.percent) >= (len(x) + len(y)) * self.percent
@@ -160,25 +182,49 @@ def joining_links(sets: DataFrame, similarity: float, known: DataFrame | None =
     return links.unionByName(verified(pairs, sets, overlap))
 
 
-def _digests(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, row, some): a unique number, and the shingles in a quarter of all hashes."""
+def common_parts(sets: list[np.ndarray], overlap: Overlap) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all sets' parts, how many each set has, and how many it has in common with any that it is linked with.
+
+    A set is cut as its size class is, and also as the next larger class if it can
+    be linked with sets of that one.
+    """
+    sizes = np.array([len(s) for s in sets], np.int64)
+    starts = overlap.size_classes(int(sizes.max(initial=0)))
+    own = np.searchsorted(starts, sizes, side="right") - 1
+    larger = np.flatnonzero((sizes > 0) & (sizes * 100 // overlap.percent >= starts[own + 1]))
+    cut = np.concatenate((np.flatnonzero(sizes), larger))
+    size_class = np.concatenate((own[sizes > 0], own[larger] + 1))
+    order = np.argsort(cut, kind="stable")
+    cut, size_class = cut[order], size_class[order]
+
+    n_parts, _ = overlap.parts(starts[size_class + 1] - 1)
+    first = np.concatenate(([0], np.cumsum(n_parts)))
+    hashes = np.concatenate([sets[k] for k in cut] or [np.zeros(0, np.uint64)])
+    # Hashes are sorted within a set, so each part is a run of them.
+    within = (hashes >> np.uint64(32)) * np.repeat(n_parts, sizes[cut]).astype(np.uint64) >> np.uint64(32)
+    bounds = np.searchsorted(within.astype(np.int64) + np.repeat(first[:-1], sizes[cut]), np.arange(first[-1] + 1))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(hashes), dtype=np.uint64)))[bounds]
+    place = np.arange(first[-1]) - np.repeat(first[:-1], n_parts) + (np.repeat(size_class, n_parts) << 40)
+    of_set = np.bincount(cut, weights=n_parts, minlength=len(sets)).astype(np.int64)
+    return mixed(sums[1:] - sums[:-1] + mixed(place.astype(np.uint64) + np.uint64(1))), of_set, overlap.parts(starts[own + 1] - 1)[1]
+
+
+def _digests(docs: DataFrame, shingle: int, overlap: Overlap) -> DataFrame:
+    """(doc_id, n_shingles, set_a, set_b, common, parts): what stands for a document's set, and its ``common_parts``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
         for part, texts in pieces(batches):
             sets = list(shingle_sets(texts, shingle))
-            numbers = pa.array(np.arange(row, row + len(sets)))
-            row += len(sets)
-            some = [s[: np.searchsorted(s, np.uint64(1 << 62))] for s in sets]  # sets are sorted
-            ends = np.concatenate(([0], np.cumsum([len(s) for s in some]))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(some).view(np.int64)))
+            hashes, n_parts, common = common_parts(sets, overlap)
+            ends = np.concatenate(([0], np.cumsum(n_parts))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, set_digests(sets)), numbers, lists],
-                ["doc_id", "n_shingles", "set_a", "set_b", "row", "some"],
+                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, set_digests(sets)), pa.array(common), lists],
+                ["doc_id", "n_shingles", "set_a", "set_b", "common", "parts"],
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        rows, "doc_id long, n_shingles long, set_a long, set_b long, row long, some array<long>"
+        rows, "doc_id long, n_shingles long, set_a long, set_b long, common long, parts array<long>"
     )
 
 
@@ -189,19 +235,20 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     share a doc_id but not a text are grouped by their own texts.  A row without a
     doc_id counts for nothing: its component_id is null.
     """
-    digests = written(_digests(docs, shingle), "ngram-digests")
+    digests = written(_digests(docs, shingle, Overlap(similarity)), "ngram-digests")
     in_play = digests.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    # Copies have the same set, so they don't keep each other in play.
     alone = (
-        in_play.select("row", F.explode("some").alias("hash"))
-        .groupBy("hash").agg(F.min("row").alias("row"), F.max("row").alias("other")).where("row = other")
-        .groupBy("row").agg(F.count(F.lit(1)).alias("alone"))
+        in_play.select("set_a", F.explode("parts").alias("part"))
+        .groupBy("part").agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("other")).where("set_a = other")
+        .groupBy("set_a").agg(F.count(F.lit(1)).alias("alone"))
     )
-    prefix = Overlap(similarity).prefix(F.col("n_shingles"))
-    open_docs = in_play.drop("some").join(alone, "row", "left").where(F.coalesce("alone", F.lit(0)) < prefix)
+    in_play = in_play.withColumn("n_parts", F.size("parts")).drop("parts")
+    open_docs = in_play.join(alone, "set_a", "left").where(F.col("n_parts") - F.coalesce("alone", F.lit(0)) >= F.col("common"))
     classes = written(classes_of(open_docs), "ngram-classes")
     sets = written(class_sets(docs, classes, shingle), "ngram-sets")
     groups = linked_components(joining_links(sets, similarity), "a", "b")
-    return with_components(digests.drop("row", "some"), classes, groups)
+    return with_components(digests.drop("common", "parts"), classes, groups)
 
 
 def similar_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

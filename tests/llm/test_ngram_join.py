@@ -1,5 +1,6 @@
 """Groups by shared word n-grams against a comparison of all pairs.  The texts are made up for the test."""
 
+import numpy as np
 import pytest
 
 from lessonlens.llm import ngram_join
@@ -22,3 +23,23 @@ def test_odd_rows(spark):
     assert groups == [(4, 1, 4), (5, 1, 4), (5, 1, 4), (5, 1, 5), (6, 1, 6), (7, 1, 6), (8, 0, 8), (9, 0, 9)]
     assert [r.component_id for r in got if r.doc_id is None] == [None]
     assert ngram_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [70, 80, 90])
+def test_linked_sets_have_parts_in_common_and_others_hardly_ever(percent):
+    r = np.random.default_rng(percent)
+    overlap = ngram_join.Overlap(percent / 100)
+    sets, linked = [], []
+    for n in [*range(1, 60), *r.integers(60, 3000, 400)]:
+        whole = np.unique(r.integers(0, 2**64, n, dtype=np.uint64))
+        gone = int(r.integers(0, n - n * percent // 100 + 1))
+        more = np.concatenate((whole[r.permutation(len(whole))[gone:]], r.integers(0, 2**64, int(r.integers(0, 3)), dtype=np.uint64)))
+        sets += [whole, np.unique(more)]
+        linked.append(len(more) > 0 and overlap.linked(whole, np.unique(more)))
+    hashes, counts, common = ngram_join.common_parts([*sets, sets[0][:0]], overlap)
+    assert counts[-1] == 0 and counts[:-1].min() > 0 and counts.sum() == len(hashes)
+    parts = [set(x.tolist()) for x in np.split(hashes, np.cumsum(counts)[:-1])]
+    assert sum(linked) > 200
+    assert all(len(a & b) >= min(n, m) for a, b, n, m, near in zip(parts[::2], parts[1::2], common[::2], common[1::2], linked) if near)
+    strangers = [len(a & b) >= n for a, b, n in zip(parts[:-3:2], parts[2:-1:2], common[::2])]
+    assert sum(strangers) < len(strangers) / 10
