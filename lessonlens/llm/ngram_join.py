@@ -243,10 +243,13 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
         .groupBy("part").agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("other")).where("set_a = other")
         .groupBy("set_a").agg(F.count(F.lit(1)).alias("alone"))
     )
-    in_play = in_play.withColumn("n_parts", F.size("parts")).drop("parts")
-    open_docs = in_play.join(alone, "set_a", "left").where(F.col("n_parts") - F.coalesce("alone", F.lit(0)) >= F.col("common"))
-    classes = written(classes_of(open_docs), "ngram-classes")
-    sets = written(class_sets(docs, classes, shingle), "ngram-sets")
+    distinct = in_play.groupBy("set_a", "set_b", "n_shingles", "common", F.size("parts").alias("n_parts")).agg(
+        F.min("doc_id").alias("doc_id"), (F.count(F.lit(1)) > 1).alias("copied")
+    )
+    in_common = F.col("n_parts") - F.coalesce("alone", F.lit(0))
+    distinct = distinct.join(alone, "set_a", "left").withColumn("compared", in_common >= F.col("common"))
+    classes = written(classes_of(distinct.where("copied OR compared"), "compared"), "ngram-classes")
+    sets = written(class_sets(docs, classes.where("compared"), shingle), "ngram-sets")
     groups = linked_components(joining_links(sets, similarity), "a", "b")
     return with_components(digests.drop("common", "parts"), classes, groups)
 
