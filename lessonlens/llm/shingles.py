@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lessonlens.llm.hash_filter import filter_of, may_hold
 from lessonlens.llm.storage import written
 from lessonlens.llm.text_batches import SpanHashes, TextBatch, mixed, pieces
 
@@ -59,10 +60,16 @@ def classes_of(digests: DataFrame, *more: str) -> DataFrame:
 
 
 def class_sets(docs: DataFrame, classes: DataFrame, shingle: int) -> DataFrame:
-    """(id, shingles, spread): the set of each class, and how many of it lie in each of ``RANGES`` ranges of hashes."""
+    """(id, shingles, spread): the set of each class, and how many of it lie in each of ``RANGES`` ranges of hashes.
+
+    Texts are read in place.  A filter leaves out most that no class asks for, and only sets are shuffled.
+    """
+    key = F.xxhash64("first_id").alias("hash")
+    wanted = filter_of(classes.select(key))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in pieces(batches):
+        asked = (b.filter(pa.array(may_hold(wanted, b.column("hash").to_numpy().view(np.uint64)))) for b in batches)
+        for part, texts in pieces(asked):
             sets = list(shingle_sets(texts, shingle))
             ends = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
             hashes = np.concatenate(sets)
@@ -76,11 +83,13 @@ def class_sets(docs: DataFrame, classes: DataFrame, shingle: int) -> DataFrame:
                 [part.column("first_id"), *map(pa.array, set_digests(sets)), *lists], ["first_id", "set_a", "set_b", "shingles", "spread"]
             )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(classes.select("first_id").distinct(), "first_id", "left_semi")
-    sets = texts.mapInArrow(rows, "first_id long, set_a long, set_b long, shingles array<long>, spread array<int>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").where("first_id IS NOT NULL")
+    sets = texts.select("first_id", "text", key).mapInArrow(rows, "first_id long, set_a long, set_b long, shingles array<long>, spread array<int>")
     # Rows may share a doc_id: the digests tell which of their texts a class stands for.
-    found = sets.join(classes.select("id", "first_id", "set_a", "set_b"), ["first_id", "set_a", "set_b"])
-    return found.select("id", "shingles", "spread").dropDuplicates(["id"])
+    own = ["first_id", "set_a", "set_b"]
+    found = sets.join(classes.select("id", *own), own)
+    # An id has one value of each, and rows lie together by them already.
+    return found.dropDuplicates(["id", *own]).select("id", "shingles", "spread")
 
 
 def with_components(digests: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:

@@ -43,3 +43,19 @@ def test_linked_sets_have_parts_in_common_and_others_hardly_ever(percent):
     assert all(len(a & b) >= min(n, m) for a, b, n, m, near in zip(parts[::2], parts[1::2], common[::2], common[1::2], linked) if near)
     strangers = [len(a & b) >= n for a, b, n in zip(parts[:-3:2], parts[2:-1:2], common[::2])]
     assert sum(strangers) < len(strangers) / 10
+
+
+def test_only_sets_are_shuffled(spark):
+    """Texts stay where they are read, however many classes ask for theirs."""
+    docs = spark.createDataFrame([(k, f"made up text {k}") for k in range(50)], "doc_id long, text string")
+    digests = ngram_join._digests(docs, 3, ngram_join.Overlap(0.9))
+    classes = ngram_join.written(ngram_join.classes_of(digests), "test-classes")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sets = ngram_join.class_sets(docs, classes.where("first_id % 5 = 0"), 3)
+        assert sets.count() == 10
+        plan = sets._jdf.queryExecution().sparkPlan().toString(), sets._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "LeftSemi" not in plan[0] and plan[1].count("Exchange hashpartitioning") == 2
