@@ -6,8 +6,8 @@ whose paths spell the windows and whose weights count them.  The weight of a nod
 is the number of times that its words follow each other, so one automaton counts
 phrases of all lengths.
 
-1. Single words are counted first.  Windows end before words that are rare by
-   themselves.
+1. Single words are counted first, then pairs of frequent ones.  Windows end before
+   words that are rare by themselves or after the word before them.
 2. Each shard builds its transducers, one for each range of prefixes (the first two
    words of a path).
 3. The transducers of a range are united and their weights added up.  All phrases
@@ -30,6 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lessonlens.llm.hash_filter import filter_of, may_hold
 from lessonlens.llm.storage import written
 from lessonlens.llm.text_batches import SpanHashes, TextBatch, mixed, pieces
 from lessonlens.sources.tables import table_path
@@ -45,8 +46,6 @@ UNKNOWN_LANG = "und"
 SHARD_BYTES = 2 << 20
 #: Text whose windows one range of prefixes holds, on average.
 RANGE_BYTES = 8 << 20
-#: Bits of the filter that tells rare words; it lets some through, more when there are many frequent words.
-FILTER_BITS = 1 << 24
 
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 BLANKS = np.isin(np.arange(256), list(b" \t"))
@@ -179,24 +178,42 @@ def count_words(docs: DataFrame) -> DataFrame:
     return found.groupBy("hash", "lang", "word").agg(F.sum("n").alias("f"))
 
 
-def _filter_of(hashes: DataFrame) -> np.ndarray:
-    """A bit for each place that one of the hashes falls on; ``FILTER_BITS`` in all, however many hashes there are."""
-    place = F.pmod("hash", F.lit(FILTER_BITS))
-    groups = hashes.groupBy(F.floor(place / 32).alias("group")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(hash, {FILTER_BITS}) % 32 AS INT))")).alias("bits"))
-    table = groups.toArrow()
-    filled = np.zeros(FILTER_BITS // 32, np.uint32)
-    filled[table.column("group").to_numpy()] = table.column("bits").to_numpy()
-    return filled
+def _joined(hashes: np.ndarray, joined: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words pass the filter of frequent words, and which do so with the next one of their piece."""
+    often = may_hold(words, hashes)
+    return often, joined & often & np.append(often[1:], False)
 
 
-def count_windows(docs: DataFrame, frequent: np.ndarray, ranges: int) -> DataFrame:
-    """(range, transducer): what each shard counts, by ranges of prefixes; ``frequent`` is the filter of frequent words."""
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mixed(first + mixed(second))
+
+
+def count_pairs(docs: DataFrame, words: np.ndarray) -> DataFrame:
+    """(hash, f): how often pairs of frequent words occur, by the last 32 bits of their hash.
+
+    Pairs that share those bits are counted together, so no count is too small.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, _, hashes, joined in _shards(batches):
+            starts = np.flatnonzero(_joined(hashes, joined, words)[1])
+            known, n = np.unique(_pairs(hashes[starts], hashes[starts + 1]).astype(np.uint32), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"hash": known.view(np.int32), "n": n.astype(np.int64)})
+
+    return docs.mapInArrow(rows, "hash int, n long").groupBy("hash").agg(F.sum("n").alias("f"))
+
+
+def count_windows(docs: DataFrame, frequent: np.ndarray, pairs: np.ndarray, ranges: int) -> DataFrame:
+    """(range, transducer): what each shard counts, by ranges of prefixes.
+
+    ``frequent`` and ``pairs`` are the filters of frequent words and of frequent pairs.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, _, hashes, joined in _shards(batches):
-            bit = hashes % np.uint64(FILTER_BITS)
-            often = (frequent[(bit >> np.uint64(5)).astype(np.int64)] >> (bit & np.uint64(31)).astype(np.uint32) & 1).astype(bool)
-            joined = joined & often & np.append(often[1:], False)
+            often, joined = _joined(hashes, joined, frequent)
+            starts = np.flatnonzero(joined)
+            joined[starts] = may_hold(pairs, _pairs(hashes[starts], hashes[starts + 1]))
             known, place = np.unique(hashes[often], return_inverse=True)
             word = np.zeros(len(hashes) + WORDS, np.int32)
             word[: len(hashes)][often] = place + 1
@@ -206,7 +223,7 @@ def count_windows(docs: DataFrame, frequent: np.ndarray, ranges: int) -> DataFra
                 on = on & np.append(joined, np.zeros(WORDS, bool))[starts + k - 1]
                 paths.append(np.where(on, word[starts + k], 0))
             paths, weights = _summed(np.stack(paths, axis=1), np.ones(len(starts), np.int64), len(known))
-            own = (mixed(known[paths[:, 0] - 1] + mixed(known[paths[:, 1] - 1])) % np.uint64(ranges)).astype(np.int64)
+            own = (_pairs(known[paths[:, 0] - 1], known[paths[:, 1] - 1]) % np.uint64(ranges)).astype(np.int64)
             order = np.argsort(own, kind="stable")
             bounds = np.searchsorted(own[order], np.arange(ranges + 1))
             for k in np.flatnonzero(np.diff(bounds)):
@@ -262,7 +279,9 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     words = written(count_words(docs), "phrase-words")
     frequent = words.where(F.col("f") >= min_count)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = count_windows(docs, _filter_of(frequent), -(-size // RANGE_BYTES) or 1)
+    often = filter_of(frequent)
+    pairs = filter_of(count_pairs(docs, often).where(F.col("f") >= min_count))
+    shards = count_windows(docs, often, pairs, -(-size // RANGE_BYTES) or 1)
     phrases = written(_frequent(shards, min_count), "phrase-counts")
 
     counts = phrases.unionByName(frequent.select(F.array("hash").alias("path"), "f"))

@@ -69,3 +69,14 @@ def test_transducers_keep_their_paths():
                     counts[tuple(words[path[:size] - 1])] += weight
     got = {tuple(p): w for found, weights in phrases.frequent_paths(phrases.united(parts), 5) for p, w in zip(found, weights)}
     assert got == {p: w for p, w in counts.items() if w >= 5}
+
+
+def test_windows_end_at_rare_pairs(spark):
+    """Frequent words that hardly ever follow each other make no windows to be shuffled."""
+    words = [f"w{k}" for k in range(40)]
+    texts = [(f"{a} {b} {c}.",) for a, b, c in zip(words * 40, [w for w in words for _ in words], words[7:] * 49)]
+    docs = spark.createDataFrame([*texts, *[("new york city",)] * 30], "text string").selectExpr("text", "'en' AS lang")
+    often = phrases.filter_of(phrases.count_words(docs).where("f >= 30"))
+    pairs = phrases.filter_of(phrases.count_pairs(docs, often).where("f >= 30"))
+    rows = phrases.count_windows(docs, often, pairs, 1).collect()
+    assert sum(int(phrases.CountTransducer.unpacked(row.transducer).weights.sum()) for row in rows) == 60
