Shuffle view records once for chapter watch times

Symptom: chapter_watch_times shuffled 567 MB and read back 872 MB for 52 MB of views.
Evidence: the plan dropped copies, put records in order and joined each hour with the next in separate shuffles, and did all of it three times because totals and medians could not share a shuffle.
Fix: records that may end a view of an earlier slice of time are placed there too, so one shuffle by viewer and slice serves copies and order without a join; exact_median now reads its numbers from one shuffle in both steps.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1163 -> 503 s, shuffle 5.83 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.53 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5280 -> 1651 s, shuffle 35.48 -> 8.68 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 3.23 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 1320 -> 516 s, shuffle 5.53 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 638 -> 738 MB.

@@ -27,19 +27,23 @@ def exact_median(counts: DataFrame, key: str, value: str, n: str, width: int) ->
     """(key, median): the exact median per key of whole numbers ``value`` that occur ``n`` times each.
 
     The numbers are first counted in ranges of ``width``, which tells the range
-    that holds the middle; only the numbers of that range are then sorted.
+    that holds the middle; only the numbers of that range are then sorted.  Null
+    keys and numbers are left out.
     """
     counts = counts.select(key, value, F.col(n).alias("n"), F.floor(F.col(value) / width).alias("range"))
-    ranges = counts.groupBy(key, "range").agg(F.sum("n").alias("in_range"))
+    counts = counts.where(F.col(key).isNotNull() & F.col("range").isNotNull()).repartition(key, "range")
+    # Ranges are ordered by their least number: reading the same columns as the join below, this step shares its shuffle.
+    ranges = counts.groupBy(key, "range").agg(F.sum("n").alias("in_range"), F.min(value).alias("least"))
     all_of_key = Window.partitionBy(key)
-    up_to_here = all_of_key.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to_here = all_of_key.orderBy("least").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranges = ranges.withColumn("total", F.sum("in_range").over(all_of_key)).withColumn(
         "before", F.sum("in_range").over(up_to_here) - F.col("in_range")
     )
     # The middle is the mean of two ranks, which are the same when the total is odd.
     ranges = ranges.withColumn("low", F.floor((F.col("total") + 1) / 2)).withColumn("high", F.floor(F.col("total") / 2) + 1)
-    middle = ranges.where("before < high AND before + in_range >= low").drop("in_range", "total")
+    middle = ranges.where("before < high AND before + in_range >= low").drop("in_range", "total", "least")
     rising = Window.partitionBy(key, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.join(middle, [key, "range"]).withColumn("last", F.col("before") + F.sum("n").over(rising))
+    inside = counts.join(middle, [key, "range"]).groupBy(*middle.columns, value).agg(F.sum("n").alias("n"))
+    ranked = inside.withColumn("last", F.col("before") + F.sum("n").over(rising))
     hits = sum((F.col(rank).between(F.col("last") - F.col("n") + 1, F.col("last"))).cast("int") for rank in ("low", "high"))
     return ranked.groupBy(key).agg((F.sum(F.col(value) * hits) / 2).alias("median"))

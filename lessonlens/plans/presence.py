@@ -12,31 +12,35 @@ from lessonlens.sources import tables
 
 #: Moments are counted in pieces of this length, each by itself.
 PIECE_MICROS = 10 * MICROS_PER_MINUTE
+#: A viewer's records of this length of time are put in order together.
+WATCH_SLICE_MICROS = 6 * MICROS_PER_HOUR
 
 
 def chapter_watch_times(views: DataFrame, longest_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """(chapter_id, n_views, n_timed, watched_minutes, median_minutes): how long viewers stay with each chapter.
 
     A view lasts until the viewer's next later record; beyond ``longest_micros`` its
-    length is unknown.  A next record that counts lies in the same hour or the one
-    after it, so a viewer's history is looked at hour by hour.
+    length is unknown.  A viewer's history is looked at in slices of time, each by
+    itself: a record that may end a view of an earlier slice is put there as well.
     """
-    records = distinct_records(views.where(F.col("viewed_at").isNotNull())).select(
-        "user_id", "chapter_id", F.unix_micros("viewed_at").alias("at")
-    ).withColumn("hour", F.floor(F.col("at") / MICROS_PER_HOUR))
-    later = Window.partitionBy("user_id", "hour").orderBy("at").rangeBetween(1, Window.unboundedFollowing)
-    next_hours = records.groupBy("user_id", (F.col("hour") - 1).alias("hour")).agg(F.min("at").alias("in_next_hour"))
-    timed = records.withColumn("following", F.min("at").over(later)).join(next_hours, ["user_id", "hour"], "left")
-    length = F.coalesce("following", "in_next_hour") - F.col("at")
-    timed = timed.where("chapter_id IS NOT NULL").select("chapter_id", F.when(length <= longest_micros, length).alias("length"))
-
-    lengths = timed.groupBy("chapter_id", "length").agg(F.count(F.lit(1)).alias("n"))
-    known = F.when(F.col("length").isNotNull(), F.col("n"))
-    totals = lengths.groupBy("chapter_id").agg(
-        F.sum("n").alias("n_views"), F.coalesce(F.sum(known), F.lit(0)).alias("n_timed"),
-        (F.coalesce(F.sum(F.col("length") * F.col("n")), F.lit(0)) / MICROS_PER_MINUTE).alias("watched_minutes"),
+    at = F.unix_micros("viewed_at")
+    slices = F.sequence(F.floor((at - longest_micros) / WATCH_SLICE_MICROS), F.floor(at / WATCH_SLICE_MICROS))
+    placed = views.where(F.col("viewed_at").isNotNull()).select("user_id", "chapter_id", "viewed_at", F.explode(slices).alias("slice"))
+    records = distinct_records(placed.repartition("user_id", "slice"), "user_id", "slice").withColumn("at", at)
+    # Backwards in time, the least moment so far is the next one, at the same cost for every record.
+    later = Window.partitionBy("user_id", "slice").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    length = F.col("following") - F.col("at")
+    timed = (
+        records.withColumn("following", F.min("at").over(later))
+        .where((F.floor(F.col("at") / WATCH_SLICE_MICROS) == F.col("slice")) & F.col("chapter_id").isNotNull())
+        .select("chapter_id", F.when(length <= longest_micros, length).alias("length"))
     )
-    medians = exact_median(lengths.where("length IS NOT NULL"), "chapter_id", "length", "n", MICROS_PER_MINUTE // 60)
+
+    totals = timed.groupBy("chapter_id").agg(
+        F.count(F.lit(1)).alias("n_views"), F.count("length").alias("n_timed"),
+        (F.coalesce(F.sum("length"), F.lit(0)) / MICROS_PER_MINUTE).alias("watched_minutes"),
+    )
+    medians = exact_median(timed.withColumn("n", F.lit(1)), "chapter_id", "length", "n", MICROS_PER_MINUTE // 60)
     return totals.join(medians, "chapter_id", "left").select(
         "chapter_id", "n_views", "n_timed", "watched_minutes", (F.col("median") / MICROS_PER_MINUTE).alias("median_minutes")
     )

@@ -23,9 +23,18 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 SESSION_SLICE_MICROS = 60 * 60 * 1_000_000
 
 
-def distinct_records(views: DataFrame) -> DataFrame:
-    """One row per distinct (user_id, chapter_id, viewed_at): redelivered copies collapse."""
-    return views.select("user_id", "chapter_id", "viewed_at").distinct()
+def distinct_records(views: DataFrame, *within: str) -> DataFrame:
+    """One row per distinct (user_id, chapter_id, viewed_at): redelivered copies collapse.
+
+    For views that are partitioned by user_id and more, ``within`` names these columns.
+    Copies are then found next to each other in order of time, without another
+    shuffle or a table of all records.
+    """
+    if not within:
+        return views.select("user_id", "chapter_id", "viewed_at").distinct()
+    copies = Window.partitionBy(*within, "viewed_at", "chapter_id").orderBy("viewed_at")
+    numbered = views.select(*within, "chapter_id", "viewed_at", F.row_number().over(copies).alias("copy"))
+    return numbered.where("copy = 1").drop("copy")
 
 
 def catalog_pairs(chapters: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from lessonlens.operators.ordered import exact_median
 from lessonlens.plans import course_demand, exam_fairness, log_patterns, presence, transcripts
 from lessonlens.plans.resits import exam_sittings
 from lessonlens.sources import tables
@@ -91,6 +92,27 @@ def test_presence_over_midnight(spark):
     assert times == {7: (3, 2, 50.0, 25.0), 8: (2, 0, 0.0, None)}
 
 
+def test_watch_times_across_slices_of_time(spark):
+    # T0 is ten minutes before midnight, where one slice ends and the next begins.
+    rows = [(1, 7, at(9)), (1, 7, at(9)), (1, None, at(10)), (1, 8, at(10)), (1, 7, at(40)), (2, 7, at(9)), (2, 8, at(39)), (3, 7, at(9)), (3, 8, at(39.01))]
+    views = spark.createDataFrame(rows, tables.CHAPTER_VIEWS)
+    times = {w.chapter_id: tuple(w)[1:] for w in presence.chapter_watch_times(views).collect()}
+    assert times == {7: (4, 2, 31.0, 15.5), 8: (3, 1, 30.0, 30.0)}
+    assert presence.chapter_watch_times(views.limit(0)).count() == 0
+
+
+def test_exact_median_of_repeated_and_missing_numbers(spark):
+    r = random.Random(4)
+    rows = [(k, r.choice([None, r.randint(-50, 50)]), r.randint(1, 3)) for k in (1, 2, 3, None) for _ in range(40)] + [(4, None, 2), (5, 6, 1), (5, 6, 1)]
+    numbers = defaultdict(list)
+    for k, v, n in rows:
+        if k is not None and v is not None:
+            numbers[k] += [v] * n
+    counts = spark.createDataFrame(rows, "k long, v long, n long")
+    got = {m.k: m.median for m in exact_median(counts, "k", "v", "n", 10).collect()}
+    assert got == {k: np.median(v) for k, v in numbers.items()}
+
+
 def test_transcripts_and_patterns(spark):
     # Made-up subtitles and log lines.
     values = ["1", "00:00:01,000 --> 00:00:02,000\r", " Hello  there\t", "you.", "\r", "stray", "00:00:03,000 --> 00:00:04,000", "00:00:05,000 --> 00:00:06,000", "end"]

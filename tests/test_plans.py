@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from lessonlens.plans import engagement, exams, keywords, logs, viewing
+from lessonlens.plans import engagement, exams, keywords, logs, presence, viewing
 from lessonlens.sources import tables
 
 
@@ -19,6 +19,12 @@ def formatted(df) -> str:
     return buf.getvalue()
 
 
+def executed(df) -> str:
+    """The plan as it ran: a shuffle used again is a ReusedExchange, without what stands below it."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 CORE = [
     lambda s, d: engagement.course_ranking(*engagement.ranking_inputs(s, d)),
     keywords.top_keywords_job,
@@ -89,6 +95,12 @@ def test_sessions_order_records_per_viewer_and_hour(spark, sf001):
     assert specs and all(spec.startswith("user_id") and "slice" in spec.split("ASC")[0] for spec in specs)
 
 
+def test_watch_times_read_and_shuffle_the_views_once(spark, sf001):
+    text = executed(presence.chapter_watch_times_job(spark, sf001))
+    assert text.count("FileScan parquet") == 1
+    assert text.count("Exchange hashpartitioning(user_id") - text.count("ReusedExchange [user_id") <= 1
+
+
 def test_per_course_keywords_rank_in_two_salted_steps(spark, sf001):
     text = formatted(keywords.top_keywords_per_course_job(spark, sf001))
     assert text.count("row_number()") >= 2
