Complete most viewing sessions where their records are put in order

Symptom: viewing_sessions shuffled 591 MB and read back 591 MB for 52 MB of views.
Evidence: every record was shuffled five times: to drop copies (twice, for records and for the summary of hours), to put each hour in order, and twice more to count the chapters of sessions, though most sessions were already complete within a slice of time.
Fix: one shuffle by viewer and half day serves copies, order and counts; only sessions close enough to a border to go on beyond it are shuffled again to be linked. Slices are half days instead of hours, so that few sessions touch a border.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 954 -> 563 s, shuffle 6.67 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.53 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 604 -> 772 MB; at 6 GB of input CPU 3927 -> 2050 s, shuffle 42.77 -> 8.24 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 3.23 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 570 -> 772 MB; with hot keys, at 1 GB of input CPU 778 -> 560 s, shuffle 5.97 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 638 -> 772 MB.

@@ -10,7 +10,7 @@ before it is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.functions.calendar import utc_date
@@ -20,7 +20,7 @@ from lessonlens.operators.sketches import approx_distinct
 from lessonlens.sources import tables
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
-SESSION_SLICE_MICROS = 60 * 60 * 1_000_000
+SESSION_SLICE_MICROS = 12 * 60 * 60 * 1_000_000
 
 
 def distinct_records(views: DataFrame, *within: str) -> DataFrame:
@@ -113,59 +113,55 @@ def viewing_sessions(
 ) -> DataFrame:
     """Split each viewer's activity into sessions separated by more than ``gap_micros`` idle time.
 
-    Exact and skew-proof: the ordered pass runs per (user, time slice of
-    ``slice_micros``, one hour by default), so a heavy viewer's history is spread
-    over as many tasks as it has active slices.  A small per-(user, slice)
-    summary then links each slice to the viewer's previous active slice (does its
-    first record continue the last session?) and gives the number of sessions
-    started before it, which turns local session counters into per-viewer
-    session numbers.
+    Exact and skew-proof: records are put in order per (user, time slice of
+    ``slice_micros``), so a heavy viewer's history is spread over many tasks.  Most
+    sessions lie within a slice, too far from its borders to go on beyond them, and
+    are complete there.  Only the others, in parts, are linked across slices: by a
+    small summary of the parts, which tells the session that each one belongs to.
     """
-    micros = F.unix_micros(F.col("viewed_at"))
-    records = distinct_records(views.where(F.col("viewed_at").isNotNull())).withColumn(
-        "slice", F.floor(micros / F.lit(slice_micros))
-    )
+    micros = F.unix_micros("viewed_at")
+    dated = views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL").withColumn("slice", F.floor(micros / slice_micros))
+    records = distinct_records(dated.repartition("user_id", "slice"), "user_id", "slice")
     in_slice = Window.partitionBy("user_id", "slice").orderBy("viewed_at")
-    local_start = F.when(micros - F.unix_micros(F.lag("viewed_at").over(in_slice)) > gap_micros, 1).otherwise(0)
-    flagged = records.withColumn("local_start", local_start)
-    # A range frame counts every record with the same time together, so records at
-    # one instant share a session whatever order the sort left them in.
-    flagged = flagged.withColumn(
-        "local_no", F.sum("local_start").over(in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-
-    slices = flagged.groupBy("user_id", "slice").agg(
-        F.min("viewed_at").alias("first_t"),
-        F.max("viewed_at").alias("last_t"),
-        F.sum("local_start").alias("local_starts"),
+    # The default frame takes in all records of the same moment, so they share a session whatever their order.
+    records = records.withColumn("opens", _after_gap("viewed_at", F.lag("viewed_at").over(in_slice), gap_micros))
+    records = records.withColumn("part_start", F.max("opens").over(in_slice)).drop("opens")
+
+    part = Window.partitionBy("user_id", "slice", "part_start")
+    of_chapter = Window.partitionBy("user_id", "slice", "part_start", "chapter_id").orderBy("viewed_at")
+    first_of_chapter = F.col("chapter_id").isNotNull() & (F.row_number().over(of_chapter) == 1)
+    # Numbered first, the records of a part are in the order that the other steps need as well.
+    records = records.withColumn("place", F.row_number().over(part.orderBy("chapter_id", "viewed_at")))
+    records = records.withColumn("new_chapter", F.when(first_of_chapter, 1)).select(
+        "user_id", "chapter_id", "viewed_at", "part_start", "place", F.max("viewed_at").over(part).alias("part_end"),
+        F.count(F.lit(1)).over(part).alias("n_views"), F.count("new_chapter").over(part).alias("n_chapters"),
     )
-    by_slice = Window.partitionBy("user_id").orderBy("slice")
-    prev_last = F.lag("last_t").over(by_slice)
-    opens = F.when(
-        prev_last.isNull() | (F.unix_micros(F.col("first_t")) - F.unix_micros(prev_last) > gap_micros), 1
-    ).otherwise(0)
-    slices = slices.withColumn("opens", opens)
-    slices = slices.withColumn(
-        "before",
-        F.coalesce(
-            F.sum(F.col("opens") + F.col("local_starts")).over(by_slice.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
+    earliest, latest = F.unix_micros("part_start") - gap_micros, F.unix_micros("part_end") + gap_micros
+    within = F.floor(earliest / slice_micros) == F.floor(latest / slice_micros)
+    whole = records.where(within & (F.col("place") == 1)).select(
+        "user_id", F.col("part_start").alias("session_start"), F.col("part_end").alias("session_end"), "n_views", "n_chapters"
     )
-    numbered = flagged.join(slices.select("user_id", "slice", "opens", "before"), ["user_id", "slice"])
-    session_no = F.col("before") + F.col("opens") + F.col("local_no")
-    return (
-        numbered.groupBy("user_id", session_no.alias("session_no"))
-        .agg(
-            F.min("viewed_at").alias("session_start"),
+
+    parts = records.where(~within & (F.col("place") == 1)).select("user_id", "part_start", "part_end")
+    of_user = Window.partitionBy("user_id").orderBy("part_start")
+    parts = parts.withColumn("opens", _after_gap("part_start", F.lag("part_end").over(of_user), gap_micros))
+    parts = parts.select("user_id", "part_start", F.max("opens").over(of_user).alias("session_start"))
+    linked = records.where(~within).select("user_id", "part_start", "chapter_id", "viewed_at").join(parts, ["user_id", "part_start"])
+    return whole.unionByName(
+        linked.groupBy("user_id", "session_start").agg(
             F.max("viewed_at").alias("session_end"),
             F.count(F.lit(1)).alias("n_views"),
             F.count_distinct("chapter_id").alias("n_chapters"),
         )
-        .drop("session_no")
     )
 
 
+def _after_gap(start: str, last: Column, gap_micros: int) -> Column:
+    """``start`` if it opens a session, coming more than ``gap_micros`` after the ``last`` record or without one; else null."""
+    goes_on = F.unix_micros(start) - F.unix_micros(last) <= gap_micros
+    return F.when(~F.coalesce(goes_on, F.lit(False)), F.col(start))
+
+
 # --------------------------------------------------------------------------- co-viewing
 
 

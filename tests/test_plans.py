@@ -3,6 +3,8 @@ broadcast joins, and never gather a group into an array to count it."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from lessonlens.plans import engagement, exams, keywords, logs, presence, viewing
@@ -88,17 +90,18 @@ def test_ranking_never_shuffles_raw_views_by_user_alone(spark, sf001):
     assert ["user_id"] not in keys
 
 
-def test_sessions_order_records_per_viewer_and_hour(spark, sf001):
-    """The ordered pass over raw records is partitioned by (user, hour slice), never by user alone."""
+def test_sessions_order_records_per_viewer_and_slice(spark, sf001):
+    """The ordered pass over raw records is partitioned by (user, time slice), never by user alone."""
     text = formatted(viewing.viewing_sessions_job(spark, sf001))
     specs = [line.split("windowspecdefinition(")[1] for line in text.splitlines() if "lag(viewed_at" in line]
     assert specs and all(spec.startswith("user_id") and "slice" in spec.split("ASC")[0] for spec in specs)
 
 
-def test_watch_times_read_and_shuffle_the_views_once(spark, sf001):
-    text = executed(presence.chapter_watch_times_job(spark, sf001))
+@pytest.mark.parametrize("job", [presence.chapter_watch_times_job, viewing.viewing_sessions_job])
+def test_ordered_steps_read_and_shuffle_the_views_once(spark, sf001, job):
+    text = executed(job(spark, sf001))
     assert text.count("FileScan parquet") == 1
-    assert text.count("Exchange hashpartitioning(user_id") - text.count("ReusedExchange [user_id") <= 1
+    assert len(re.findall(r"(?<!, )Exchange hashpartitioning\(user_id#\d+L?, slice", text)) == 1
 
 
 def test_per_course_keywords_rank_in_two_salted_steps(spark, sf001):

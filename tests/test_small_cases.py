@@ -258,3 +258,30 @@ def test_records_at_one_instant_share_a_session(spark):
     views = spark.createDataFrame(rows, tables.CHAPTER_VIEWS).repartition(7)
     sessions = sorted((r.n_views, r.n_chapters) for r in viewing.viewing_sessions(views).collect())
     assert sessions == [(2, 2), (20, 20)]
+
+
+def test_sessions_linked_across_slices_equal_a_plain_pass(spark):
+    import random
+
+    from lessonlens.plans import viewing
+
+    r, day = random.Random(6), dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+    steps = {1: [30] * 100, 2: [r.choice([0, 1, 29, 30, 30.5, 400]) for _ in range(300)], 3: [0.01, 719.99, 30.01, 689.98], 4: [700, 20, 30, 31]}
+    rows, expected = [], []
+    for user, gaps in steps.items():
+        t, sessions = day, []
+        for k, minutes in enumerate(gaps):
+            t += dt.timedelta(minutes=minutes)
+            if k == 0 or minutes > 30:
+                sessions.append(set())
+            sessions[-1].add((r.choice([None, 1, 2, 3]), t))
+        rows += [(user, c, t) for own in sessions for c, t in own]
+        for own in sessions:
+            times = [t for _, t in own]
+            expected.append((user, min(times), max(times), len(own), len({c for c, _ in own} - {None})))
+    views = spark.createDataFrame(rows * 2 + [(1, 1, None), (9, 1, None)], tables.CHAPTER_VIEWS)
+    for slice_hours in (12, 1, 0.25):
+        sessions = viewing.viewing_sessions(views, slice_micros=int(slice_hours * 3_600_000_000)).collect()
+        got = [(s.user_id, s.session_start.astimezone(dt.timezone.utc), s.session_end.astimezone(dt.timezone.utc), s.n_views, s.n_chapters) for s in sessions]
+        assert sorted(got) == sorted(expected)
+    assert viewing.viewing_sessions(views.limit(0)).count() == 0
