Link viewing sessions across half days from one shuffle

Symptom: viewing_sessions went through all records a second time only to summarise the few sessions that may go on beyond a half day.
Evidence: the summary read fewer columns than the join that follows it, so Spark could not use one shuffle for both and put all records in order again.
Fix: the summary keeps the last record of each part whole, and so shares the shuffle of the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 954 -> 563 s, shuffle 6.67 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.53 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 604 -> 772 MB; at 6 GB of input CPU 3927 -> 2050 s, shuffle 42.77 -> 8.24 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 3.23 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 570 -> 772 MB; with hot keys, at 1 GB of input CPU 778 -> 560 s, shuffle 5.97 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 638 -> 772 MB.

@@ -142,13 +142,14 @@ def viewing_sessions(
         "user_id", F.col("part_start").alias("session_start"), F.col("part_end").alias("session_end"), "n_views", "n_chapters"
     )
 
-    parts = records.where(~within & (F.col("place") == 1)).select("user_id", "part_start", "part_end")
+    reaching = records.where(~within).select("user_id", "part_start", "chapter_id", "viewed_at").repartition("user_id", "part_start")
+    # The last record is taken whole: reading the same columns as the join below, this step shares its shuffle.
+    parts = reaching.groupBy("user_id", "part_start").agg(F.max(F.struct("viewed_at", "chapter_id")).alias("last"))
     of_user = Window.partitionBy("user_id").orderBy("part_start")
-    parts = parts.withColumn("opens", _after_gap("part_start", F.lag("part_end").over(of_user), gap_micros))
+    parts = parts.withColumn("opens", _after_gap("part_start", F.lag("last.viewed_at").over(of_user), gap_micros))
     parts = parts.select("user_id", "part_start", F.max("opens").over(of_user).alias("session_start"))
-    linked = records.where(~within).select("user_id", "part_start", "chapter_id", "viewed_at").join(parts, ["user_id", "part_start"])
     return whole.unionByName(
-        linked.groupBy("user_id", "session_start").agg(
+        reaching.join(parts, ["user_id", "part_start"]).groupBy("user_id", "session_start").agg(
             F.max("viewed_at").alias("session_end"),
             F.count(F.lit(1)).alias("n_views"),
             F.count_distinct("chapter_id").alias("n_chapters"),
