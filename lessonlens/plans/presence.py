Count peak viewers from comings and goings shuffled once

Symptom: peak_concurrent_viewers shuffled 471 MB and read back 471 MB for 52 MB of views.
Evidence: sessions were built with chapters that the result doesn't need, then cut into a row for every ten minutes, and their changes were shuffled twice, to add up equal moments and to count each piece of time.
Fix: chapters are left out before the sessions are built; sessions are cut at midnight only, their changes are shuffled once by piece of time, and one row a piece tells how many viewers were there before it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 740 -> 489 s, shuffle 5.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.45 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 604 -> 705 MB; at 6 GB of input CPU 3522 -> 2137 s, shuffle 32.01 -> 6.80 GB, spill 0.00 -> 0.64 GB, read 6.45 -> 2.73 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 805 -> 1074 MB; with hot keys, at 1 GB of input CPU 809 -> 509 s, shuffle 4.85 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.44 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 638 -> 705 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lessonlens.functions.calendar import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date
+from lessonlens.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE
 from lessonlens.operators.ordered import exact_median
 from lessonlens.plans.viewing import SESSION_GAP_MICROS, VIEWING_SESSIONS_SQL, distinct_records, viewing_sessions
 from lessonlens.sources import tables
@@ -49,22 +49,33 @@ def chapter_watch_times(views: DataFrame, longest_micros: int = SESSION_GAP_MICR
 def peak_concurrent_viewers(views: DataFrame, piece_micros: int = PIECE_MICROS) -> DataFrame:
     """(day, peak_viewers, peak_at): the busiest moment of each UTC day, the earliest if there are several.
 
-    A viewer is there from the first to the last record of a session.  Each session
-    is cut at the borders of short pieces of time, so every piece knows who is
-    there when it begins and can be counted by itself.
+    A viewer is there from the first to the last record of a session; one that runs past
+    midnight is cut there.  Short pieces of time are counted each by itself, from the
+    viewers who come and go in it.  How many were there before is then added up over the
+    pieces of the day, which have one row each.
     """
-    sessions = viewing_sessions(views).select(F.unix_micros("session_start").alias("start"), F.unix_micros("session_end").alias("end"))
-    first, last = (F.floor(F.col(side) / piece_micros) for side in ("start", "end"))
-    there = sessions.select("start", "end", F.explode(F.sequence(first, last)).alias("piece"))
-    comes = F.struct(F.greatest("start", F.col("piece") * piece_micros).alias("at"), F.lit(1).alias("change"))
+    # Sessions don't depend on the chapters, so these needn't be shuffled.
+    sessions = viewing_sessions(views.withColumn("chapter_id", F.lit(None).cast("long")))
+    sessions = sessions.select(F.unix_micros("session_start").alias("start"), F.unix_micros("session_end").alias("end"))
+    first, last = (F.floor(F.col(side) / MICROS_PER_DAY) for side in ("start", "end"))
+    there = sessions.select("start", "end", F.explode(F.sequence(first, last)).alias("day"))
+    comes = F.struct(F.greatest("start", F.col("day") * MICROS_PER_DAY).alias("at"), F.lit(1).alias("change"))
     goes = F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("change"))
-    changes = there.select("piece", F.explode(F.array(comes, goes)).alias("event")).groupBy("piece", "event.at").agg(F.sum("event.change").alias("change"))
-    changes = changes.where(F.col("at") < (F.col("piece") + 1) * piece_micros)
-    so_far = Window.partitionBy("piece").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = changes.withColumn("viewers", F.sum("change").over(so_far)).where("viewers > 0")
-    peak = F.max(F.struct("viewers", (-F.col("at")).alias("earliest"))).alias("peak")
-    days = counted.groupBy(utc_date(F.timestamp_micros("at")).alias("day")).agg(peak)
-    return days.select("day", F.col("peak.viewers").alias("peak_viewers"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at"))
+    changes = there.select("day", F.explode(F.array(comes, goes)).alias("event")).select("day", "event.at", "event.change")
+    changes = changes.where(F.col("at") < (F.col("day") + 1) * MICROS_PER_DAY).withColumn("piece", F.floor(F.col("at") / piece_micros))
+
+    # The default frame takes in all changes of the same moment.
+    more = F.sum("change").over(Window.partitionBy("day", "piece").orderBy("at"))
+    most = F.max(F.struct("more", (-F.col("at")).alias("earliest"))).alias("most")
+    pieces = changes.withColumn("more", more).groupBy("day", "piece").agg(F.sum("change").alias("change"), most)
+    earlier = Window.partitionBy("day").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    viewers = F.coalesce(F.sum("change").over(earlier), F.lit(0)) + F.col("most.more")
+    peak = F.max(F.struct("viewers", "most.earliest")).alias("peak")
+    days = pieces.withColumn("viewers", viewers).groupBy("day").agg(peak)
+    return days.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        F.col("peak.viewers").alias("peak_viewers"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at"),
+    )
 
 
 def chapter_watch_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,6 +92,27 @@ def test_presence_over_midnight(spark):
     assert times == {7: (3, 2, 50.0, 25.0), 8: (2, 0, 0.0, None)}
 
 
+def test_peaks_equal_a_count_at_every_moment(spark):
+    r, spans = random.Random(8), []
+    for user in range(40):
+        start = r.choice([0, 9, 10, 10, 300, 1450, 1450, r.randint(0, 2000)])
+        spans.append((user, start, start + r.choice([0, 0, 15, 60, 60, 4500 if user < 2 else 90])))
+    # Each viewer opens a chapter every quarter of an hour, two of them for more than three days on end.
+    rows = [(user, r.choice([None, 5, 6]), at(m)) for user, start, end in spans for m in range(start, end + 1, 15)]
+    midnights = [10 + 1440 * k for k in range(5)]
+    moments = sorted({m for _, start, end in spans for m in (start, end)} | set(midnights))
+    expected = {}
+    for m in moments:
+        there = sum(start <= m <= end for _, start, end in spans)
+        if there > expected.get(at(m).date(), (0, None))[0]:
+            expected[at(m).date()] = (there, at(m))
+    views = spark.createDataFrame(rows * 2, tables.CHAPTER_VIEWS)
+    for piece_micros in (presence.PIECE_MICROS, 7 * 3_600_000_000):
+        got = {p.day: (p.peak_viewers, p.peak_at.astimezone(dt.timezone.utc)) for p in presence.peak_concurrent_viewers(views, piece_micros).collect()}
+        assert got == expected
+    assert presence.peak_concurrent_viewers(views.limit(0)).count() == 0
+
+
 def test_watch_times_across_slices_of_time(spark):
     # T0 is ten minutes before midnight, where one slice ends and the next begins.
     rows = [(1, 7, at(9)), (1, 7, at(9)), (1, None, at(10)), (1, 8, at(10)), (1, 7, at(40)), (2, 7, at(9)), (2, 8, at(39)), (3, 7, at(9)), (3, 8, at(39.01))]

@@ -97,13 +97,18 @@ def test_sessions_order_records_per_viewer_and_slice(spark, sf001):
     assert specs and all(spec.startswith("user_id") and "slice" in spec.split("ASC")[0] for spec in specs)
 
 
-@pytest.mark.parametrize("job", [presence.chapter_watch_times_job, viewing.viewing_sessions_job])
+@pytest.mark.parametrize("job", [presence.chapter_watch_times_job, viewing.viewing_sessions_job, presence.peak_concurrent_viewers_job])
 def test_ordered_steps_read_and_shuffle_the_views_once(spark, sf001, job):
     text = executed(job(spark, sf001))
     assert text.count("FileScan parquet") == 1
     assert len(re.findall(r"(?<!, )Exchange hashpartitioning\(user_id#\d+L?, slice", text)) == 1
 
 
+def test_peak_viewers_read_no_chapters(spark, sf001):
+    text = formatted(presence.peak_concurrent_viewers_job(spark, sf001))
+    assert "ReadSchema: struct<user_id:bigint,viewed_at:timestamp>" in text and "chapter_id:bigint" not in text
+
+
 def test_per_course_keywords_rank_in_two_salted_steps(spark, sf001):
     text = formatted(keywords.top_keywords_per_course_job(spark, sf001))
     assert text.count("row_number()") >= 2
